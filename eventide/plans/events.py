@@ -80,7 +80,7 @@ FROM ok WHERE event_ms > arrival_ms"""
 KEY_SKEW_REPORT_SQL = f"""WITH {parsed_events_sql('normalized')},
 k AS (SELECT key, count(*) AS records, sum(count(*)) OVER () AS total FROM ok GROUP BY key)
 SELECT key, records, records / total AS share,
-       CAST(row_number() OVER (ORDER BY records DESC, key::BLOB) AS INTEGER) AS rank
+       CAST(row_number() OVER (ORDER BY records DESC, key) AS INTEGER) AS rank
 FROM k WHERE records * 100 >= total"""
 
 WINDOW_CONTENTS_SQL = f"""WITH {parsed_events_sql('raw')},
