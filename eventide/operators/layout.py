@@ -52,6 +52,20 @@ def replicate(df: DataFrame, n: int) -> DataFrame:
     return copies.repartitionById(n, "part_index")
 
 
+def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> DataFrame:
+    """Hash-spread an input that arrives in fewer partitions than the cluster has cores.
+
+    Large inputs arrive in many file splits and are returned unchanged (no shuffle).  A
+    few big unsplittable files would otherwise put a CPU-heavy step (tokenising,
+    parsing) on a handful of tasks; hashing on a unique id spreads them without the
+    sort that a round-robin repartition needs for retry safety.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)
+
+
 def with_partition_id(df: DataFrame, name: str = "partition_id") -> DataFrame:
     """Add the id of the partition holding each row."""
     return df.withColumn(name, F.spark_partition_id())

@@ -5,28 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.parse import accepted, classify_event_lines, rejected
+from eventide.operators.layout import spread
+from eventide.operators.parse import REJECT_REASONS, classify_event_lines
 from eventide.session import new_run_dir
 from eventide.sources.tables import read_table
 
+_RECORD_COLUMNS = ("line_id", "channel_id", "arrival_ts", "key", "event_ms", "event_ts")
 
-def event_records(
-    spark: SparkSession, data_dir: str, mode: str = "normalized", quarantine_as: str | None = None
-) -> DataFrame:
-    """Parsed ``event_lines`` (``line_id, channel_id, arrival_ts, key, event_ms, event_ts``).
 
-    With ``quarantine_as``, the rejected lines (``line_id, channel_id, arrival_ts, raw,
-    reason``) are first written to ``<run folder>/quarantine``.
-    """
-    classified = classify_event_lines(read_table(spark, data_dir, "event_lines"), mode)
-    if quarantine_as:
-        rejected(classified).write.parquet(f"{new_run_dir(spark, quarantine_as)}/quarantine")
-    return accepted(classified)
+def parse_event_table(spark: SparkSession, data_dir: str, mode: str, path: str) -> None:
+    """Parse ``event_lines`` once and write every line under ``path``, by outcome.
 
+    The table is partitioned by ``parse_status``: ``ok`` holds the accepted records,
+    the rejection reasons (``null_line``, ``too_few_fields``, ``bad_number``) form the
+    quarantine with ``line_id`` and the raw text, and ``dropped`` holds lines the
+    ``filtered`` parser skips silently.  Raw text is kept only for rejected lines.
+    """
+    lines = spread(read_table(spark, data_dir, "event_lines"), "line_id")
+    classified = classify_event_lines(lines, mode)
+    keep_raw = F.col("parse_status").isin(*REJECT_REASONS)
+    classified.withColumn("raw", F.when(keep_raw, F.col("raw"))).write.partitionBy("parse_status").parquet(path)
 
-def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_lines")
 
+def event_records(spark: SparkSession, data_dir: str, mode: str = "normalized", job: str = "event_records") -> DataFrame:
+    """Parsed ``event_lines``: ``line_id, channel_id, arrival_ts, key, event_ms, event_ts``.
 
-def ms_to_ts(col: str):
-    return F.timestamp_millis(F.col(col))
+    The lines are parsed once into a table below the run folder of ``job`` (see
+    :func:`parse_event_table`, whose rejected partitions are the quarantine); the
+    accepted records are read back from it, so later passes never parse again.
+    """
+    path = f"{new_run_dir(spark, job)}/parsed"
+    parse_event_table(spark, data_dir, mode, path)
+    parsed = spark.read.parquet(path)
+    return parsed.where(F.col("parse_status") == "ok").select(*_RECORD_COLUMNS)
+
+
+def quarantine(spark: SparkSession, parsed_path: str) -> DataFrame:
+    """The rejected lines of a parsed table: ``line_id, channel_id, arrival_ts, raw, reason``."""
+    parsed = spark.read.parquet(parsed_path)
+    return parsed.where(F.col("parse_status").isin(*REJECT_REASONS)).select(
+        "line_id", "channel_id", "arrival_ts", "raw", F.col("parse_status").alias("reason")
+    )

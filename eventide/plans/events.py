@@ -105,7 +105,7 @@ FROM c LEFT JOIN channels ch ON ch.channel_id = c.channel_id"""
 
 def _parse_job(mode: str, job: str):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        records = event_records(spark, data_dir, mode, quarantine_as=job)
+        records = event_records(spark, data_dir, mode, job=job)
         return records.select("line_id", "key", "event_ms", "event_ts")
 
     return run
@@ -140,20 +140,20 @@ def _sliding_key_counts(records: DataFrame, time_col: str) -> DataFrame:
 
 def ordered_arrival_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key, sliding 10 s / 5 s counts at event time, as under perfectly ordered arrival."""
-    records = event_records(spark, data_dir, "normalized", quarantine_as="ordered_arrival_count")
+    records = event_records(spark, data_dir, "normalized", job="ordered_arrival_count")
     return _sliding_key_counts(records, "event_ts")
 
 
 def delayed_arrival_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key, sliding 10 s / 5 s counts by arrival time: delays move records later."""
-    records = event_records(spark, data_dir, "normalized", quarantine_as="delayed_arrival_count")
+    records = event_records(spark, data_dir, "normalized", job="delayed_arrival_count")
     return _sliding_key_counts(records, "arrival_ts")
 
 
 def event_time_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key, sliding event-time counts where the watermark is the clock at arrival."""
     run = new_run_dir(spark, "event_time_count")
-    records = event_records(spark, data_dir, "normalized", quarantine_as="event_time_count")
+    records = event_records(spark, data_dir, "normalized", job="event_time_count")
     counts = clock_watermark_count(records, ["key"], lag_ms=0)
     return write_table(counts.select("window_start", "window_end", "key", "cnt"), f"{run}/counts")
 
@@ -161,27 +161,27 @@ def event_time_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def lagged_watermark_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key (case kept), sliding event-time counts with the watermark 5 s behind the clock."""
     run = new_run_dir(spark, "lagged_watermark_count")
-    records = event_records(spark, data_dir, "filtered", quarantine_as="lagged_watermark_count")
+    records = event_records(spark, data_dir, "filtered", job="lagged_watermark_count")
     counts = clock_watermark_count(records, ["key"], lag_ms=5_000)
     return write_table(counts.select("window_start", "window_end", "key", "cnt"), f"{run}/counts")
 
 
 def lagged_watermark_processing_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lagged-watermark job with processing-time windows: the watermark has no effect."""
-    records = event_records(spark, data_dir, "filtered", quarantine_as="lagged_watermark_processing_count")
+    records = event_records(spark, data_dir, "filtered", job="lagged_watermark_processing_count")
     return _sliding_key_counts(records, "arrival_ts")
 
 
 def clock_watermark_late_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each (lag, record, window) pair of 10 s / 5 s event-time windows, kept or late."""
-    records = event_records(spark, data_dir, "normalized")
+    records = event_records(spark, data_dir, "normalized", job="clock_watermark_late_pairs")
     pairs = clock_watermark_pairs(records, lags_ms=(0, 5_000))
     return pairs.select("lag_ms", "line_id", "key", "window_start", "window_end", "is_late")
 
 
 def future_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records stamped later than their arrival, written to a quarantine table."""
-    records = event_records(spark, data_dir, "normalized")
+    records = event_records(spark, data_dir, "normalized", job="future_event_quarantine")
     ahead = F.col("event_ms") - F.unix_millis("arrival_ts")
     future = records.where(ahead > 0).select(
         "line_id", "channel_id", "key", "event_ts", "arrival_ts", ahead.alias("ahead_ms")
@@ -195,7 +195,8 @@ def key_skew_report(spark: SparkSession, data_dir: str, min_share: float = 0.01)
     Only keys above the share survive the filter, so at most ``1 / min_share`` rows
     reach the final ranking window.
     """
-    per_key = event_records(spark, data_dir, "normalized").groupBy("key").agg(F.count(F.lit(1)).alias("records"))
+    records = event_records(spark, data_dir, "normalized", job="key_skew_report")
+    per_key = records.groupBy("key").agg(F.count(F.lit(1)).alias("records"))
     total = per_key.agg(F.sum("records")).scalar()
     heavy = per_key.where(F.col("records") >= total * F.lit(min_share))
     order = Window.orderBy(F.col("records").desc(), F.col("key").cast("binary"))
@@ -213,7 +214,7 @@ def arrival_delay_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     ``percentile_approx`` merges mergeable sketches, so a hot channel is summarised
     map-side; with ``accuracy`` 10,000 the rank error is at most 0.01% of the records.
     """
-    records = event_records(spark, data_dir, "normalized")
+    records = event_records(spark, data_dir, "normalized", job="arrival_delay_quantiles")
     delay = (F.unix_millis("arrival_ts") - F.col("event_ms")).alias("delay_ms")
     q = F.percentile_approx("delay_ms", [0.5, 0.9, 0.99], accuracy)
     return (
@@ -239,7 +240,7 @@ def arrival_delay_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
 
 def distinct_keys_per_minute_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per event-time minute: exact records and estimated distinct keys (HyperLogLog++)."""
-    records = event_records(spark, data_dir, "normalized")
+    records = event_records(spark, data_dir, "normalized", job="distinct_keys_per_minute_approx")
     return window_aggregate(
         records,
         "event_ts",
@@ -251,7 +252,7 @@ def distinct_keys_per_minute_approx(spark: SparkSession, data_dir: str, rsd: flo
 
 def window_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of a key in each 3 s event-time window, listed in arrival order."""
-    records = event_records(spark, data_dir, "raw")
+    records = event_records(spark, data_dir, "raw", job="window_contents")
     text = record_text(F.col("key"), F.col("event_ms"))
     return window_aggregate(
         records,
@@ -267,7 +268,7 @@ def window_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_input_watermark(spark: SparkSession, data_dir: str, delay_ms: int = 10_000) -> DataFrame:
     """Each channel's event-time progress and watermark, and the combined (slowest) one."""
-    records = event_records(spark, data_dir, "normalized")
+    records = event_records(spark, data_dir, "normalized", job="multi_input_watermark")
     marks = input_watermarks(records, "channel_id", delay_ms)
     channels = read_table(spark, data_dir, "channels").select("channel_id", "channel_name")
     return marks.join(channels, "channel_id", "left").select(

@@ -65,7 +65,9 @@ GROUP BY key, s"""
 
 def watermark_audit(spark: SparkSession, data_dir: str, delay_ms: int = 10_000) -> DataFrame:
     """For every record in arrival order: largest event time so far and the watermark."""
-    records = event_records(spark, data_dir, "raw").select("line_id", "arrival_ts", "key", "event_ms")
+    records = event_records(spark, data_dir, "raw", job="watermark_audit").select(
+        "line_id", "arrival_ts", "key", "event_ms"
+    )
     marked = bounded_disorder_watermark(records, delay_ms)
     return marked.select(
         "line_id",
@@ -78,7 +80,7 @@ def watermark_audit(spark: SparkSession, data_dir: str, delay_ms: int = 10_000)
 
 
 def _late_flags(spark: SparkSession, data_dir: str, mode: str = "raw") -> DataFrame:
-    records = event_records(spark, data_dir, mode).select(
+    records = event_records(spark, data_dir, mode, job="late_records").select(
         "line_id", "channel_id", "arrival_ts", "key", "event_ms", "event_ts"
     )
     return flag_late_tumbling(records, "3 seconds", 10_000)
@@ -103,7 +105,9 @@ def late_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late records for several watermark delays, to choose one."""
-    records = event_records(spark, data_dir, "normalized").select("line_id", "arrival_ts", "event_ms")
+    records = event_records(spark, data_dir, "normalized", job="watermark_delay_tradeoff").select(
+        "line_id", "arrival_ts", "event_ms"
+    )
     return late_counts_by_delay(records, WATERMARK_DELAYS_MS, size_ms=3_000)
 
 

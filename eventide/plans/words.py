@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.layout import spread
 from eventide.operators.parse import normalize_text, tokenize_delimited, tokenize_words
 from eventide.operators.windows import window_count, with_hms_bounds
 from eventide.session import new_run_dir, write_table
@@ -82,6 +83,11 @@ DOCUMENT_CADENCE_START_MS = 1_704_067_200_000
 DOCUMENT_CADENCE_MS = 500
 
 
+def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text lines, spread over the cluster's cores when they arrive in few splits."""
+    return spread(read_table(spark, data_dir, "text_lines"), "line_id")
+
+
 def sliding_word_counts(
     lines: DataFrame, time_col: str = "arrival_ts", line_col: str = "line", size: str = "10 seconds",
     slide: str | None = "5 seconds",
@@ -97,7 +103,7 @@ def sliding_word_counts(
 
 def tokenize_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word of every text line with its place in the line."""
-    lines = read_table(spark, data_dir, "text_lines").select("line_id", "line")
+    lines = text_lines(spark, data_dir).select("line_id", "line")
     return tokenize_words(lines, "line", with_position=True).select(
         "line_id", F.col("pos").cast("int").alias("pos"), "word"
     )
@@ -116,31 +122,32 @@ def normalize_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count of every word over all text lines."""
-    words = tokenize_words(read_table(spark, data_dir, "text_lines").select("line"), "line")
+    words = tokenize_words(text_lines(spark, data_dir).select("line"), "line")
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts in 10 s windows sliding by 5 s over arrival time, saved as a table."""
-    counts = sliding_word_counts(read_table(spark, data_dir, "text_lines"))
+    counts = sliding_word_counts(text_lines(spark, data_dir))
     return write_table(counts, f"{new_run_dir(spark, 'sliding_word_count')}/counts")
 
 
 def word_count_with_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding word counts with the window bounds also as ``HH:mm:ss`` (UTC), saved."""
-    counts = with_hms_bounds(sliding_word_counts(read_table(spark, data_dir, "text_lines")))
+    counts = with_hms_bounds(sliding_word_counts(text_lines(spark, data_dir)))
     return write_table(counts, f"{new_run_dir(spark, 'word_count_with_bounds')}/counts")
 
 
 def tumbling_processing_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 5 seconds of arrival time, the count of each word that arrived."""
-    return sliding_word_counts(read_table(spark, data_dir, "text_lines"), size="5 seconds", slide=None)
+    return sliding_word_counts(text_lines(spark, data_dir), size="5 seconds", slide=None)
 
 
 def documents_with_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents as lines arriving one per 500 ms in ``doc_id`` order."""
     arrival = F.timestamp_millis(F.lit(DOCUMENT_CADENCE_START_MS) + F.col("doc_id") * F.lit(DOCUMENT_CADENCE_MS))
-    return read_table(spark, data_dir, "documents").select(arrival.alias("arrival_ts"), F.col("text").alias("line"))
+    docs = spread(read_table(spark, data_dir, "documents"), "doc_id")
+    return docs.select(arrival.alias("arrival_ts"), F.col("text").alias("line"))
 
 
 def documents_sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +157,7 @@ def documents_sliding_word_count(spark: SparkSession, data_dir: str) -> DataFram
 
 def result_sink(spark: SparkSession, data_dir: str, preview_rows: int = 5) -> DataFrame:
     """Write the sliding word counts through a single writer, preview them, read them back."""
-    counts = sliding_word_counts(read_table(spark, data_dir, "text_lines"))
+    counts = sliding_word_counts(text_lines(spark, data_dir))
     path = f"{new_run_dir(spark, 'result_sink')}/counts"
     counts.repartition(1).write.parquet(path)
     written = spark.read.parquet(path)
