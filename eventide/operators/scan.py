@@ -148,15 +148,28 @@ def _less_than(cols: Sequence, values: Sequence):
     return expr
 
 
-def range_bounds(df: DataFrame, sort_cols: Sequence, n: int, seed: int = 17, per_range: int = 64) -> list[tuple]:
+# Smallest range worth a task of its own; smaller inputs use fewer ranges.
+MIN_ROWS_PER_RANGE = 20_000
+
+
+def range_bounds(
+    df: DataFrame,
+    sort_cols: Sequence,
+    n: int,
+    seed: int = 17,
+    per_range: int = 64,
+    min_rows: int = MIN_ROWS_PER_RANGE,
+) -> list[tuple]:
     """Up to ``n - 1`` ascending split points of ``sort_cols`` from a seeded sample.
 
     Only the sample reaches the driver: about ``per_range * n`` rows of the sort columns.
+    Inputs too small to fill ``n`` ranges of ``min_rows`` rows get fewer.
     """
     if n <= 1:
         return []
     total = df.count()
-    if total == 0:
+    n = min(n, total // max(1, min_rows))
+    if n <= 1:
         return []
     fraction = min(1.0, per_range * n / total)
     sample = sorted(tuple(r) for r in df.select(*sort_cols).sample(fraction=fraction, seed=seed).collect())
@@ -184,6 +197,7 @@ def ordered_scan(
     value: str,
     partition_by: str | None = None,
     num_ranges: int | None = None,
+    min_rows_per_range: int = MIN_ROWS_PER_RANGE,
 ) -> DataFrame:
     """Add running aggregates of ``value`` along ``order_by``, restarting per ``partition_by``.
 
@@ -201,7 +215,7 @@ def ordered_scan(
     keyed = keyed.withColumn("_scan_value", F.col(value).cast("bigint"))
     sort_cols = [_KEY, *order_by]
     sortable = [_sortable(keyed, c) for c in sort_cols]
-    bounds = range_bounds(keyed, sortable, n)
+    bounds = range_bounds(keyed, sortable, n, min_rows=min_rows_per_range)
     ranged = keyed.withColumn(_RANGE, range_id(sortable, bounds))
     carries = _carries(ranged, "_scan_value")
     joined = (

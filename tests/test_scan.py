@@ -26,7 +26,9 @@ def _brute_force(rows, keyed: bool):
 
 def _check(spark, rows, keyed, ranges):
     df = spark.createDataFrame(rows, "key long, ord long, value long")
-    scanned = ordered_scan(df, ["ord"], "value", partition_by="key" if keyed else None, num_ranges=ranges)
+    scanned = ordered_scan(
+        df, ["ord"], "value", partition_by="key" if keyed else None, num_ranges=ranges, min_rows_per_range=1
+    )
     got = {r.ord: (r.scan_count, r.scan_sum, r.scan_max, r.scan_prev_max) for r in scanned.collect()}
     assert got == _brute_force(rows, keyed)
 
