@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.scan import ordered_scan
 from eventide.operators.watermarks import bounded_disorder_watermark, flag_late_tumbling, late_counts_by_delay
-from eventide.operators.windows import listing, record_text
+from eventide.operators.windows import listing, record_text, with_window
 from eventide.plans.common import event_records
 from eventide.plans.events import parsed_events_sql
+from eventide.plans.streams import stream_parse_event_lines
+from eventide.session import new_run_dir
 
 WATERMARK_DELAYS_MS = (0, 1_000, 5_000, 10_000, 60_000, 600_000)
 
@@ -63,6 +66,25 @@ FROM marks WHERE NOT (s + 3000 - 1 <= prev_max - 10000)
 GROUP BY key, s"""
 
 
+LATE_SIDE_OUTPUT_SQL = f"""WITH {parsed_events_sql('raw')},
+{_ARRIVAL_MARKS}
+SELECT line_id, channel_id, key, event_ms, make_timestamp(s * 1000) AS window_start,
+       make_timestamp((s + 3000) * 1000) AS window_end, prev_max - 10000 AS watermark_ms,
+       prev_max - 10000 - (s + 3000 - 1) AS closed_for_ms
+FROM marks WHERE s + 3000 - 1 <= prev_max - 10000"""
+
+WINDOW_DISORDER_SQL = f"""WITH {parsed_events_sql('normalized')},
+w AS (
+  SELECT key, event_ms - (event_ms % 3000 + 3000) % 3000 AS s, event_ms,
+         max(event_ms) OVER (PARTITION BY key, event_ms - (event_ms % 3000 + 3000) % 3000
+                             ORDER BY arrival_ts, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  FROM ok)
+SELECT key, make_timestamp(s * 1000) AS window_start, make_timestamp((s + 3000) * 1000) AS window_end,
+       count(*) AS records, count(*) FILTER (WHERE event_ms < prev_max) AS overtaken,
+       coalesce(max(prev_max - event_ms) FILTER (WHERE event_ms < prev_max), 0) AS max_overtaken_ms
+FROM w GROUP BY key, s"""
+
+
 def watermark_audit(spark: SparkSession, data_dir: str, delay_ms: int = 10_000) -> DataFrame:
     """For every record in arrival order: largest event time so far and the watermark."""
     records = event_records(spark, data_dir, "raw", job="watermark_audit").select(
@@ -112,11 +134,61 @@ def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tumbling_window_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per key and 3 s event-time window, its on-time records in arrival order."""
-    flags = _late_flags(spark, data_dir)
+    """Per key and 3 s event-time window, its on-time records in arrival order.
+
+    The lines are ingested as a bounded, restartable line stream that parses them and
+    quarantines rejected lines; the watermark and listing are then computed exactly
+    over the parsed records.
+    """
+    run = new_run_dir(spark, "tumbling_window_listing")
+    records = stream_parse_event_lines(spark, data_dir, "raw", run)
+    flags = flag_late_tumbling(records, "3 seconds", 10_000)
     kept = flags.where(~F.col("is_late"))
     text = record_text(F.col("key"), F.col("event_ms"))
     return kept.groupBy("key", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("n_records"),
         listing([F.col("arrival_ts"), F.col("line_id")], text).alias("listing"),
     )
+
+
+def late_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records a 10 s disorder bound drops from closed 3 s windows, kept as a table.
+
+    Instead of discarding late data, each dropped (record, window) pair is kept with the
+    watermark it missed and how long its window had been closed (``closed_for_ms``).
+    """
+    flags = _late_flags(spark, data_dir)
+    late = flags.where(F.col("is_late")).select(
+        "line_id",
+        "channel_id",
+        "key",
+        "event_ms",
+        "window_start",
+        "window_end",
+        "watermark_ms",
+        (F.col("watermark_ms") - (F.unix_millis("window_end") - 1)).alias("closed_for_ms"),
+    )
+    return late
+
+
+def window_disorder(spark: SparkSession, data_dir: str, size: str = "3 seconds") -> DataFrame:
+    """Per key and event-time window: records, records overtaken by a later-stamped one.
+
+    A record is overtaken when an earlier arrival of the same key and window carries a
+    later event time; ``max_overtaken_ms`` is the largest such gap.  High counts mean the
+    window needs a larger watermark delay for that key.  The running maximum per (key,
+    window) is an ordered scan, so a hot key's windows are split over tasks.
+    """
+    records = event_records(spark, data_dir, "normalized", job="window_disorder").select(
+        "line_id", "arrival_ts", "key", "event_ms", "event_ts"
+    )
+    windowed = with_window(records, "event_ts", size).withColumn(
+        "_group", F.concat(F.unix_millis("window_start").cast("string"), F.lit("|"), F.col("key"))
+    )
+    scanned = ordered_scan(windowed, ["arrival_ts", "line_id"], "event_ms", partition_by="_group")
+    behind = F.col("scan_prev_max") - F.col("event_ms")
+    return scanned.groupBy("key", "window_start", "window_end").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(behind > 0, 1)).alias("overtaken"),
+        F.coalesce(F.max(F.when(behind > 0, behind)), F.lit(0).cast("bigint")).alias("max_overtaken_ms"),
+    )

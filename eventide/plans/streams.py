@@ -76,15 +76,29 @@ def line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema("line_id bigint, arrival_ts timestamp, value string").parquet(f"{run}/out")
 
 
-def restartable_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event lines parsed per micro-batch into an output table that survives restarts."""
-    run = new_run_dir(spark, "restartable_sink")
+PARSED_RECORDS_SCHEMA = (
+    "line_id bigint, channel_id bigint, arrival_ts timestamp, key string, event_ms bigint, event_ts timestamp, "
+    "batch_id bigint"
+)
+
+
+def stream_parse_event_lines(spark: SparkSession, data_dir: str, mode: str, run: str) -> DataFrame:
+    """Read ``event_lines`` as a bounded line stream and parse it into ``<run>/out``.
+
+    Rejected lines go to ``<run>/quarantine``; offsets are kept in ``<run>/cp``, so the
+    ingestion resumes where it stopped.  Returns the parsed records read back.
+    """
     writer = jobs.parse_to_table(
-        _stream(spark, data_dir, "event_lines"), f"{run}/out", f"{run}/quarantine", f"{run}/cp", "filtered"
+        _stream(spark, data_dir, "event_lines"), f"{run}/out", f"{run}/quarantine", f"{run}/cp", mode
     )
     run_until_caught_up(writer)
-    schema = "line_id bigint, channel_id bigint, key string, event_ts timestamp, arrival_ts timestamp, batch_id bigint"
-    return spark.read.schema(schema).parquet(f"{run}/out").drop("batch_id")
+    return spark.read.schema(PARSED_RECORDS_SCHEMA).parquet(f"{run}/out").drop("batch_id")
+
+
+def restartable_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event lines parsed per micro-batch into an output table that survives restarts."""
+    records = stream_parse_event_lines(spark, data_dir, "filtered", new_run_dir(spark, "restartable_sink"))
+    return records.select("line_id", "channel_id", "key", "event_ts", "arrival_ts")
 
 
 def dedupe_redelivered_logs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,8 @@ def parse_to_table(
         classified = classify_event_lines(batch, mode).persist()
         try:
             write_out(
-                accepted(classified).select("line_id", "channel_id", "key", "event_ts", "arrival_ts"), batch_id
+                accepted(classified).select("line_id", "channel_id", "arrival_ts", "key", "event_ms", "event_ts"),
+                batch_id,
             )
             write_bad(
                 classified.where(F.col("parse_status").isin("null_line", "too_few_fields", "bad_number")).select(

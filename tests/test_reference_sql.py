@@ -40,6 +40,8 @@ CASES = {
     "late_data_report": (lateness.late_data_report, lateness.LATE_DATA_REPORT_SQL),
     "watermark_delay_tradeoff": (lateness.watermark_delay_tradeoff, lateness.WATERMARK_DELAY_TRADEOFF_SQL),
     "tumbling_window_listing": (lateness.tumbling_window_listing, lateness.TUMBLING_WINDOW_LISTING_SQL),
+    "late_side_output": (lateness.late_side_output, lateness.LATE_SIDE_OUTPUT_SQL),
+    "window_disorder": (lateness.window_disorder, lateness.WINDOW_DISORDER_SQL),
     "count_window_average": (readings.count_window_average, readings.COUNT_WINDOW_AVERAGE_SQL),
     "count_window_buffer": (readings.count_window_buffer, readings.COUNT_WINDOW_BUFFER_SQL),
     "running_reduce": (readings.running_reduce_job, readings.RUNNING_REDUCE_SQL),
