@@ -153,6 +153,18 @@ def count_window_average_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.read.schema("sensor_id bigint, group_index bigint, avg double").parquet(f"{run}/out")
 
 
+def count_window_buffer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count windows of three readings per sensor from buffered readings, as a stream."""
+    run = new_run_dir(spark, "count_window_buffer_stream")
+    writer = jobs.count_window_average_stream(
+        _stream(spark, data_dir, "keyed_readings"), f"{run}/out", f"{run}/cp", keep_values=True
+    )
+    run_until_caught_up(writer)
+    return spark.read.schema("sensor_id bigint, group_index bigint, readings array<bigint>, avg double").parquet(
+        f"{run}/out"
+    )
+
+
 def _with_markers(spark: SparkSession, data_dir: str, table: str, marker_dir: str) -> DataFrame:
     return _stream(spark, data_dir, table).unionByName(marker_stream(spark, marker_dir, schema_of(table)))
 

@@ -144,53 +144,52 @@ def order_status_stream(events: DataFrame, log_path: str, checkpoint: str) -> Da
     )
 
 
-def _count_window_updater(size: int):
-    """Per-sensor state update for count windows (self-contained for Python workers)."""
+def _count_window_updater(size: int, keep_values: bool):
+    """Per-sensor state update for count windows (self-contained for Python workers).
+
+    The state is the next group number and the pending group's readings (fewer than
+    ``size``), so a restart in the middle of a group loses nothing.
+    """
 
     def update(key, chunks, state):
         import numpy as np
         import pandas as pd
 
         batch = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
-        next_group, pending_n, pending_sum = state.get if state.exists else (0, 0, 0)
-        values = batch["reading"].to_numpy(dtype=np.int64)
-        position = pending_n + np.arange(1, len(values) + 1)
-        running = pending_sum + np.cumsum(values)
-        ends = np.flatnonzero(position % size == 0)
-        # Group sums are differences of the running sum at group ends; the first one
-        # includes the pending sum carried in the state.
-        sums = np.diff(np.concatenate(([0], running[ends])))
-        emitted = pd.DataFrame(
-            {
-                "sensor_id": np.full(len(ends), key[0], dtype=np.int64),
-                "group_index": next_group + np.arange(len(ends), dtype=np.int64),
-                "avg": sums.astype(np.float64) / float(size),
-            }
-        )
-        tail = values[(ends[-1] + 1) :] if len(ends) else values
-        carried_sum = int(tail.sum()) + (0 if len(ends) else pending_sum)
-        carried_n = len(tail) + (0 if len(ends) else pending_n)
-        state.update((next_group + len(ends), carried_n, carried_sum))
-        yield emitted
+        next_group, pending = state.get if state.exists else (0, [])
+        values = np.concatenate([np.asarray(pending, dtype=np.int64), batch["reading"].to_numpy(dtype=np.int64)])
+        complete = len(values) // size
+        groups = values[: complete * size].reshape(complete, size)
+        out = {
+            "sensor_id": np.full(complete, key[0], dtype=np.int64),
+            "group_index": next_group + np.arange(complete, dtype=np.int64),
+        }
+        if keep_values:
+            out["readings"] = [row.tolist() for row in groups]
+        out["avg"] = groups.sum(axis=1).astype(np.float64) / float(size)
+        state.update((next_group + complete, values[complete * size :].tolist()))
+        yield pd.DataFrame(out)
 
     return update
 
 
 def count_window_average_stream(
-    readings: DataFrame, out_path: str, checkpoint: str, size: int = 3
+    readings: DataFrame, out_path: str, checkpoint: str, size: int = 3, keep_values: bool = False
 ) -> DataStreamWriter:
     """Mean of every ``size`` consecutive non-null readings per sensor, in ``seq`` order.
 
-    The state per sensor is the next group number and the pending group's count and
-    sum; it survives restarts in the checkpoint, also in the middle of a group.  Within a
-    micro-batch a sensor's readings are sorted by ``seq``; ``seq`` must rise between
-    batches.
+    The state per sensor is the next group number and the buffered readings of the
+    pending group; it survives restarts in the checkpoint, also in the middle of a
+    group.  With ``keep_values`` each output row also carries the group's readings.
+    Within a micro-batch a sensor's readings are sorted by ``seq``; ``seq`` must rise
+    between batches.
     """
     values = readings.where(F.col("reading").isNotNull()).select("sensor_id", "seq", "reading")
+    columns = "sensor_id long, group_index long, " + ("readings array<long>, " if keep_values else "") + "avg double"
     averages = values.groupBy("sensor_id").applyInPandasWithState(
-        _count_window_updater(size),
-        outputStructType="sensor_id long, group_index long, avg double",
-        stateStructType="next_group long, pending_n long, pending_sum long",
+        _count_window_updater(size, keep_values),
+        outputStructType=columns,
+        stateStructType="next_group long, pending array<long>",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from eventide.streaming import jobs
@@ -32,20 +34,29 @@ def _stream(spark, folder, schema):
 READINGS = "seq long, sensor_id long, reading long, arrival_ts timestamp"
 
 
-def test_count_window_average_survives_a_restart_mid_group(spark, scratch_dir):
+@pytest.mark.parametrize("keep_values", [False, True])
+def test_count_window_average_survives_a_restart_mid_group(spark, scratch_dir, keep_values):
     pairs = [(1, 3), (1, 7), (2, 4), (1, 5), (2, 3), (2, 5), (1, 10), (1, 20), (2, None), (1, 30)]
     rows = [(seq, key, value, T0) for seq, (key, value) in enumerate(pairs)]
     src, out, cp = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/cp"
+
+    def run():
+        stream = _stream(spark, src, READINGS)
+        run_until_caught_up(jobs.count_window_average_stream(stream, out, cp, keep_values=keep_values))
+
     _write_parts(spark, [rows[:2], rows[2:5]], READINGS, src)
-    run_until_caught_up(jobs.count_window_average_stream(_stream(spark, src, READINGS), out, cp))
+    run()
     # Sensor 1 completed its first group; sensor 2 waits with two readings in its state.
     assert [(r.sensor_id, r.avg) for r in spark.read.parquet(out).collect()] == [(1, 5.0)]
     _write_parts(spark, [rows[5:8]], READINGS, src, start=2)
-    run_until_caught_up(jobs.count_window_average_stream(_stream(spark, src, READINGS), out, cp))
+    run()
     _write_parts(spark, [rows[8:]], READINGS, src, start=3)
-    run_until_caught_up(jobs.count_window_average_stream(_stream(spark, src, READINGS), out, cp))
+    run()
     got = sorted((r.sensor_id, r.group_index, r.avg) for r in spark.read.parquet(out).collect())
     assert got == [(1, 0, 5.0), (1, 1, 20.0), (2, 0, 4.0)]
+    if keep_values:
+        buffers = sorted((r.sensor_id, r.group_index, r.readings) for r in spark.read.parquet(out).collect())
+        assert buffers == [(1, 0, [3, 7, 5]), (1, 1, [10, 20, 30]), (2, 0, [4, 3, 5])]
 
 
 def test_upserts_and_dedupe_across_restarts(spark, scratch_dir):
