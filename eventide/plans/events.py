@@ -103,25 +103,24 @@ FROM c LEFT JOIN channels ch ON ch.channel_id = c.channel_id"""
 # ---------------------------------------------------------------------------------------
 
 
-def _parse_job(mode: str, job: str):
-    def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        records = event_records(spark, data_dir, mode, job=job)
-        return records.select("line_id", "key", "event_ms", "event_ts")
-
-    return run
-
-
-parse_events_normalized = _parse_job("normalized", "parse_events_normalized")
-parse_events_normalized.__doc__ = (
-    "Parse event lines after trimming and lower-casing; rejected lines go to quarantine."
-)
-parse_events_filtered = _parse_job("filtered", "parse_events_filtered")
-parse_events_filtered.__doc__ = (
-    "Parse event lines after trimming, case kept; drop lines without exactly two fields "
-    "and quarantine bad numbers."
-)
-parse_events_raw = _parse_job("raw", "parse_events_raw")
-parse_events_raw.__doc__ = "Parse event lines exactly as received; rejected lines go to quarantine."
+def _parsed(spark: SparkSession, data_dir: str, mode: str, job: str) -> DataFrame:
+    return event_records(spark, data_dir, mode, job=job).select("line_id", "key", "event_ms", "event_ts")
+
+
+def parse_events_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse event lines after trimming and lower-casing; rejected lines go to quarantine."""
+    return _parsed(spark, data_dir, "normalized", "parse_events_normalized")
+
+
+def parse_events_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse event lines after trimming, case kept; drop lines without exactly two fields
+    and quarantine bad numbers."""
+    return _parsed(spark, data_dir, "filtered", "parse_events_filtered")
+
+
+def parse_events_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse event lines exactly as received; rejected lines go to quarantine."""
+    return _parsed(spark, data_dir, "raw", "parse_events_raw")
 
 
 def parse_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
