@@ -22,6 +22,20 @@ from eventide.operators.windows import listing, record_text
 from eventide.streaming.runner import batch_writer
 
 
+def union_with_input_watermarks(inputs: list[DataFrame], time_col: str, delay: str) -> DataFrame:
+    """Union several inputs, each with its own watermark on ``time_col``.
+
+    Spark combines the inputs' watermarks with its default ``min`` policy, so event
+    time advances at the slowest input: a fast input cannot close windows that a slow
+    one still feeds.
+    """
+    marked = [df.withWatermark(time_col, delay) for df in inputs]
+    combined = marked[0]
+    for df in marked[1:]:
+        combined = combined.unionByName(df)
+    return combined
+
+
 def _file_sink(df: DataFrame, out_path: str, checkpoint: str, mode: str = "append") -> DataStreamWriter:
     return df.writeStream.format("parquet").outputMode(mode).option("checkpointLocation", checkpoint).option(
         "path", out_path

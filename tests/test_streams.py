@@ -168,3 +168,38 @@ def test_window_listing_stream_flushes_at_the_end(spark, scratch_dir):
     assert counts == [1, 1, 1, 2, 2]
     first = spark.read.parquet(out).where(F.col("n_records") == 1).orderBy("window_start").first()
     assert first.listing == "[(k,1461756862000)|11:34:22]"
+
+
+def test_text_line_stream_keeps_lines_untouched(spark, scratch_dir):
+    from eventide.sources.lines import text_line_stream
+
+    folder = f"{scratch_dir}/text"
+    import os
+
+    os.makedirs(folder)
+    # Made-up lines for the test, with blanks and case that must survive.
+    with open(f"{folder}/a.txt", "w", encoding="utf-8") as handle:
+        handle.write(" Key,12\nk,13 \n\nHello World\n")
+    out, cp = f"{scratch_dir}/out", f"{scratch_dir}/cp"
+    run_until_caught_up(jobs.copy_stream(text_line_stream(spark, folder), out, cp))
+    got = sorted(r.value for r in spark.read.parquet(out).collect())
+    assert got == sorted([" Key,12", "k,13 ", "", "Hello World"])
+
+
+def test_combined_watermark_follows_the_slowest_input(spark, scratch_dir):
+    schema = "key string, ts timestamp"
+    fast_dir, slow_dir = f"{scratch_dir}/fast", f"{scratch_dir}/slow"
+    _write_parts(spark, [[("a", T0 + dt.timedelta(minutes=30))]], schema, fast_dir)
+    _write_parts(spark, [[("b", T0 + dt.timedelta(minutes=1))]], schema, slow_dir)
+    combined = jobs.union_with_input_watermarks(
+        [_stream(spark, fast_dir, schema), _stream(spark, slow_dir, schema)], "ts", "10 seconds"
+    )
+    counts = combined.groupBy(F.window("ts", "1 minute")).count()
+    query = (
+        counts.writeStream.format("memory").queryName("combined_watermark").outputMode("append")
+        .option("checkpointLocation", f"{scratch_dir}/cp").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    watermark = query.lastProgress["eventTime"]["watermark"]
+    expected = (T0 + dt.timedelta(minutes=1) - dt.timedelta(seconds=10)).strftime("%Y-%m-%dT%H:%M:%S")
+    assert watermark.startswith(expected)
