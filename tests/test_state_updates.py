@@ -1,0 +1,57 @@
+"""The per-sensor count-window state update, cut into micro-batches anywhere."""
+
+from __future__ import annotations
+
+import pandas as pd
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from eventide.streaming.jobs import _count_window_updater
+
+
+class _State:
+    """A stand-in for Spark's group state: holds one tuple between calls."""
+
+    def __init__(self):
+        self.value = None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = tuple(value)
+
+
+def _run(values, cuts, size, keep_values):
+    update = _count_window_updater(size, keep_values)
+    state = _State()
+    out = []
+    edges = [0, *sorted(set(cuts)), len(values)]
+    for begin, end in zip(edges[:-1], edges[1:]):
+        chunk = pd.DataFrame({"seq": range(begin, end), "reading": values[begin:end]})
+        out.extend(update((7,), iter([chunk]), state))
+    return pd.concat(out, ignore_index=True) if out else pd.DataFrame()
+
+
+@settings(max_examples=200, deadline=None)
+@given(
+    st.lists(st.integers(-(10**12), 10**12), max_size=40),
+    st.lists(st.integers(0, 40), max_size=6),
+    st.integers(1, 5),
+)
+def test_any_cut_gives_the_same_groups(values, cuts, size):
+    cuts = [c for c in cuts if c <= len(values)]
+    got = _run(values, cuts, size, keep_values=True)
+    complete = len(values) // size
+    assert len(got) == complete
+    for g in range(complete):
+        group = values[g * size : (g + 1) * size]
+        row = got.iloc[g]
+        assert row["group_index"] == g
+        assert list(row["readings"]) == group
+        assert row["avg"] == sum(group) / size
