@@ -10,7 +10,7 @@ third of the rows would then be a third of the job in one task.
 This module runs the scan as a parallel segmented prefix scan instead:
 
 1. Cut the ``(key, order)`` space into ``n`` ranges at quantiles of a seeded sample of
-   the sort columns (a bounded sample, about ``64 n`` rows, reaches the driver), and
+   the sort columns (a bounded sample, about ``64 n`` rows, reaches the Spark driver), and
    give every row its ``range_id`` with a binary-search expression over those bounds.
    Ranges hold about equally many rows even when one key is hot, because the order
    columns split the hot key over several ranges.  The id is an ordinary deterministic
@@ -25,7 +25,7 @@ This module runs the scan as a parallel segmented prefix scan instead:
    data), broadcast the carries (bounded by ``n``, not by the data) and scan each sorted
    range once with vectorised NumPy in ``mapInPandas``, starting from its carry.
 
-The result is exact; every task holds one range and the driver sees only ``n`` rows.
+The result is exact; every task holds one range and the Spark driver sees only ``n`` rows.
 """
 
 from __future__ import annotations
@@ -162,7 +162,7 @@ def range_bounds(
 ) -> list[tuple]:
     """Up to ``n - 1`` ascending split points of ``sort_cols`` from a seeded sample.
 
-    Only the sample reaches the driver: about ``per_range * n`` rows of the sort columns.
+    Only the sample reaches the Spark driver: about ``per_range * n`` rows of the sort columns.
     Inputs too small to fill ``n`` ranges of ``min_rows`` rows get fewer.
     """
     if n <= 1:

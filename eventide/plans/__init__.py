@@ -3,6 +3,6 @@ input tables below ``data_dir``, runs one analysis and returns its result.  Jobs
 must leave output behind (quarantines, output tables, streaming sinks) write below the
 shared folder named by ``spark.checkpoint.dir`` (see :mod:`eventide.session`).
 
-Reference SQL for DuckDB sits beside the jobs it describes, as ``*_SQL`` constants over
+Expected-result SQL for DuckDB sits beside the jobs it describes, as ``*_SQL`` constants over
 views named like the input tables; the tests compare each job with it.
 """

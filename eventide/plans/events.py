@@ -15,7 +15,7 @@ from eventide.session import new_run_dir, write_table
 from eventide.sources.tables import read_table
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB).  The parser CTE mirrors the three parse modes.
+# Expected-result SQL (DuckDB).  The parser CTE mirrors the three parse modes.
 
 _TRIM = r"regexp_replace(raw, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
 _PREPARED = {"normalized": f"lower({_TRIM})", "filtered": _TRIM, "raw": "raw"}

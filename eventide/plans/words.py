@@ -15,7 +15,7 @@ from eventide.operators.windows import window_count, with_hms_bounds
 from eventide.session import new_run_dir, write_table
 from eventide.sources.tables import read_table
 
-# Reference SQL (DuckDB).  Tokens: trim U+0000-U+0020, lower-case, split on ASCII blanks.
+# Expected-result SQL (DuckDB).  Tokens: trim U+0000-U+0020, lower-case, split on ASCII blanks.
 _TOKENS_SQL = r"""tokens AS (
   SELECT line_id, arrival_ts, t.pos - 1 AS pos, t.word
   FROM text_lines,

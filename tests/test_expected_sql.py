@@ -1,4 +1,4 @@
-"""Every job with a statable result against its reference SQL, on the small tables and
+"""Every job with a statable result against its expected-result SQL, on the small tables and
 on the odd copy (nulls, repeated rows and keys)."""
 
 from __future__ import annotations
@@ -79,7 +79,7 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, tables, name):
+def test_job_matches_expected_sql(spark, tables, name):
     path, con = tables
     job, sql = CASES[name]
     problem = diff(job(spark, path), con, sql)
