@@ -15,12 +15,12 @@ This module runs the scan as a parallel segmented prefix scan instead:
    Ranges hold about equally many rows even when one key is hot, because the order
    columns split the hot key over several ranges.  The id is an ordinary deterministic
    column, so a retried task or a second read of the input finds the same ranges.
-2. Summarise each range with built-in aggregates (partial aggregation before a small
-   shuffle): its first and last key and the count, sum and maximum of the last key's
-   rows.  This is at most ``n`` rows.
-3. Combine the summaries in range order (a window over ``n`` rows) into the carry into
-   each range: the aggregates of the same key in all earlier ranges.  Only a range's
-   first key can continue from earlier ranges, because keys are contiguous.
+2. Only a key that equals the key of a range bound can span two ranges: every other
+   key lies inside one range.  So the carry into range ``i`` (count, sum and maximum
+   of the rows of bound ``i - 1``'s key in all earlier ranges) needs only the rows of
+   those at most ``n - 1`` boundary keys.  They are filtered (the filter reaches the
+   Parquet scan), aggregated per (range, key) with map-side combining, and summed in
+   range order over a table of at most ``2 n`` rows.
 4. Send each range to its own partition (``repartitionById``, the one shuffle of the full
    data), broadcast the carries (bounded by ``n``, not by the data) and scan each sorted
    range once with vectorised NumPy in ``mapInPandas``, starting from its carry.
@@ -47,36 +47,34 @@ def default_ranges(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _carries(ranged: DataFrame, value: str) -> DataFrame:
-    """Per range: aggregates of its first key over all earlier ranges (at most n rows)."""
-    per_key = ranged.groupBy(_RANGE, _KEY).agg(
-        F.count(F.lit(1)).alias("cnt"), F.sum(value).alias("total"), F.max(value).alias("top")
+def _carries(ranged: DataFrame, bounds: Sequence[tuple]) -> DataFrame:
+    """Per range after the first: its boundary key and that key's aggregates before it."""
+    spark = ranged.sparkSession
+    boundary_keys = sorted({bound[0] for bound in bounds})
+    per_range = (
+        ranged.where(F.col(_KEY).isin(boundary_keys))
+        .groupBy(_RANGE, _KEY)
+        .agg(F.count(F.lit(1)).alias("cnt"), F.sum("_scan_value").alias("total"), F.max("_scan_value").alias("top"))
     )
-    summary = per_key.groupBy(_RANGE).agg(
-        F.min(_KEY).alias("first_key"),
-        F.max_by(F.struct(_KEY, "cnt", "total", "top"), F.col(_KEY)).alias("last"),
+    so_far = Window.partitionBy(_KEY).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, 0)
+    cumulative = per_range.select(
+        (F.col(_RANGE) + 1).alias("_next_range"),
+        F.col(_KEY).alias("_carry_key"),
+        F.sum("cnt").over(so_far).alias("carry_cnt"),
+        F.sum("total").over(so_far).alias("carry_total"),
+        F.max("top").over(so_far).alias("carry_top"),
     )
-    chain = Window.partitionBy("last_key").orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, 0)
-    in_order = Window.orderBy(_RANGE)
-    return (
-        summary.select(
-            _RANGE,
-            "first_key",
-            F.col(f"last.{_KEY}").alias("last_key"),
-            F.col("last.cnt").alias("last_cnt"),
-            F.col("last.total").alias("last_total"),
-            F.col("last.top").alias("last_top"),
-        )
-        .withColumn("cum_cnt", F.sum("last_cnt").over(chain))
-        .withColumn("cum_total", F.sum("last_total").over(chain))
-        .withColumn("cum_top", F.max("last_top").over(chain))
-        .withColumn("prev_last_key", F.lag("last_key").over(in_order))
-        .withColumn("carry_cnt", F.lag("cum_cnt").over(in_order))
-        .withColumn("carry_total", F.lag("cum_total").over(in_order))
-        .withColumn("carry_top", F.lag("cum_top").over(in_order))
-        .where(F.col("prev_last_key") == F.col("first_key"))
-        .select(_RANGE, "carry_cnt", "carry_total", "carry_top")
+    key_type = ranged.schema[_KEY].dataType
+    starts = spark.createDataFrame(
+        [(i + 1, bound[0]) for i, bound in enumerate(bounds)],
+        T.StructType([T.StructField(_RANGE, T.IntegerType(), False), T.StructField("carry_key", key_type, False)]),
     )
+    joined = starts.join(
+        cumulative,
+        (starts[_RANGE] == cumulative["_next_range"]) & (starts["carry_key"] == cumulative["_carry_key"]),
+        "inner",
+    )
+    return joined.select(_RANGE, "carry_key", "carry_cnt", "carry_total", "carry_top")
 
 
 def _scan_ranges(key_present: bool):
@@ -95,7 +93,7 @@ def _scan_ranges(key_present: bool):
             vals = pdf["_scan_value"].to_numpy(dtype=np.int64)
             if state is None and bool(pdf["_has_carry"].iloc[0]):
                 state = (
-                    keys[0],
+                    pdf["carry_key"].iloc[0] if key_present else keys[0],
                     int(pdf["carry_cnt"].iloc[0]),
                     int(pdf["carry_total"].iloc[0]),
                     int(pdf["carry_top"].iloc[0]),
@@ -119,7 +117,7 @@ def _scan_ranges(key_present: bool):
             prev_top[1:] = top[:-1]
             prev_top[0] = 0 if starts[0] else state[3]
             state = (keys[-1], int(count[-1]), int(total[-1]), int(top[-1]))
-            out = pdf.drop(columns=["_has_carry", "carry_cnt", "carry_total", "carry_top", "_scan_value"])
+            out = pdf.drop(columns=["_has_carry", "carry_key", "carry_cnt", "carry_total", "carry_top", "_scan_value"])
             out["scan_count"] = count
             out["scan_sum"] = total
             out["scan_max"] = top
@@ -211,22 +209,29 @@ def ordered_scan(
     """
     n = num_ranges or default_ranges(df)
     key_present = partition_by is not None
-    keyed = df.withColumn(_KEY, F.col(partition_by) if key_present else F.lit(0).cast("bigint"))
+    keyed = df.withColumn(_KEY, _sortable(df, partition_by) if key_present else F.lit(0).cast("bigint"))
     keyed = keyed.withColumn("_scan_value", F.col(value).cast("bigint"))
-    sort_cols = [_KEY, *order_by]
-    sortable = [_sortable(keyed, c) for c in sort_cols]
+    sortable = [F.col(_KEY), *[_sortable(keyed, c) for c in order_by]]
     bounds = range_bounds(keyed, sortable, n, min_rows=min_rows_per_range)
     ranged = keyed.withColumn(_RANGE, range_id(sortable, bounds))
-    carries = _carries(ranged, "_scan_value")
+    placed = ranged.repartitionById(len(bounds) + 1, _RANGE)
+    key_type = keyed.schema[_KEY].dataType
+    if bounds:
+        placed = placed.join(F.broadcast(_carries(ranged, bounds)), on=_RANGE, how="left")
+    else:
+        placed = placed.select(
+            "*",
+            F.lit(None).cast(key_type).alias("carry_key"),
+            *[F.lit(None).cast("bigint").alias(c) for c in ("carry_cnt", "carry_total", "carry_top")],
+        )
     joined = (
-        ranged.repartitionById(len(bounds) + 1, _RANGE)
-        .join(F.broadcast(carries), on=_RANGE, how="left")
-        .withColumn("_has_carry", F.col("carry_cnt").isNotNull())
+        placed.withColumn("_has_carry", F.col("carry_cnt").isNotNull())
+        .withColumn("carry_key", F.coalesce(F.col("carry_key"), F.col(_KEY)))
         .fillna(0, subset=["carry_cnt", "carry_total", "carry_top"])
-        .sortWithinPartitions(*sort_cols)
+        .sortWithinPartitions(_KEY, *order_by)
         .drop(_RANGE)
     )
-    helper = ("_has_carry", "carry_cnt", "carry_total", "carry_top", "_scan_value")
+    helper = ("_has_carry", "carry_key", "carry_cnt", "carry_total", "carry_top", "_scan_value")
     out_schema = T.StructType(
         [f for f in joined.schema.fields if f.name not in helper]
         + [T.StructField(c, T.LongType(), False) for c in SCAN_COLUMNS]
