@@ -14,25 +14,26 @@ _RECORD_COLUMNS = ("line_id", "channel_id", "arrival_ts", "key", "event_ms", "ev
 
 
 def parse_event_table(spark: SparkSession, data_dir: str, mode: str, path: str) -> None:
-    """Parse ``event_lines`` once and write every line under ``path``, by outcome.
+    """Parse ``event_lines`` once and write every line under ``path`` with its outcome.
 
-    The table is partitioned by ``parse_status``: ``ok`` holds the accepted records,
-    the rejection reasons (``null_line``, ``too_few_fields``, ``bad_number``) form the
-    quarantine with ``line_id`` and the raw text, and ``dropped`` holds lines the
-    ``filtered`` parser skips silently.  Raw text is kept only for rejected lines.
+    ``parse_status`` is ``ok`` for accepted records, a rejection reason (``null_line``,
+    ``too_few_fields``, ``bad_number``) for the quarantined lines, which keep their raw
+    text, or ``dropped`` for lines the ``filtered`` parser skips silently.  The table is
+    not partitioned by outcome: each task writes one file, however rare rejections are.
     """
     lines = spread(read_table(spark, data_dir, "event_lines"), "line_id")
     classified = classify_event_lines(lines, mode)
     keep_raw = F.col("parse_status").isin(*REJECT_REASONS)
-    classified.withColumn("raw", F.when(keep_raw, F.col("raw"))).write.partitionBy("parse_status").parquet(path)
+    classified.withColumn("raw", F.when(keep_raw, F.col("raw"))).write.parquet(path)
 
 
 def event_records(spark: SparkSession, data_dir: str, mode: str = "normalized", job: str = "event_records") -> DataFrame:
     """Parsed ``event_lines``: ``line_id, channel_id, arrival_ts, key, event_ms, event_ts``.
 
     The lines are parsed once into a table below the run folder of ``job`` (see
-    :func:`parse_event_table`, whose rejected partitions are the quarantine); the
-    accepted records are read back from it, so later passes never parse again.
+    :func:`parse_event_table`; its rejected lines are the quarantine, see
+    :func:`quarantine`); the accepted records are read back from it, so later passes
+    never parse again.
     """
     path = f"{new_run_dir(spark, job)}/parsed"
     parse_event_table(spark, data_dir, mode, path)
