@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.keyed import normalized_label
-from eventide.operators.windows import window_aggregate
 from eventide.sources.tables import read_table
 
 ORDERS_PER_TYPE_PER_MINUTE_SQL = """WITH c AS (

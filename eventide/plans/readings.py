@@ -4,7 +4,6 @@ seeded shuffle.  ``seq`` orders a sensor's readings."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventide.operators.keyed import count_windows, running_aggregate, running_reduce
 from eventide.operators.layout import seeded_partition
