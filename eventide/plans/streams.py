@@ -53,8 +53,13 @@ SELECT order_id, arg_max(status, (event_ts, event_id)) AS status,
 FROM e GROUP BY order_id"""
 
 
+# Files per micro-batch: bounds the size of a batch (and of the work a restart repeats)
+# without turning a large folder into one micro-batch per file.
+FILES_PER_TRIGGER = 1000
+
+
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_table_stream(spark, data_dir, table, max_files_per_trigger=1)
+    return read_table_stream(spark, data_dir, table, max_files_per_trigger=FILES_PER_TRIGGER)
 
 
 def bounded_source(spark: SparkSession, data_dir: str) -> DataFrame:
