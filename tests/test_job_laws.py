@@ -132,13 +132,12 @@ def test_corpus_feed_writes_the_excerpts(spark, small_dir, draws):
 
 
 def test_streams_without_fixed_output_match_their_tables(spark, small_dir):
+    # Each table is one file, so each stream sees one micro-batch plus the end marker:
+    # nothing can fall behind Spark's watermark and the streams equal the tables.
     listing_stream = streams.tumbling_window_listing_stream(spark, small_dir)
-    assert listing_stream.count() > 0
-    errors_stream = {r.window_start: r.errors for r in streams.errors_per_minute_stream(spark, small_dir).collect()}
-    errors_table = {r.window_start: r.errors for r in calls.errors_per_minute(spark, small_dir).collect()}
-    # The stream drops only copies and records behind its 10-minute watermark.
-    assert set(errors_stream) <= set(errors_table)
-    assert all(errors_stream[w] <= errors_table[w] for w in errors_stream)
+    assert sorted(listing_stream.collect()) == sorted(events.window_contents(spark, small_dir).collect())
+    errors_stream = streams.errors_per_minute_stream(spark, small_dir)
+    assert sorted(errors_stream.collect()) == sorted(calls.errors_per_minute(spark, small_dir).collect())
     # The clock-watermark stream sets future-dated records aside before counting, so it
     # equals the table count over the records stamped at or before their arrival.
     clock_stream = streams.event_time_count_stream(spark, small_dir)
@@ -147,3 +146,29 @@ def test_streams_without_fixed_output_match_their_tables(spark, small_dir):
     ).where(F.col("event_ms") <= F.unix_millis("arrival_ts"))
     clock_table = clock_watermark_count(on_clock, ["key"], lag_ms=0).select("window_start", "window_end", "key", "cnt")
     assert sorted(clock_stream.collect()) == sorted(clock_table.collect())
+
+
+def _python_tokens(text):
+    import re
+
+    if text is None:
+        return []
+    trimmed = text.strip("".join(chr(c) for c in range(0x21))).lower()
+    return re.split(r"[ \t\n\x0b\f\r]+", trimmed)
+
+
+def test_ingestion_time_counts_every_token_once(spark, small_dir):
+    counted = _total(streams.ingestion_time(spark, small_dir), "cnt")
+    lines = [r.line for r in read_table(spark, small_dir, "text_lines").select("line").collect()]
+    assert counted == sum(len(_python_tokens(line)) for line in lines)
+
+
+def test_corpus_word_counts_match_python_tokens_of_the_excerpts(spark, small_dir):
+    counts = corpus.corpus_sliding_word_count(spark, small_dir)
+    excerpts = [r.excerpt for r in corpus.corpus_excerpts_job(spark, small_dir).collect()]
+    expected = {}
+    for text in excerpts:
+        for word in _python_tokens(text):
+            expected[word] = expected.get(word, 0) + 2
+    got = {r.word: r.n for r in counts.groupBy("word").agg(F.sum("cnt").alias("n")).collect()}
+    assert got == expected
