@@ -203,3 +203,24 @@ def test_combined_watermark_follows_the_slowest_input(spark, scratch_dir):
     watermark = query.lastProgress["eventTime"]["watermark"]
     expected = (T0 + dt.timedelta(minutes=1) - dt.timedelta(seconds=10)).strftime("%Y-%m-%dT%H:%M:%S")
     assert watermark.startswith(expected)
+
+
+ACTIONS = "action_id long, user_id long, action_type string, item_ref string, event_ts timestamp, arrival_ts timestamp"
+
+
+def test_keyed_counts_and_distinct_pairs_across_restarts(spark, scratch_dir):
+    first = [(1, 10, "view", None, T0, T0), (2, 10, " VIEW", "sku-1", T0, T0), (3, 11, "click", None, T0, T0)]
+    second = [(2, 10, " VIEW", "sku-1", T0, T0), (4, 10, "Click", None, T0, T0), (5, 12, "share ", None, T0, T0)]
+    src = f"{scratch_dir}/in"
+    log, cp = f"{scratch_dir}/log", f"{scratch_dir}/cp"
+    pairs_out, pairs_cp = f"{scratch_dir}/pairs", f"{scratch_dir}/pairs_cp"
+    _write_parts(spark, [first], ACTIONS, src)
+    run_until_caught_up(jobs.keyed_counts_stream(_stream(spark, src, ACTIONS), log, cp))
+    run_until_caught_up(jobs.distinct_pairs_stream(_stream(spark, src, ACTIONS), pairs_out, pairs_cp))
+    _write_parts(spark, [second], ACTIONS, src, start=1)
+    run_until_caught_up(jobs.keyed_counts_stream(_stream(spark, src, ACTIONS), log, cp))
+    run_until_caught_up(jobs.distinct_pairs_stream(_stream(spark, src, ACTIONS), pairs_out, pairs_cp))
+    counts = {(r.user_id, r.action_type): r.n for r in latest_rows(spark, log, ["user_id", "action_type"]).collect()}
+    assert counts == {(10, "view"): 2, (10, "click"): 1, (11, "click"): 1, (12, "share"): 1}
+    pairs = sorted((r.user_id, r.action_type) for r in spark.read.parquet(pairs_out).collect())
+    assert pairs == [(10, "click"), (10, "view"), (11, "click"), (12, "share")]
