@@ -173,14 +173,14 @@ def lagged_watermark_processing_count(spark: SparkSession, data_dir: str) -> Dat
 
 def clock_watermark_late_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each (lag, record, window) pair of 10 s / 5 s event-time windows, kept or late."""
-    records = event_records(spark, data_dir, "normalized", job="clock_watermark_late_pairs")
+    records = event_records(spark, data_dir, "normalized", job="clock_watermark_late_pairs", materialize=False)
     pairs = clock_watermark_pairs(records, lags_ms=(0, 5_000))
     return pairs.select("lag_ms", "line_id", "key", "window_start", "window_end", "is_late")
 
 
 def future_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records stamped later than their arrival, written to a quarantine table."""
-    records = event_records(spark, data_dir, "normalized", job="future_event_quarantine")
+    records = event_records(spark, data_dir, "normalized", job="future_event_quarantine", materialize=False)
     ahead = F.col("event_ms") - F.unix_millis("arrival_ts")
     future = records.where(ahead > 0).select(
         "line_id", "channel_id", "key", "event_ts", "arrival_ts", ahead.alias("ahead_ms")
@@ -194,7 +194,7 @@ def key_skew_report(spark: SparkSession, data_dir: str, min_share: float = 0.01)
     Only keys above the share survive the filter, so at most ``1 / min_share`` rows
     reach the final ranking window.
     """
-    records = event_records(spark, data_dir, "normalized", job="key_skew_report")
+    records = event_records(spark, data_dir, "normalized", job="key_skew_report", materialize=False)
     per_key = records.groupBy("key").agg(F.count(F.lit(1)).alias("records"))
     total = per_key.agg(F.sum("records")).scalar()
     heavy = per_key.where(F.col("records") >= total * F.lit(min_share))
@@ -213,7 +213,7 @@ def arrival_delay_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     ``percentile_approx`` merges mergeable sketches, so a hot channel is summarised
     map-side; with ``accuracy`` 10,000 the rank error is at most 0.01% of the records.
     """
-    records = event_records(spark, data_dir, "normalized", job="arrival_delay_quantiles")
+    records = event_records(spark, data_dir, "normalized", job="arrival_delay_quantiles", materialize=False)
     delay = (F.unix_millis("arrival_ts") - F.col("event_ms")).alias("delay_ms")
     q = F.percentile_approx("delay_ms", [0.5, 0.9, 0.99], accuracy)
     return (
@@ -239,7 +239,7 @@ def arrival_delay_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
 
 def distinct_keys_per_minute_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per event-time minute: exact records and estimated distinct keys (HyperLogLog++)."""
-    records = event_records(spark, data_dir, "normalized", job="distinct_keys_per_minute_approx")
+    records = event_records(spark, data_dir, "normalized", job="distinct_keys_per_minute_approx", materialize=False)
     return window_aggregate(
         records,
         "event_ts",
@@ -251,7 +251,7 @@ def distinct_keys_per_minute_approx(spark: SparkSession, data_dir: str, rsd: flo
 
 def window_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of a key in each 3 s event-time window, listed in arrival order."""
-    records = event_records(spark, data_dir, "raw", job="window_contents")
+    records = event_records(spark, data_dir, "raw", job="window_contents", materialize=False)
     text = record_text(F.col("key"), F.col("event_ms"))
     return window_aggregate(
         records,
@@ -267,7 +267,7 @@ def window_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_input_watermark(spark: SparkSession, data_dir: str, delay_ms: int = 10_000) -> DataFrame:
     """Each channel's event-time progress and watermark, and the combined (slowest) one."""
-    records = event_records(spark, data_dir, "normalized", job="multi_input_watermark")
+    records = event_records(spark, data_dir, "normalized", job="multi_input_watermark", materialize=False)
     marks = input_watermarks(records, "channel_id", delay_ms)
     channels = read_table(spark, data_dir, "channels").select("channel_id", "channel_name")
     return marks.join(channels, "channel_id", "left").select(

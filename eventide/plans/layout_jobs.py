@@ -29,7 +29,7 @@ SELECT 1::INTEGER AS partitions, count(*) AS total_rows, sum(cnt)::BIGINT AS tot
 
 def partition_by_key_job(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
     """Parsed records hash-partitioned by key; per key, its records and partitions used."""
-    records = event_records(spark, data_dir, "normalized", job="partition_by_key").select("key", "line_id")
+    records = event_records(spark, data_dir, "normalized", job="partition_by_key", materialize=False).select("key", "line_id")
     placed = with_partition_id(partition_by_key(records, n, "key"))
     return placed.groupBy("key").agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("partition_id").cast("int").alias("partitions")
