@@ -23,10 +23,11 @@ from eventide.streaming.runner import (
     END_MARKER_MS,
     END_MARKER_TIME,
     append_end_marker,
+    default_state_partitions,
     latest_rows,
     marker_stream,
-    run_until_caught_up,
 )
+from eventide.streaming.runner import run_until_caught_up as _run_query
 
 RESTARTABLE_SINK_SQL = r"""WITH parsed AS (
   SELECT line_id, channel_id, arrival_ts, raw, fields, fields[1] AS key,
@@ -58,6 +59,11 @@ FROM e GROUP BY order_id"""
 FILES_PER_TRIGGER = 1000
 
 
+def run_until_caught_up(writer, spark: SparkSession) -> None:
+    """Run a stream of these jobs to the end of its input, with one state partition per core."""
+    _run_query(writer, spark=spark, state_partitions=default_state_partitions(spark))
+
+
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table_stream(spark, data_dir, table, max_files_per_trigger=FILES_PER_TRIGGER)
 
@@ -69,7 +75,8 @@ def bounded_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = new_run_dir(spark, "bounded_source")
     table = read_table(spark, data_dir, "keyed_readings")
-    run_until_caught_up(jobs.copy_stream(_stream(spark, data_dir, "keyed_readings"), f"{run}/out", f"{run}/cp"))
+    writer = jobs.copy_stream(_stream(spark, data_dir, "keyed_readings"), f"{run}/out", f"{run}/cp")
+    run_until_caught_up(writer, spark)
     streamed = spark.read.schema(table.schema).parquet(f"{run}/out")
     return streamed.select(*table.columns)
 
@@ -77,7 +84,8 @@ def bounded_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text lines read as a stream of arriving files, one record per line, untouched."""
     run = new_run_dir(spark, "line_stream")
-    run_until_caught_up(jobs.line_stream(_stream(spark, data_dir, "text_lines"), f"{run}/out", f"{run}/cp"))
+    writer = jobs.line_stream(_stream(spark, data_dir, "text_lines"), f"{run}/out", f"{run}/cp")
+    run_until_caught_up(writer, spark)
     return spark.read.schema("line_id bigint, arrival_ts timestamp, value string").parquet(f"{run}/out")
 
 
@@ -96,7 +104,7 @@ def stream_parse_event_lines(spark: SparkSession, data_dir: str, mode: str, run:
     writer = jobs.parse_to_table(
         _stream(spark, data_dir, "event_lines"), f"{run}/out", f"{run}/quarantine", f"{run}/cp", mode
     )
-    run_until_caught_up(writer)
+    run_until_caught_up(writer, spark)
     return spark.read.schema(PARSED_RECORDS_SCHEMA).parquet(f"{run}/out").drop("batch_id")
 
 
@@ -109,21 +117,24 @@ def restartable_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_redelivered_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call logs with re-delivered copies removed, each record written once."""
     run = new_run_dir(spark, "dedupe_redelivered_logs")
-    run_until_caught_up(jobs.dedupe_stream(_stream(spark, data_dir, "call_logs"), "log_id", f"{run}/out", f"{run}/cp"))
+    writer = jobs.dedupe_stream(_stream(spark, data_dir, "call_logs"), "log_id", f"{run}/out", f"{run}/cp")
+    run_until_caught_up(writer, spark)
     return spark.read.schema(schema_of("call_logs")).parquet(f"{run}/out")
 
 
 def stateful_distinct_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each (user, action type) pair emitted once, when first seen on the action stream."""
     run = new_run_dir(spark, "stateful_distinct_stream")
-    run_until_caught_up(jobs.distinct_pairs_stream(_stream(spark, data_dir, "user_actions"), f"{run}/out", f"{run}/cp"))
+    writer = jobs.distinct_pairs_stream(_stream(spark, data_dir, "user_actions"), f"{run}/out", f"{run}/cp")
+    run_until_caught_up(writer, spark)
     return spark.read.schema("user_id bigint, action_type string").parquet(f"{run}/out")
 
 
 def keyed_map_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user action-type counts kept as streaming state, read as a map per user."""
     run = new_run_dir(spark, "keyed_map_stream")
-    run_until_caught_up(jobs.keyed_counts_stream(_stream(spark, data_dir, "user_actions"), f"{run}/log", f"{run}/cp"))
+    writer = jobs.keyed_counts_stream(_stream(spark, data_dir, "user_actions"), f"{run}/log", f"{run}/cp")
+    run_until_caught_up(writer, spark)
     current = latest_rows(
         spark, f"{run}/log", ["user_id", "action_type"], StructType.fromDDL("user_id bigint, action_type string, n bigint")
     )
@@ -136,7 +147,8 @@ def keyed_map_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's running totals, merged per micro-batch into the current table."""
     run = new_run_dir(spark, "running_totals_upsert")
-    run_until_caught_up(jobs.running_totals_stream(_stream(spark, data_dir, "keyed_readings"), f"{run}/log", f"{run}/cp"))
+    writer = jobs.running_totals_stream(_stream(spark, data_dir, "keyed_readings"), f"{run}/log", f"{run}/cp")
+    run_until_caught_up(writer, spark)
     schema = StructType.fromDDL("sensor_id bigint, readings bigint, total bigint, last_seq bigint")
     return latest_rows(spark, f"{run}/log", ["sensor_id"], schema)
 
@@ -144,7 +156,8 @@ def running_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current status of every order, merged per micro-batch into the order table."""
     run = new_run_dir(spark, "order_status_upsert")
-    run_until_caught_up(jobs.order_status_stream(_stream(spark, data_dir, "order_events"), f"{run}/log", f"{run}/cp"))
+    writer = jobs.order_status_stream(_stream(spark, data_dir, "order_events"), f"{run}/log", f"{run}/cp")
+    run_until_caught_up(writer, spark)
     schema = StructType.fromDDL("order_id bigint, status string, status_ts timestamp, events bigint")
     return latest_rows(spark, f"{run}/log", ["order_id"], schema)
 
@@ -153,8 +166,7 @@ def count_window_average_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """Count-window averages of three readings per sensor, with state kept across runs."""
     run = new_run_dir(spark, "count_window_average_stream")
     run_until_caught_up(
-        jobs.count_window_average_stream(_stream(spark, data_dir, "keyed_readings"), f"{run}/out", f"{run}/cp")
-    )
+        jobs.count_window_average_stream(_stream(spark, data_dir, "keyed_readings"), f"{run}/out", f"{run}/cp"), spark)
     return spark.read.schema("sensor_id bigint, group_index bigint, avg double").parquet(f"{run}/out")
 
 
@@ -164,7 +176,7 @@ def count_window_buffer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     writer = jobs.count_window_average_stream(
         _stream(spark, data_dir, "keyed_readings"), f"{run}/out", f"{run}/cp", keep_values=True
     )
-    run_until_caught_up(writer)
+    run_until_caught_up(writer, spark)
     return spark.read.schema("sensor_id bigint, group_index bigint, readings array<bigint>, avg double").parquet(
         f"{run}/out"
     )
@@ -176,9 +188,9 @@ def _with_markers(spark: SparkSession, data_dir: str, table: str, marker_dir: st
 
 def _run_and_flush(spark: SparkSession, build, marker_dir: str, table: str, marker: dict) -> None:
     """Run until caught up, then append the end marker and run once more to flush."""
-    run_until_caught_up(build())
+    run_until_caught_up(build(), spark)
     append_end_marker(spark, marker_dir, marker, schema_of(table))
-    run_until_caught_up(build())
+    run_until_caught_up(build(), spark)
 
 
 def sliding_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,7 +260,8 @@ def errors_per_minute_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingestion_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines stamped once on entry (replay-stable), then word counts per 5 s of entry time."""
     run = new_run_dir(spark, "ingestion_time")
-    run_until_caught_up(jobs.stamp_ingestion(_stream(spark, data_dir, "text_lines"), f"{run}/out", f"{run}/cp"))
+    writer = jobs.stamp_ingestion(_stream(spark, data_dir, "text_lines"), f"{run}/out", f"{run}/cp")
+    run_until_caught_up(writer, spark)
     stamped = spark.read.schema(
         StructType(schema_of("text_lines").fields + StructType.fromDDL("ingest_ts timestamp").fields)
     ).parquet(f"{run}/out")
@@ -260,5 +273,5 @@ def corpus_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "corpus_feed")
     docs = _stream(spark, data_dir, "corpus_docs")
     excerpts = corpus_excerpts(docs, EXCERPT_DRAWS, EXCERPT_SEED).select("doc_id", "draw", "excerpt")
-    run_until_caught_up(jobs.copy_stream(excerpts, f"{run}/out", f"{run}/cp"))
+    run_until_caught_up(jobs.copy_stream(excerpts, f"{run}/out", f"{run}/cp"), spark)
     return spark.read.schema("doc_id bigint, draw int, excerpt string").parquet(f"{run}/out")

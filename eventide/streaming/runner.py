@@ -28,15 +28,40 @@ END_MARKER_TIME = dt.datetime(2999, 1, 1, tzinfo=dt.timezone.utc)
 END_MARKER_MS = int(END_MARKER_TIME.timestamp() * 1000)
 
 
-def run_until_caught_up(writer: DataStreamWriter, timeout_s: float | None = None) -> None:
-    """Start the query with an available-now trigger and wait until it has caught up."""
-    query = writer.trigger(availableNow=True).start()
+def run_until_caught_up(
+    writer: DataStreamWriter,
+    timeout_s: float | None = None,
+    spark: SparkSession | None = None,
+    state_partitions: int | None = None,
+) -> None:
+    """Start the query with an available-now trigger and wait until it has caught up.
+
+    ``state_partitions`` (with ``spark``) sets the number of state-store partitions of a
+    stateful query when it first starts; a checkpoint keeps that number for good, so it
+    is chosen here on purpose instead of inheriting whatever the session's shuffle
+    parallelism is.  The session setting is restored once the query has started.
+    """
+    if spark is not None and state_partitions:
+        key = "spark.sql.shuffle.partitions"
+        previous = spark.conf.get(key)
+        spark.conf.set(key, str(state_partitions))
+        try:
+            query = writer.trigger(availableNow=True).start()
+        finally:
+            spark.conf.set(key, previous)
+    else:
+        query = writer.trigger(availableNow=True).start()
     finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
     if finished is False:
         query.stop()
         raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s} s")
 
 
+def default_state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new stateful query: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def marker_stream(spark: SparkSession, marker_dir: str, schema: StructType) -> DataFrame:
     """Stream of end markers from ``marker_dir`` (created empty when missing)."""
     spark.createDataFrame([], schema).write.mode("append").parquet(marker_dir)
