@@ -203,10 +203,27 @@ def ordered_scan(
     ``scan_sum`` and ``scan_max`` of ``value`` so far including this one, and
     ``scan_prev_max`` the maximum over strictly earlier rows (null for the first row).
 
-    ``value`` must be a non-null integer column, ``partition_by`` (when given) and
-    ``order_by`` non-null columns, and ``order_by`` (with the key) must be unique, so that
-    the order is total.
+    ``value`` must be a non-null integer column and ``order_by`` non-null columns that
+    (with the key) are unique, so that the order is total.  Rows with a null
+    ``partition_by`` form one ordinary group of their own.
     """
+    if partition_by is None:
+        return _ordered_scan(df, order_by, value, None, num_ranges, min_rows_per_range)
+    key = F.col(partition_by)
+    keyed = _ordered_scan(df.where(key.isNotNull()), order_by, value, partition_by, num_ranges, min_rows_per_range)
+    null_group = _ordered_scan(df.where(key.isNull()), order_by, value, None, num_ranges, min_rows_per_range)
+    return keyed.unionByName(null_group)
+
+
+def _ordered_scan(
+    df: DataFrame,
+    order_by: Sequence[str],
+    value: str,
+    partition_by: str | None = None,
+    num_ranges: int | None = None,
+    min_rows_per_range: int = MIN_ROWS_PER_RANGE,
+) -> DataFrame:
+    """The scan for non-null keys (or no key)."""
     n = num_ranges or default_ranges(df)
     key_present = partition_by is not None
     keyed = df.withColumn(_KEY, _sortable(df, partition_by) if key_present else F.lit(0).cast("bigint"))

@@ -11,9 +11,10 @@ from eventide.operators.scan import ordered_scan
 
 
 def _brute_force(rows, keyed: bool):
+    # None is a key like any other: its rows form one group.
     state = {}
     out = {}
-    for key, order, value in sorted(rows, key=lambda r: ((r[0] if keyed else 0), r[1])):
+    for key, order, value in sorted(rows, key=lambda r: ((repr(r[0]) if keyed else 0), r[1])):
         k = key if keyed else 0
         count, total, top = state.get(k, (0, 0, None))
         prev_top = top
@@ -54,3 +55,8 @@ def test_global_scan_with_large_values(spark):
 def test_any_cut_into_ranges_gives_the_same_scan(spark, items, ranges):
     rows = [(key, i, value) for i, (key, value) in enumerate(items)]
     _check(spark, rows, keyed=True, ranges=ranges)
+
+
+def test_null_keys_form_one_group(spark):
+    rows = [(None if i % 4 == 0 else i % 3, i, i * 10 - 500) for i in range(400)]
+    _check(spark, rows, keyed=True, ranges=5)
