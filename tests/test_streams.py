@@ -10,6 +10,7 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventide.streaming import jobs
@@ -224,3 +225,34 @@ def test_keyed_counts_and_distinct_pairs_across_restarts(spark, scratch_dir):
     assert counts == {(10, "view"): 2, (10, "click"): 1, (11, "click"): 1, (12, "share"): 1}
     pairs = sorted((r.user_id, r.action_type) for r in spark.read.parquet(pairs_out).collect())
     assert pairs == [(10, "click"), (10, "view"), (11, "click"), (12, "share")]
+
+
+def test_clock_count_stream_over_arrival_ordered_batches_equals_the_table(spark, small_dir, scratch_dir):
+    from eventide.operators.parse import accepted, classify_event_lines
+    from eventide.operators.watermarks import clock_watermark_count
+    from eventide.sources.tables import read_table, schema_of
+
+    lines = read_table(spark, small_dir, "event_lines")
+    quartile = F.ntile(4).over(Window.orderBy("arrival_ts", "line_id"))
+    ordered = lines.withColumn("_q", quartile).collect()
+    src = f"{scratch_dir}/in"
+    chunks = [[tuple(r[:4]) for r in ordered if r["_q"] == q] for q in range(1, 5)]
+    _write_parts(spark, chunks, schema_of("event_lines"), src)
+    out, cp, markers = f"{scratch_dir}/out", f"{scratch_dir}/cp", f"{scratch_dir}/markers"
+
+    def build():
+        stream = _stream(spark, src, schema_of("event_lines")).unionByName(
+            marker_stream(spark, markers, schema_of("event_lines"))
+        )
+        return jobs.clock_count_stream(stream, out, cp)
+
+    run_until_caught_up(build())
+    append_end_marker(
+        spark, markers, {"line_id": -1, "arrival_ts": END_MARKER_TIME, "raw": f"end-of-input,{END_MARKER_MS}"},
+        schema_of("event_lines"),
+    )
+    run_until_caught_up(build())
+    records = accepted(classify_event_lines(lines, "normalized"))
+    on_clock = records.where(F.col("event_ms") <= F.unix_millis("arrival_ts"))
+    expected = clock_watermark_count(on_clock, ["key"]).select("window_start", "window_end", "key", "cnt")
+    assert sorted(spark.read.parquet(out).collect()) == sorted(expected.collect())
