@@ -114,13 +114,16 @@ def test_sliding_word_count_stream_emits_every_window_once(spark, scratch_dir):
     lines = [(i, 1, T0 + dt.timedelta(seconds=3 * i), text) for i, text in
              enumerate(["a b", "B c", None, "", "a", "c c", "d"])]
     src, out, cp, markers = (f"{scratch_dir}/{n}" for n in ("in", "out", "cp", "markers"))
-    _write_parts(spark, [lines[:3], lines[3:5], lines[5:]], LINES, src)
+    _write_parts(spark, [lines[:3], lines[3:5]], LINES, src)
     schema = spark.createDataFrame([], LINES).schema
 
     def build():
         stream = _stream(spark, src, LINES).unionByName(marker_stream(spark, markers, schema))
         return jobs.sliding_word_count_stream(stream, out, cp)
 
+    run_until_caught_up(build())
+    # Stopped; more lines arrive and the job resumes from its checkpoint.
+    _write_parts(spark, [lines[5:]], LINES, src, start=2)
     run_until_caught_up(build())
     partial = spark.read.parquet(out).count()
     append_end_marker(spark, markers, {"line_id": -1, "arrival_ts": END_MARKER_TIME, "line": ""}, schema)
