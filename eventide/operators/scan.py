@@ -21,11 +21,13 @@ This module runs the scan as a parallel segmented prefix scan instead:
    those at most ``n - 1`` boundary keys.  They are filtered (the filter reaches the
    Parquet scan), aggregated per (range, key) with map-side combining, and summed in
    range order over a table of at most ``2 n`` rows.
-4. Send each range to its own partition (``repartitionById``, the one shuffle of the full
+3. Send each range to its own partition (``repartitionById``, the one shuffle of the full
    data), broadcast the carries (bounded by ``n``, not by the data) and scan each sorted
    range once with vectorised NumPy in ``mapInPandas``, starting from its carry.
 
-The result is exact; every task holds one range and the Spark driver sees only ``n`` rows.
+The result is exact; every task holds one range and the Spark driver sees only the
+bounded sample and at most ``n`` carries.  Inputs smaller than two ranges skip steps 2
+and 3's broadcast.  Rows with a null key are scanned as one group of their own.
 """
 
 from __future__ import annotations
