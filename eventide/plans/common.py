@@ -28,24 +28,18 @@ def parse_event_table(spark: SparkSession, data_dir: str, mode: str, path: str)
 
 
 def event_records(
-    spark: SparkSession,
-    data_dir: str,
-    mode: str = "normalized",
-    job: str = "event_records",
-    materialize: bool = True,
+    spark: SparkSession, data_dir: str, mode: str = "normalized", job: str = "event_records"
 ) -> DataFrame:
     """Parsed ``event_lines``: ``line_id, channel_id, arrival_ts, key, event_ms, event_ts``.
 
-    With ``materialize`` the lines are parsed once into a table below the run folder of
-    ``job`` (see :func:`parse_event_table`; its rejected lines are the quarantine, see
-    :func:`quarantine`) and the accepted records are read back from it, so jobs that
-    pass over the records several times never parse again.  Without it the records are
-    parsed inline, for single-pass jobs that keep no quarantine.
+    The lines are parsed once into a table below the run folder of ``job`` (see
+    :func:`parse_event_table`; its rejected lines are the quarantine, see
+    :func:`quarantine`) and the accepted records are read back from it.  Parsing inline
+    instead would let Catalyst copy the parse into the ``parse_status = 'ok'`` filter and
+    push it below the spreading exchange, so every line would be parsed twice, the first
+    time before the work is spread; writing the table parses each line once, in
+    parallel, and later passes read the narrow result.
     """
-    if not materialize:
-        lines = spread(read_table(spark, data_dir, "event_lines"), "line_id")
-        classified = classify_event_lines(lines, mode)
-        return classified.where(F.col("parse_status") == "ok").select(*_RECORD_COLUMNS)
     path = f"{new_run_dir(spark, job)}/parsed"
     parse_event_table(spark, data_dir, mode, path)
     parsed = spark.read.parquet(path)
