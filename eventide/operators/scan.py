@@ -213,7 +213,10 @@ def ordered_scan(
         return _ordered_scan(df, order_by, value, None, num_ranges, min_rows_per_range)
     key = F.col(partition_by)
     keyed = _ordered_scan(df.where(key.isNotNull()), order_by, value, partition_by, num_ranges, min_rows_per_range)
-    null_group = _ordered_scan(df.where(key.isNull()), order_by, value, None, num_ranges, min_rows_per_range)
+    null_rows = df.where(key.isNull())
+    if null_rows.isEmpty():
+        return keyed
+    null_group = _ordered_scan(null_rows, order_by, value, None, num_ranges, min_rows_per_range)
     return keyed.unionByName(null_group)
 
 
