@@ -158,7 +158,7 @@ def order_status_stream(events: DataFrame, log_path: str, checkpoint: str) -> Da
     )
 
 
-def _count_window_updater(size: int, keep_values: bool):
+def count_window_updater(size: int, keep_values: bool):
     """Per-sensor state update for count windows (self-contained for Python workers).
 
     The state is the next group number and the pending group's readings (fewer than
@@ -201,7 +201,7 @@ def count_window_average_stream(
     values = readings.where(F.col("reading").isNotNull()).select("sensor_id", "seq", "reading")
     columns = "sensor_id long, group_index long, " + ("readings array<long>, " if keep_values else "") + "avg double"
     averages = values.groupBy("sensor_id").applyInPandasWithState(
-        _count_window_updater(size, keep_values),
+        count_window_updater(size, keep_values),
         outputStructType=columns,
         stateStructType="next_group long, pending array<long>",
         outputMode="append",

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators.watermarks import clock_watermark_count
@@ -124,8 +123,7 @@ def test_shuffle_rows_is_reproducible(spark, small_dir):
     assert first.where("part_index < 0 OR part_index > 7").count() == 0
 
 
-@pytest.mark.parametrize("draws", [3])
-def test_corpus_feed_writes_the_excerpts(spark, small_dir, draws):
+def test_corpus_feed_writes_the_excerpts(spark, small_dir):
     fed = streams.corpus_feed(spark, small_dir)
     excerpts = corpus.corpus_excerpts_job(spark, small_dir).select("doc_id", "draw", "excerpt")
     assert sorted(fed.collect()) == sorted(excerpts.collect())

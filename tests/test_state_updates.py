@@ -6,7 +6,7 @@ import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from eventide.streaming.jobs import _count_window_updater
+from eventide.streaming.jobs import count_window_updater
 
 
 class _State:
@@ -28,7 +28,7 @@ class _State:
 
 
 def _run(values, cuts, size, keep_values):
-    update = _count_window_updater(size, keep_values)
+    update = count_window_updater(size, keep_values)
     state = _State()
     out = []
     edges = [0, *sorted(set(cuts)), len(values)]
