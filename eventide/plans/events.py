@@ -4,6 +4,8 @@ event-time and processing-time window counts, clock watermarks and input diagnos
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -197,7 +199,9 @@ def key_skew_report(spark: SparkSession, data_dir: str, min_share: float = 0.01)
     records = event_records(spark, data_dir, "normalized", job="key_skew_report")
     per_key = records.groupBy("key").agg(F.count(F.lit(1)).alias("records"))
     total = per_key.agg(F.sum("records")).scalar()
-    heavy = per_key.where(F.col("records") >= total * F.lit(min_share))
+    # records / total >= min_share, compared exactly in integers.
+    share = Fraction(min_share).limit_denominator(1_000_000)
+    heavy = per_key.where(F.col("records") * F.lit(share.denominator) >= total * F.lit(share.numerator))
     order = Window.orderBy(F.col("records").desc(), F.col("key").cast("binary"))
     return heavy.select(
         "key",

@@ -170,3 +170,13 @@ def test_corpus_word_counts_match_python_tokens_of_the_excerpts(spark, small_dir
             expected[word] = expected.get(word, 0) + 2
     got = {r.word: r.n for r in counts.groupBy("word").agg(F.sum("cnt").alias("n")).collect()}
     assert got == expected
+
+
+def test_key_skew_report_threshold_and_ranks(spark, small_dir):
+    report = events.key_skew_report(spark, small_dir).collect()
+    per_key = events.parse_events_normalized(spark, small_dir).groupBy("key").count().collect()
+    total = sum(r["count"] for r in per_key)
+    heavy = sorted(((-r["count"], r.key.encode("utf-8"), r.key) for r in per_key if r["count"] * 100 >= total))
+    assert [(r.key, r.rank) for r in sorted(report, key=lambda r: r.rank)] == [
+        (key, i + 1) for i, (_, _, key) in enumerate(heavy)
+    ]
