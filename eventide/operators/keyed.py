@@ -38,7 +38,7 @@ def count_windows(
     values in order) and ``avg``.
     """
     numbered = _non_null_in_order(df, key, order, value).withColumn(
-        "group_index", F.floor((F.col("scan_count") - 1) / F.lit(size)).cast("bigint")
+        "group_index", F.expr(f"(scan_count - 1) div {int(size)}")
     )
     aggs = [F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_total")]
     if keep_values:
