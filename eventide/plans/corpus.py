@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventide.operators.layout import spread
 from eventide.plans.words import DOCUMENT_CADENCE_START_MS, sliding_word_counts
 from eventide.sources.corpus import corpus_excerpts, excerpt_arrivals
 from eventide.sources.tables import read_table
@@ -14,7 +15,8 @@ EXCERPT_SEED = 7
 
 def corpus_excerpts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three seeded excerpts of up to 10,000 bytes per corpus document."""
-    return corpus_excerpts(read_table(spark, data_dir, "corpus_docs"), EXCERPT_DRAWS, EXCERPT_SEED)
+    docs = spread(read_table(spark, data_dir, "corpus_docs"), "doc_id")
+    return corpus_excerpts(docs, EXCERPT_DRAWS, EXCERPT_SEED)
 
 
 def corpus_sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
