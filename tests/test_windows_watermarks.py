@@ -113,3 +113,28 @@ def test_late_records_never_grow_with_the_delay(spark):
     late = [r.late_records for r in counts.orderBy("delay_ms").collect()]
     assert late == sorted(late, reverse=True)
     assert late[-1] == 0 and late[0] > 0
+
+
+def test_combined_watermark_is_the_slowest_input_and_ties_are_all_slowest(spark):
+    from eventide.operators.watermarks import input_watermarks
+
+    rows = [(1, BASE_MS + 50_000), (1, BASE_MS + 20_000), (2, BASE_MS + 30_000), (3, BASE_MS + 30_000)]
+    records = spark.createDataFrame(rows, "channel_id long, event_ms long").withColumn(
+        "event_ts", F.timestamp_millis("event_ms")
+    )
+    marks = {
+        r.channel_id: (r.records, r.channel_wm, r.combined_wm, r.is_slowest)
+        for r in input_watermarks(records, "channel_id", 10_000).select(
+            "channel_id",
+            "records",
+            F.unix_millis("channel_watermark_ts").alias("channel_wm"),
+            F.unix_millis("combined_watermark_ts").alias("combined_wm"),
+            "is_slowest",
+        ).collect()
+    }
+    slowest = BASE_MS + 20_000
+    assert marks == {
+        1: (2, BASE_MS + 40_000, slowest, False),
+        2: (1, slowest, slowest, True),
+        3: (1, slowest, slowest, True),
+    }
