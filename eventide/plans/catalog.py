@@ -73,6 +73,7 @@ JOBS: dict[str, Job] = {
     "stateful_distinct_stream": streams.stateful_distinct_stream,
     "keyed_map_stream": streams.keyed_map_stream,
     "running_totals_upsert": streams.running_totals_upsert,
+    "running_aggregate_stream": streams.running_aggregate_stream,
     "order_status_upsert": streams.order_status_upsert,
     "count_window_average_stream": streams.count_window_average_stream,
     "count_window_buffer_stream": streams.count_window_buffer_stream,

@@ -153,6 +153,29 @@ def running_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_rows(spark, f"{run}/log", ["sensor_id"], schema)
 
 
+RUNNING_AGGREGATE_STREAM_SQL = """SELECT sensor_id, count(reading) AS running_count, avg(reading) AS running_mean
+FROM keyed_readings GROUP BY sensor_id"""
+
+
+def running_aggregate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's running count and mean of readings, kept as streaming state.
+
+    The stream keeps count and sum per sensor and merges changed sensors per
+    micro-batch into the current table; the mean is finished from them when read
+    (null for a sensor whose readings were all null).
+    """
+    run = new_run_dir(spark, "running_aggregate_stream")
+    writer = jobs.running_totals_stream(_stream(spark, data_dir, "keyed_readings"), f"{run}/log", f"{run}/cp")
+    run_until_caught_up(writer, spark)
+    schema = StructType.fromDDL("sensor_id bigint, readings bigint, total bigint, last_seq bigint")
+    current = latest_rows(spark, f"{run}/log", ["sensor_id"], schema)
+    return current.select(
+        "sensor_id",
+        F.col("readings").alias("running_count"),
+        (F.col("total") / F.col("readings")).alias("running_mean"),
+    )
+
+
 def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current status of every order, merged per micro-batch into the order table."""
     run = new_run_dir(spark, "order_status_upsert")

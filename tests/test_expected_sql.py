@@ -63,6 +63,7 @@ CASES = {
     "stateful_distinct_stream": (streams.stateful_distinct_stream, actions.STATEFUL_DISTINCT_STREAM_SQL),
     "keyed_map_stream": (streams.keyed_map_stream, actions.KEYED_MAP_SQL),
     "running_totals_upsert": (streams.running_totals_upsert, streams.RUNNING_TOTALS_UPSERT_SQL),
+    "running_aggregate_stream": (streams.running_aggregate_stream, streams.RUNNING_AGGREGATE_STREAM_SQL),
     "order_status_upsert": (streams.order_status_upsert, streams.ORDER_STATUS_UPSERT_SQL),
     "count_window_average_stream": (streams.count_window_average_stream, readings.COUNT_WINDOW_AVERAGE_SQL),
     "count_window_buffer_stream": (streams.count_window_buffer_stream, readings.COUNT_WINDOW_BUFFER_SQL),
