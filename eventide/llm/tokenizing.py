@@ -1,0 +1,111 @@
+"""Tokenizing whole corpora with a public tokenizer, each distinct word once.
+
+Byte-pair encoders spend their time on merging the parts of a word, and text repeats its
+words.  No token spans the border between a word and the blank after it, so a text can be
+cut there and every distinct piece encoded once per worker.  The tokenizer sees all
+pieces; only its answers are kept.
+"""
+
+from __future__ import annotations
+
+import functools
+import re
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+
+# Unicode white space, as the tokenizers' own patterns define it.
+_WHITE = "\t\n\x0b\x0c\r \x85\xa0  -     　"
+_PIECE = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
+_RARE_WHITE = re.compile("[\t\x0b\x0c\r\x85\xa0  -     　]|  |\n | \n|\n\n")
+
+#: Distinct pieces that a worker remembers; beyond it starts anew.
+REMEMBERED = 400_000
+
+#: Characters of text handled at a time; a longer text is handled alone.
+CHARACTERS_AT_ONCE = 2_000_000
+
+
+def _piece_keys(text: str) -> list[str]:
+    """The pieces of ``text``, a leading blank left out, a missing one marked by a blank at the end."""
+    if _RARE_WHITE.search(text):
+        pieces = _PIECE.findall(text)
+        keys = [p[1:] if p[0] == " " and p[1:2] not in _WHITE else p + " " for p in pieces]
+    else:
+        keys = text.replace("\n", " \n").split(" ")
+        keys[0] += " "
+    return keys
+
+
+class WordTokenizer:
+    """Encodes texts with the tokenizer file at ``path``; equal to encoding each text whole."""
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.encode_special_tokens = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self._place: dict[str, int] = {}
+        self._ids = np.empty(1 << 20, np.uint32)
+        self._starts = np.zeros(REMEMBERED, np.int64)
+        self._lengths = np.zeros(REMEMBERED, np.int64)
+        self._used = 0
+
+    def _learn(self, keys: list[str]) -> None:
+        pieces = [key[:-1] if key[-1:] == " " else key if key[:1] == "\n" else " " + key for key in keys]
+        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        first, count = len(self._place), len(keys)
+        lengths = np.fromiter(map(len, encoded), np.int64, count)
+        if first + count > len(self._starts):
+            self._starts = np.concatenate([self._starts, np.zeros(count, np.int64)])
+            self._lengths = np.concatenate([self._lengths, np.zeros(count, np.int64)])
+        total = int(lengths.sum())
+        if self._used + total > len(self._ids):
+            self._ids = np.concatenate([self._ids, np.empty(max(total, len(self._ids)), np.uint32)])
+        self._ids[self._used : self._used + total] = [i for ids in encoded for i in ids]
+        self._starts[first : first + count] = self._used + np.cumsum(lengths) - lengths
+        self._lengths[first : first + count] = lengths
+        self._used += total
+        self._place.update(zip(keys, range(first, first + count)))
+
+    def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``texts`` in a row, and the number of ids of each text."""
+        keys: list[str] = []
+        pieces_of = np.zeros(len(texts), np.int64)
+        for i, text in enumerate(texts):
+            own = _piece_keys(text)
+            pieces_of[i] = len(own)
+            keys += own
+        if len(self._place) > REMEMBERED:
+            self._forget()
+        if new := set(keys).difference(self._place):
+            self._learn(list(new))
+        places = np.fromiter(map(self._place.__getitem__, keys), np.int64, len(keys))
+        lengths = self._lengths[places]
+        ends = np.cumsum(lengths)
+        total = int(ends[-1]) if len(ends) else 0
+        ids = self._ids[np.repeat(self._starts[places] - ends + lengths, lengths) + np.arange(total)]
+        ends = np.concatenate([[0], ends])
+        after = np.cumsum(pieces_of)
+        return ids, ends[after] - ends[after - pieces_of]
+
+
+@functools.lru_cache(maxsize=2)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The worker's tokenizer for ``path``; it lives on for the worker's next task."""
+    return WordTokenizer(path)
+
+
+def slices(texts: Sequence[str | None]) -> Iterator[slice]:
+    """Cuts a batch into runs of about ``CHARACTERS_AT_ONCE`` characters."""
+    begin, size = 0, 0
+    for i, text in enumerate(texts):
+        size += len(text or "")
+        if size >= CHARACTERS_AT_ONCE:
+            yield slice(begin, i + 1)
+            begin, size = i + 1, 0
+    if begin < len(texts):
+        yield slice(begin, len(texts))
