@@ -35,3 +35,19 @@ def lower_ascii(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(
         F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     )
+
+
+#: A group with at least one in so many of all rows counts as hot; there are at most so many.
+HOT_SHARE = 1000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size_col: str, n_rows: int) -> DataFrame:
+    """Inner join of ``rows`` with their ``groups`` (one row per ``key``), safe for hot keys.
+
+    The rows of a hot group meet it by broadcast in whatever task they are; at most
+    ``HOT_SHARE`` groups can be that large.  All other groups are joined by a shuffle.
+    """
+    is_hot = F.col(size_col) * HOT_SHARE >= n_rows
+    hot = groups.where(is_hot)
+    others = rows.join(F.broadcast(hot.select(key)), key, "left_anti").join(groups.where(~is_hot), key)
+    return rows.join(F.broadcast(hot), key).unionByName(others)

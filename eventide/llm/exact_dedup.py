@@ -18,15 +18,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.documents import lower_ascii, wrapped
+from eventide.llm.documents import join_groups, lower_ascii, wrapped
 from eventide.session import new_run_dir, write_table
 from eventide.sources.tables import read_table
 
 FILTER_WORDS = 1 << 20
 
-#: A group with at least one in so many rows counts as hot; there are at most so many.
-HOT_SHARE = 1000
-
 
 def _repeated_bits(hashed: DataFrame) -> DataFrame:
     """``filter_word, repeated``: the bits of the filter that two or more documents set."""
@@ -80,11 +77,7 @@ def mark_exact_duplicates(
         ),
         f"{folder}/groups",
     )
-    # The copies of a hot group meet their group by broadcast, in whatever task they are.
-    is_hot = F.col("group_size") * HOT_SHARE >= hashed.count()
-    with_hot = repeated.join(F.broadcast(groups.where(is_hot)), "text_sha256", "left")
-    others = with_hot.where("group_size is null").select(columns).join(groups.where(~is_hot), "text_sha256")
-    grouped = with_hot.where("group_size is not null").unionByName(others)
+    grouped = join_groups(repeated, groups, "text_sha256", "group_size", hashed.count())
     return single.unionByName(
         grouped.select(
             *columns[:3],
