@@ -257,3 +257,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of near duplicates it belongs to, and whether it stays."""
     docs = wrapped(read_table(spark, data_dir, "documents"), ["doc_id"]).select("doc_id", "text")
     return group_near_duplicates(docs.withColumn("row_id", F.monotonically_increasing_id())).drop("row_id")
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates; columns are unchanged."""
+    folder = new_run_dir(docs.sparkSession, "near-dedup")
+    numbered = wrapped(docs).select("document", F.monotonically_increasing_id().alias("row_id"))
+    rows = write_table(numbered, f"{folder}/rows")
+    texts = rows.select("row_id", F.col("document.doc_id").alias("doc_id"), F.coalesce("document.text", F.lit("")).alias("text"))
+    dropped = group_near_duplicates(texts).where("not kept").select("row_id")
+    return rows.join(dropped, "row_id", "left_anti").select("document.*")
