@@ -17,7 +17,7 @@ def epoch_ms(ts: Column) -> Column:
 
 def millis_to_timestamp(ms: Column) -> Column:
     """Timestamp of an epoch-millisecond value; null where it is out of timestamp range."""
-    return F.when(F.abs(ms) <= F.lit(_MAX_TIMESTAMP_MS), F.timestamp_millis(ms))
+    return F.when(ms.between(-_MAX_TIMESTAMP_MS, _MAX_TIMESTAMP_MS), F.timestamp_millis(ms))
 
 
 def hms_utc(ms: Column) -> Column:

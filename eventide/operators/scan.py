@@ -7,27 +7,15 @@ earlier row of its key (or of the whole input).  The textbook Spark form,
 global form ``Window.orderBy(...)`` sends the whole table to one task.  A key holding a
 third of the rows would then be a third of the job in one task.
 
-This module runs the scan as a parallel segmented prefix scan instead:
+This module runs the scan in two levels instead:
 
-1. Cut the ``(key, order)`` space into ``n`` ranges at quantiles of a seeded sample of
-   the sort columns (a bounded sample, about ``64 n`` rows, reaches the Spark driver), and
-   give every row its ``range_id`` with a binary-search expression over those bounds.
-   Ranges hold about equally many rows even when one key is hot, because the order
-   columns split the hot key over several ranges.  The id is an ordinary deterministic
-   column, so a retried task or a second read of the input finds the same ranges.
-2. Only a key that equals the key of a range bound can span two ranges: every other
-   key lies inside one range.  So the carry into range ``i`` (count, sum and maximum
-   of the rows of bound ``i - 1``'s key in all earlier ranges) needs only the rows of
-   those at most ``n - 1`` boundary keys.  They are filtered (the filter reaches the
-   Parquet scan), aggregated per (range, key) with map-side combining, and summed in
-   range order over a table of at most ``2 n`` rows.
-3. Send each range to its own partition (``repartitionById``, the one shuffle of the full
-   data), broadcast the carries (bounded by ``n``, not by the data) and scan each sorted
-   range once with vectorised NumPy in ``mapInPandas``, starting from its carry.
+1. Spark range-partitions the rows by ``(key, order)``, so a hot key spans several ranges.
+   The rows are saved with the number of their range, which every later step then shares.
+2. Inside each range and key, window functions compute the running aggregates.
+3. What earlier ranges hold of a key is added to them.  Only a key that spans a range
+   border has such a carry, so there are fewer carries than ranges, and they are broadcast.
 
-The result is exact; every task holds one range and the Spark driver sees only the
-bounded sample and at most ``n`` carries.  Inputs smaller than two ranges skip steps 2
-and 3's broadcast.  Rows with a null key are scanned as one group of their own.
+All steps are built-in functions, so no column changes on the way.
 """
 
 from __future__ import annotations
@@ -36,7 +24,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from eventide.session import new_run_dir, write_table
 
 SCAN_COLUMNS = ("scan_count", "scan_sum", "scan_max", "scan_prev_max")
 
@@ -49,155 +38,12 @@ def default_ranges(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _carries(ranged: DataFrame, bounds: Sequence[tuple]) -> DataFrame:
-    """Per range after the first: its boundary key and that key's aggregates before it."""
-    spark = ranged.sparkSession
-    boundary_keys = sorted({bound[0] for bound in bounds})
-    per_range = (
-        ranged.where(F.col(_KEY).isin(boundary_keys))
-        .groupBy(_RANGE, _KEY)
-        .agg(F.count(F.lit(1)).alias("cnt"), F.sum("_scan_value").alias("total"), F.max("_scan_value").alias("top"))
-    )
-    so_far = Window.partitionBy(_KEY).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, 0)
-    cumulative = per_range.select(
-        (F.col(_RANGE) + 1).alias("_next_range"),
-        F.col(_KEY).alias("_carry_key"),
-        F.sum("cnt").over(so_far).alias("carry_cnt"),
-        F.sum("total").over(so_far).alias("carry_total"),
-        F.max("top").over(so_far).alias("carry_top"),
-    )
-    key_type = ranged.schema[_KEY].dataType
-    starts = spark.createDataFrame(
-        [(i + 1, bound[0]) for i, bound in enumerate(bounds)],
-        T.StructType([T.StructField(_RANGE, T.IntegerType(), False), T.StructField("carry_key", key_type, False)]),
-    )
-    joined = starts.join(
-        cumulative,
-        (starts[_RANGE] == cumulative["_next_range"]) & (starts["carry_key"] == cumulative["_carry_key"]),
-        "inner",
-    )
-    return joined.select(_RANGE, "carry_key", "carry_cnt", "carry_total", "carry_top")
-
-
-def _scan_ranges(key_present: bool):
-    """Build the per-range scan function (self-contained, so workers need no package)."""
-
-    def scan(batches):
-        import numpy as np
-        import pandas as pd
-
-        state = None  # (key, count, total, top) of the last key seen in this range
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            n = len(pdf)
-            keys = pdf[_KEY].to_numpy() if key_present else np.zeros(n, dtype=np.int64)
-            vals = pdf["_scan_value"].to_numpy(dtype=np.int64)
-            if state is None and bool(pdf["_has_carry"].iloc[0]):
-                state = (
-                    pdf["carry_key"].iloc[0] if key_present else keys[0],
-                    int(pdf["carry_cnt"].iloc[0]),
-                    int(pdf["carry_total"].iloc[0]),
-                    int(pdf["carry_top"].iloc[0]),
-                )
-            starts = np.empty(n, dtype=bool)
-            starts[0] = state is None or keys[0] != state[0]
-            starts[1:] = keys[1:] != keys[:-1]
-            segment = np.cumsum(starts)
-            grouped = pd.Series(vals).groupby(segment, sort=False)
-            count = grouped.cumcount().to_numpy(dtype=np.int64) + 1
-            total = grouped.cumsum().to_numpy(dtype=np.int64)
-            top = grouped.cummax().to_numpy(dtype=np.int64)
-            if not starts[0]:
-                # The first segment continues the key carried in from earlier rows.
-                first = segment == segment[0]
-                _, c0, s0, m0 = state
-                count[first] += c0
-                total[first] += s0
-                top[first] = np.maximum(top[first], m0)
-            prev_top = np.empty(n, dtype=np.int64)
-            prev_top[1:] = top[:-1]
-            prev_top[0] = 0 if starts[0] else state[3]
-            state = (keys[-1], int(count[-1]), int(total[-1]), int(top[-1]))
-            out = pdf.drop(columns=["_has_carry", "carry_key", "carry_cnt", "carry_total", "carry_top", "_scan_value"])
-            out["scan_count"] = count
-            out["scan_sum"] = total
-            out["scan_max"] = top
-            out["scan_prev_max"] = np.where(starts, 0, prev_top)
-            out["_has_prev"] = ~starts
-            yield out
-
-    return scan
-
-
-def _sortable(df: DataFrame, col: str):
-    """The column as a totally ordered primitive (timestamps become epoch microseconds)."""
-    dtype = df.schema[col].dataType
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(F.col(col).cast("timestamp"))
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(F.col(col))
-    return F.col(col)
-
-
-def _less_than(cols: Sequence, values: Sequence):
-    """Lexicographic ``cols < values`` for non-null columns."""
-    expr = cols[-1] < F.lit(values[-1])
-    for col, value in zip(reversed(cols[:-1]), reversed(values[:-1])):
-        expr = (col < F.lit(value)) | ((col == F.lit(value)) & expr)
-    return expr
-
-
-# Smallest range worth a task of its own; smaller inputs use fewer ranges.
-MIN_ROWS_PER_RANGE = 20_000
-
-
-def range_bounds(
-    df: DataFrame,
-    sort_cols: Sequence,
-    n: int,
-    seed: int = 17,
-    per_range: int = 64,
-    min_rows: int = MIN_ROWS_PER_RANGE,
-) -> list[tuple]:
-    """Up to ``n - 1`` ascending split points of ``sort_cols`` from a seeded sample.
-
-    Only the sample reaches the Spark driver: about ``per_range * n`` rows of the sort columns.
-    Inputs too small to fill ``n`` ranges of ``min_rows`` rows get fewer.
-    """
-    if n <= 1:
-        return []
-    total = df.count()
-    n = min(n, total // max(1, min_rows))
-    if n <= 1:
-        return []
-    fraction = min(1.0, per_range * n / total)
-    sample = sorted(tuple(r) for r in df.select(*sort_cols).sample(fraction=fraction, seed=seed).collect())
-    if not sample:
-        return []
-    step = len(sample) / n
-    return sorted({sample[int(step * i)] for i in range(1, n) if int(step * i) < len(sample)})
-
-
-def range_id(sort_cols: Sequence, bounds: Sequence[tuple]):
-    """Index of the range of each row: the number of bounds at or below its sort key."""
-
-    def search(lo: int, hi: int):
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_less_than(sort_cols, bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
-
-    return search(0, len(bounds)).cast("int")
-
-
 def ordered_scan(
     df: DataFrame,
     order_by: Sequence[str],
     value: str,
     partition_by: str | None = None,
     num_ranges: int | None = None,
-    min_rows_per_range: int = MIN_ROWS_PER_RANGE,
 ) -> DataFrame:
     """Add running aggregates of ``value`` along ``order_by``, restarting per ``partition_by``.
 
@@ -209,58 +55,39 @@ def ordered_scan(
     (with the key) are unique, so that the order is total.  Rows with a null
     ``partition_by`` form one ordinary group of their own.
     """
-    if partition_by is None:
-        return _ordered_scan(df, order_by, value, None, num_ranges, min_rows_per_range)
-    key = F.col(partition_by)
-    keyed = _ordered_scan(df.where(key.isNotNull()), order_by, value, partition_by, num_ranges, min_rows_per_range)
-    null_rows = df.where(key.isNull())
-    if null_rows.isEmpty():
-        return keyed
-    null_group = _ordered_scan(null_rows, order_by, value, None, num_ranges, min_rows_per_range)
-    return keyed.unionByName(null_group)
-
-
-def _ordered_scan(
-    df: DataFrame,
-    order_by: Sequence[str],
-    value: str,
-    partition_by: str | None = None,
-    num_ranges: int | None = None,
-    min_rows_per_range: int = MIN_ROWS_PER_RANGE,
-) -> DataFrame:
-    """The scan for non-null keys (or no key)."""
-    n = num_ranges or default_ranges(df)
-    key_present = partition_by is not None
-    keyed = df.withColumn(_KEY, _sortable(df, partition_by) if key_present else F.lit(0).cast("bigint"))
-    keyed = keyed.withColumn("_scan_value", F.col(value).cast("bigint"))
-    sortable = [F.col(_KEY), *[_sortable(keyed, c) for c in order_by]]
-    bounds = range_bounds(keyed, sortable, n, min_rows=min_rows_per_range)
-    ranged = keyed.withColumn(_RANGE, range_id(sortable, bounds))
-    placed = ranged.repartitionById(len(bounds) + 1, _RANGE)
-    key_type = keyed.schema[_KEY].dataType
-    if bounds:
-        placed = placed.join(F.broadcast(_carries(ranged, bounds)), on=_RANGE, how="left")
-    else:
-        placed = placed.select(
-            "*",
-            F.lit(None).cast(key_type).alias("carry_key"),
-            *[F.lit(None).cast("bigint").alias(c) for c in ("carry_cnt", "carry_total", "carry_top")],
-        )
-    joined = (
-        placed.withColumn("_has_carry", F.col("carry_cnt").isNotNull())
-        .withColumn("carry_key", F.coalesce(F.col("carry_key"), F.col(_KEY)))
-        .fillna(0, subset=["carry_cnt", "carry_total", "carry_top"])
-        .sortWithinPartitions(_KEY, *order_by)
-        .drop(_RANGE)
+    columns = df.columns
+    keyed = df.withColumn(_KEY, F.col(partition_by) if partition_by else F.lit(0))
+    placed = keyed.repartitionByRange(num_ranges or default_ranges(df), _KEY, *order_by)
+    ranged = write_table(placed.withColumn(_RANGE, F.spark_partition_id()), new_run_dir(df.sparkSession, "ordered-scan"))
+
+    amount = F.col(value).cast("bigint")
+    per_range = ranged.groupBy(_RANGE, _KEY).agg(
+        F.count(F.lit(1)).alias("cnt"), F.sum(amount).alias("total"), F.max(amount).alias("top")
     )
-    helper = ("_has_carry", "carry_key", "carry_cnt", "carry_total", "carry_top", "_scan_value")
-    out_schema = T.StructType(
-        [f for f in joined.schema.fields if f.name not in helper]
-        + [T.StructField(c, T.LongType(), False) for c in SCAN_COLUMNS]
-        + [T.StructField("_has_prev", T.BooleanType(), False)]
+    earlier = Window.partitionBy(_KEY).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    carries = per_range.select(
+        F.col(_RANGE).alias("_carry_range"),
+        F.col(_KEY).alias("_carry_key"),
+        F.sum("cnt").over(earlier).alias("_carry_cnt"),
+        F.sum("total").over(earlier).alias("_carry_total"),
+        F.max("top").over(earlier).alias("_carry_top"),
+    ).where("_carry_cnt is not null")
+
+    so_far = Window.partitionBy(_RANGE, _KEY).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    scanned = ranged.select(
+        "*",
+        F.count(F.lit(1)).over(so_far).alias("_cnt"),
+        F.sum(amount).over(so_far).alias("_total"),
+        F.max(amount).over(so_far).alias("_top"),
+        F.max(amount).over(before).alias("_top_before"),
     )
-    return (
-        joined.mapInPandas(_scan_ranges(key_present), out_schema)
-        .withColumn("scan_prev_max", F.when(F.col("_has_prev"), F.col("scan_prev_max")))
-        .drop(_KEY, "_has_prev")
+    same_group = (F.col(_RANGE) == F.col("_carry_range")) & F.col(_KEY).eqNullSafe(F.col("_carry_key"))
+    none = F.lit(0).cast("bigint")
+    return scanned.join(F.broadcast(carries), same_group, "left").select(
+        *columns,
+        (F.col("_cnt") + F.coalesce("_carry_cnt", none)).alias("scan_count"),
+        (F.col("_total") + F.coalesce("_carry_total", none)).alias("scan_sum"),
+        F.greatest("_top", "_carry_top").alias("scan_max"),
+        F.greatest("_top_before", "_carry_top").alias("scan_prev_max"),
     )

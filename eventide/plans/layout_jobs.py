@@ -41,12 +41,13 @@ def rescale_job(spark: SparkSession, data_dir: str, targets: tuple[int, ...] = (
     lines = read_table(spark, data_dir, "event_lines")
     results = []
     for n in targets:
-        placed = with_partition_id(rescale(lines, n))
+        placed = rescale(lines, n)
+        # Empty partitions count too: a table can have fewer rows than partitions.
+        partitions = placed.rdd.getNumPartitions()
         results.append(
-            placed.agg(
-                F.count_distinct("partition_id").cast("int").alias("partitions"),
-                F.count(F.lit(1)).alias("total_rows"),
-            ).select(F.lit(n).cast("int").alias("target_partitions"), "partitions", "total_rows")
+            placed.agg(F.count(F.lit(1)).alias("total_rows")).select(
+                F.lit(n).cast("int").alias("target_partitions"), F.lit(partitions).cast("int").alias("partitions"), "total_rows"
+            )
         )
     out = results[0]
     for more in results[1:]:

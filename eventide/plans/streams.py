@@ -13,18 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventide.plans import lateness, readings
 from eventide.plans.corpus import EXCERPT_DRAWS, EXCERPT_SEED
 from eventide.plans.words import sliding_word_counts
 from eventide.session import new_run_dir
 from eventide.sources.corpus import corpus_excerpts
-from eventide.sources.tables import read_table, read_table_stream, schema_of
+from eventide.sources.tables import read_table, read_table_stream, schema_of, table_path
 from eventide.streaming import jobs
 from eventide.streaming.runner import (
-    END_MARKER_MS,
     END_MARKER_TIME,
     append_end_marker,
     default_state_partitions,
-    latest_rows,
+    current_table,
     marker_stream,
 )
 from eventide.streaming.runner import run_until_caught_up as _run_query
@@ -71,14 +71,18 @@ def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def bounded_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings read once as a finite table and once as a bounded stream that stops.
 
-    Returns the stream's output, which equals the finite table row for row.
+    Returns the stream's output.  Raises an error unless it has the same rows as the table.
     """
     run = new_run_dir(spark, "bounded_source")
     table = read_table(spark, data_dir, "keyed_readings")
     writer = jobs.copy_stream(_stream(spark, data_dir, "keyed_readings"), f"{run}/out", f"{run}/cp")
     run_until_caught_up(writer, spark)
-    streamed = spark.read.schema(table.schema).parquet(f"{run}/out")
-    return streamed.select(*table.columns)
+    streamed = spark.read.schema(table.schema).parquet(f"{run}/out").select(*table.columns)
+    # Row count and a sum of row hashes, in whatever order the rows come.
+    content = [F.count(F.lit(1)), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))]
+    if table.agg(*content).first() != streamed.agg(*content).first():
+        raise RuntimeError("the bounded stream and the finite table of keyed_readings differ")
+    return streamed
 
 
 def line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,11 +137,9 @@ def stateful_distinct_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyed_map_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user action-type counts kept as streaming state, read as a map per user."""
     run = new_run_dir(spark, "keyed_map_stream")
-    writer = jobs.keyed_counts_stream(_stream(spark, data_dir, "user_actions"), f"{run}/log", f"{run}/cp")
+    writer = jobs.keyed_counts_stream(_stream(spark, data_dir, "user_actions"), f"{run}/table", f"{run}/cp")
     run_until_caught_up(writer, spark)
-    current = latest_rows(
-        spark, f"{run}/log", ["user_id", "action_type"], StructType.fromDDL("user_id bigint, action_type string, n bigint")
-    )
+    current = current_table(spark, f"{run}/table", "user_id bigint, action_type string, n bigint")
     return current.groupBy("user_id").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("action_type", "n")))).alias("action_counts"),
         F.sum("n").alias("actions"),
@@ -147,10 +149,10 @@ def keyed_map_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's running totals, merged per micro-batch into the current table."""
     run = new_run_dir(spark, "running_totals_upsert")
-    writer = jobs.running_totals_stream(_stream(spark, data_dir, "keyed_readings"), f"{run}/log", f"{run}/cp")
+    writer = jobs.running_totals_stream(_stream(spark, data_dir, "keyed_readings"), f"{run}/table", f"{run}/cp")
     run_until_caught_up(writer, spark)
-    schema = StructType.fromDDL("sensor_id bigint, readings bigint, total bigint, last_seq bigint")
-    return latest_rows(spark, f"{run}/log", ["sensor_id"], schema)
+    schema = "sensor_id bigint, readings bigint, total bigint, last_seq bigint"
+    return current_table(spark, f"{run}/table", schema)
 
 
 RUNNING_AGGREGATE_STREAM_SQL = """SELECT sensor_id, count(reading) AS running_count, avg(reading) AS running_mean
@@ -165,10 +167,10 @@ def running_aggregate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     (null for a sensor whose readings were all null).
     """
     run = new_run_dir(spark, "running_aggregate_stream")
-    writer = jobs.running_totals_stream(_stream(spark, data_dir, "keyed_readings"), f"{run}/log", f"{run}/cp")
+    writer = jobs.running_totals_stream(_stream(spark, data_dir, "keyed_readings"), f"{run}/table", f"{run}/cp")
     run_until_caught_up(writer, spark)
-    schema = StructType.fromDDL("sensor_id bigint, readings bigint, total bigint, last_seq bigint")
-    current = latest_rows(spark, f"{run}/log", ["sensor_id"], schema)
+    schema = "sensor_id bigint, readings bigint, total bigint, last_seq bigint"
+    current = current_table(spark, f"{run}/table", schema)
     return current.select(
         "sensor_id",
         F.col("readings").alias("running_count"),
@@ -179,30 +181,32 @@ def running_aggregate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current status of every order, merged per micro-batch into the order table."""
     run = new_run_dir(spark, "order_status_upsert")
-    writer = jobs.order_status_stream(_stream(spark, data_dir, "order_events"), f"{run}/log", f"{run}/cp")
+    writer = jobs.order_status_stream(_stream(spark, data_dir, "order_events"), f"{run}/table", f"{run}/cp")
     run_until_caught_up(writer, spark)
-    schema = StructType.fromDDL("order_id bigint, status string, status_ts timestamp, events bigint")
-    return latest_rows(spark, f"{run}/log", ["order_id"], schema)
+    schema = "order_id bigint, status string, status_ts timestamp, events bigint"
+    return current_table(spark, f"{run}/table", schema)
+
+
+def _received(spark: SparkSession, data_dir: str, table: str, job: str) -> str:
+    """Receives ``table`` as a stream and returns the folder that then holds all of it.
+
+    A result that depends on the order of the rows is only known once no earlier row can
+    come.  Arriving files are in no order, so rows are kept in a table, exactly once and
+    across restarts, until the input ends.
+    """
+    run = new_run_dir(spark, job)
+    run_until_caught_up(jobs.copy_stream(_stream(spark, data_dir, table), table_path(f"{run}/in", table), f"{run}/cp"), spark)
+    return f"{run}/in"
 
 
 def count_window_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count-window averages of three readings per sensor, with state kept across runs."""
-    run = new_run_dir(spark, "count_window_average_stream")
-    run_until_caught_up(
-        jobs.count_window_average_stream(_stream(spark, data_dir, "keyed_readings"), f"{run}/out", f"{run}/cp"), spark)
-    return spark.read.schema("sensor_id bigint, group_index bigint, avg double").parquet(f"{run}/out")
+    """Count-window averages of three readings per sensor, whatever order the files arrive in."""
+    return readings.count_window_average(spark, _received(spark, data_dir, "keyed_readings", "count_window_average_stream"))
 
 
 def count_window_buffer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count windows of three readings per sensor from buffered readings, as a stream."""
-    run = new_run_dir(spark, "count_window_buffer_stream")
-    writer = jobs.count_window_average_stream(
-        _stream(spark, data_dir, "keyed_readings"), f"{run}/out", f"{run}/cp", keep_values=True
-    )
-    run_until_caught_up(writer, spark)
-    return spark.read.schema("sensor_id bigint, group_index bigint, readings array<bigint>, avg double").parquet(
-        f"{run}/out"
-    )
+    """Count windows of three readings per sensor with the readings, as a stream."""
+    return readings.count_window_buffer(spark, _received(spark, data_dir, "keyed_readings", "count_window_buffer_stream"))
 
 
 def _with_markers(spark: SparkSession, data_dir: str, table: str, marker_dir: str) -> DataFrame:
@@ -219,11 +223,14 @@ def _run_and_flush(spark: SparkSession, build, marker_dir: str, table: str, mark
 def sliding_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding word counts as a restartable stream; every window emitted once input ends."""
     run = new_run_dir(spark, "sliding_word_count_stream")
+    # Files can arrive in any order, so the watermark stays behind all lines of the input.
+    arrival = F.unix_seconds("arrival_ts")
+    span = read_table(spark, data_dir, "text_lines").agg(F.max(arrival) - F.min(arrival)).first()[0] or 0
     markers = f"{run}/markers"
 
     def build():
         lines = _with_markers(spark, data_dir, "text_lines", markers)
-        return jobs.sliding_word_count_stream(lines, f"{run}/out", f"{run}/cp")
+        return jobs.sliding_word_count_stream(lines, f"{run}/out", f"{run}/cp", f"{span + 60} seconds")
 
     _run_and_flush(spark, build, markers, "text_lines", {"line_id": -1, "arrival_ts": END_MARKER_TIME, "line": ""})
     return spark.read.schema("window_start timestamp, window_end timestamp, word string, cnt bigint").parquet(
@@ -232,35 +239,25 @@ def sliding_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tumbling_window_listing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 3 s window listing under a 10 s watermark, run as a stream and flushed at the end."""
-    run = new_run_dir(spark, "tumbling_window_listing_stream")
-    markers = f"{run}/markers"
-
-    def build():
-        lines = _with_markers(spark, data_dir, "event_lines", markers)
-        return jobs.window_listing_stream(lines, f"{run}/out", f"{run}/cp")
+    """The 3 s window listing under a 10 s watermark over event lines received as a stream.
 
-    marker = {"line_id": -1, "arrival_ts": END_MARKER_TIME, "raw": f"end-of-input,{END_MARKER_MS}"}
-    _run_and_flush(spark, build, markers, "event_lines", marker)
-    return spark.read.schema(
-        "key string, window_start timestamp, window_end timestamp, n_records bigint, listing string"
-    ).parquet(f"{run}/out")
+    Each record is judged against the largest event time that arrived before it.
+    """
+    received = _received(spark, data_dir, "event_lines", "tumbling_window_listing_stream")
+    return lateness.tumbling_window_listing(spark, received)
 
 
 def event_time_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event-time sliding counts with the arrival clock as watermark, as a stream."""
-    run = new_run_dir(spark, "event_time_count_stream")
-    markers = f"{run}/markers"
-
-    def build():
-        lines = _with_markers(spark, data_dir, "event_lines", markers)
-        return jobs.clock_count_stream(lines, f"{run}/out", f"{run}/cp")
+    """Event-time sliding counts with the arrival clock as watermark, as a stream.
 
-    marker = {"line_id": -1, "arrival_ts": END_MARKER_TIME, "raw": f"end-of-input,{END_MARKER_MS}"}
-    _run_and_flush(spark, build, markers, "event_lines", marker)
-    return spark.read.schema("window_start timestamp, window_end timestamp, key string, cnt bigint").parquet(
-        f"{run}/out"
-    )
+    Whether a record is late depends on its own arrival only, so every micro-batch counts
+    its records on its own and the counts are added up.
+    """
+    run = new_run_dir(spark, "event_time_count_stream")
+    writer = jobs.clock_partial_counts_stream(_stream(spark, data_dir, "event_lines"), f"{run}/counts", f"{run}/cp")
+    run_until_caught_up(writer, spark)
+    counts = spark.read.schema("window_start timestamp, window_end timestamp, key string, cnt bigint").parquet(f"{run}/counts")
+    return counts.groupBy("window_start", "window_end", "key").agg(F.sum("cnt").alias("cnt"))
 
 
 def errors_per_minute_stream(spark: SparkSession, data_dir: str) -> DataFrame:

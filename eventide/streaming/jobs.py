@@ -18,8 +18,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from eventide.functions.text import word_tokens
 from eventide.operators.keyed import normalized_label
 from eventide.operators.parse import accepted, classify_event_lines
+from eventide.operators.watermarks import clock_watermark_count
 from eventide.operators.windows import listing, record_text
-from eventide.streaming.runner import batch_writer
+from eventide.streaming.runner import batch_writer, merge_writer
 
 
 def union_with_input_watermarks(inputs: list[DataFrame], time_col: str, delay: str) -> DataFrame:
@@ -106,8 +107,8 @@ def distinct_pairs_stream(actions: DataFrame, out_path: str, checkpoint: str) ->
     return _file_sink(pairs.dropDuplicates(["user_id", "action_type"]), out_path, checkpoint)
 
 
-def keyed_counts_stream(actions: DataFrame, log_path: str, checkpoint: str) -> DataStreamWriter:
-    """Per (user, action type) distinct-action counts; changed counts go to an upsert log."""
+def keyed_counts_stream(actions: DataFrame, table_path: str, checkpoint: str) -> DataStreamWriter:
+    """Per (user, action type) distinct-action counts; changed counts are merged into the table."""
     counts = (
         actions.withColumn("action_type", normalized_label("action_type"))
         .dropDuplicates(["action_id"])
@@ -116,24 +117,24 @@ def keyed_counts_stream(actions: DataFrame, log_path: str, checkpoint: str) -> D
     )
     return (
         counts.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(log_path))
+        .foreachBatch(merge_writer(table_path, ["user_id", "action_type"]))
         .option("checkpointLocation", checkpoint)
     )
 
 
-def running_totals_stream(readings: DataFrame, log_path: str, checkpoint: str) -> DataStreamWriter:
-    """Per sensor: readings, total and last seq so far; changed sensors go to an upsert log."""
+def running_totals_stream(readings: DataFrame, table_path: str, checkpoint: str) -> DataStreamWriter:
+    """Per sensor: readings, total and last seq so far; changed sensors are merged into the table."""
     totals = readings.groupBy("sensor_id").agg(
         F.count("reading").alias("readings"), F.sum("reading").alias("total"), F.max("seq").alias("last_seq")
     )
     return (
         totals.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(log_path))
+        .foreachBatch(merge_writer(table_path, ["sensor_id"]))
         .option("checkpointLocation", checkpoint)
     )
 
 
-def order_status_stream(events: DataFrame, log_path: str, checkpoint: str) -> DataStreamWriter:
+def order_status_stream(events: DataFrame, table_path: str, checkpoint: str) -> DataStreamWriter:
     """Per order: status of the latest event (by event time, then id) and distinct events.
 
     The latest event is the maximum of ``(event_ts, event_id, status)``, so a late event
@@ -153,7 +154,7 @@ def order_status_stream(events: DataFrame, log_path: str, checkpoint: str) -> Da
     )
     return (
         current.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(log_path))
+        .foreachBatch(merge_writer(table_path, ["order_id"]))
         .option("checkpointLocation", checkpoint)
     )
 
@@ -281,7 +282,7 @@ def clock_count_stream(
     )
     counts = (
         pairs.withColumn("window_start", F.timestamp_millis("start_ms"))
-        .withWatermark("window_start", f"{size_ms} milliseconds")
+        .withWatermark("window_start", f"{size_ms + lag_ms} milliseconds")
         .groupBy("window_start", "key")
         .agg(F.count(F.lit(1)).alias("cnt"))
         .select(
@@ -294,6 +295,22 @@ def clock_count_stream(
     return _file_sink(counts, out_path, checkpoint)
 
 
+def clock_partial_counts_stream(lines: DataFrame, out_path: str, checkpoint: str, lag_ms: int = 0) -> DataStreamWriter:
+    """Event-time sliding counts per key and micro-batch, the clock at arrival as watermark.
+
+    The counts of all batches add up to those of the whole input, in whatever order it
+    comes; future-dated records count like any others.  A replayed batch replaces its counts.
+    """
+    write_counts = batch_writer(out_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        records = accepted(classify_event_lines(batch, "normalized"))
+        counts = clock_watermark_count(records, ["key"], lag_ms=lag_ms)
+        write_counts(counts.select("window_start", "window_end", "key", "cnt"), batch_id)
+
+    return lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+
+
 def failed_calls_per_minute_stream(
     calls: DataFrame, out_path: str, checkpoint: str, delay: str = "10 minutes"
 ) -> DataStreamWriter:

@@ -5,9 +5,9 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
-from eventide.operators.watermarks import clock_watermark_count
 from eventide.plans import calls, common, corpus, events, lateness, layout_jobs, readings, streams, words
 from eventide.session import new_run_dir
 from eventide.sources.tables import read_table
@@ -130,20 +130,28 @@ def test_corpus_feed_writes_the_excerpts(spark, small_dir):
 
 
 def test_streams_without_fixed_output_match_their_tables(spark, small_dir):
-    # Each table is one file, so each stream sees one micro-batch plus the end marker:
-    # nothing can fall behind Spark's watermark and the streams equal the tables.
     listing_stream = streams.tumbling_window_listing_stream(spark, small_dir)
-    assert sorted(listing_stream.collect()) == sorted(events.window_contents(spark, small_dir).collect())
+    assert sorted(listing_stream.collect()) == sorted(lateness.tumbling_window_listing(spark, small_dir).collect())
     errors_stream = streams.errors_per_minute_stream(spark, small_dir)
     assert sorted(errors_stream.collect()) == sorted(calls.errors_per_minute(spark, small_dir).collect())
-    # The clock-watermark stream sets future-dated records aside before counting, so it
-    # equals the table count over the records stamped at or before their arrival.
     clock_stream = streams.event_time_count_stream(spark, small_dir)
-    on_clock = events.parse_events_normalized(spark, small_dir).join(
-        read_table(spark, small_dir, "event_lines").select("line_id", "arrival_ts"), "line_id"
-    ).where(F.col("event_ms") <= F.unix_millis("arrival_ts"))
-    clock_table = clock_watermark_count(on_clock, ["key"], lag_ms=0).select("window_start", "window_end", "key", "cnt")
-    assert sorted(clock_stream.collect()) == sorted(clock_table.collect())
+    assert sorted(clock_stream.collect()) == sorted(events.event_time_count(spark, small_dir).collect())
+
+
+@pytest.mark.parametrize(
+    "table, stream, job",
+    [
+        ("text_lines", streams.sliding_word_count_stream, words.sliding_word_count),
+        ("keyed_readings", streams.count_window_average_stream, readings.count_window_average),
+        ("event_lines", streams.event_time_count_stream, events.event_time_count),
+        ("event_lines", streams.tumbling_window_listing_stream, lateness.tumbling_window_listing),
+    ],
+)
+def test_streams_do_not_depend_on_the_order_of_files(spark, small_dir, scratch_dir, monkeypatch, table, stream, job):
+    shuffled = read_table(spark, small_dir, table).repartition(4)
+    shuffled.write.parquet(f"{scratch_dir}/{table}.parquet")
+    monkeypatch.setattr(streams, "FILES_PER_TRIGGER", 1)
+    assert sorted(stream(spark, scratch_dir).collect()) == sorted(job(spark, small_dir).collect())
 
 
 def _python_tokens(text):

@@ -1,5 +1,5 @@
-"""Plan checks: built-in jobs stay inside the JVM, ordered jobs never run a window over
-raw rows in one task, and filters and column pruning reach the Parquet scan."""
+"""Plan checks: built-in jobs stay inside the JVM, ordered jobs split
+the rows of a window by range, and filters and column pruning reach the Parquet scan."""
 
 from __future__ import annotations
 
@@ -41,12 +41,14 @@ def test_built_in_jobs_have_no_python(spark, small_dir, job):
     [readings.count_window_average, readings.running_reduce_job, lateness.watermark_audit, lateness.late_records,
      lateness.window_disorder],
 )
-def test_ordered_jobs_window_only_small_summaries(spark, small_dir, job):
+def test_ordered_jobs_window_raw_rows_by_range_only(spark, small_dir, job):
     plan = _plan(job(spark, small_dir))
     for window in _nodes(plan, "Window"):
         inputs = re.search(r"Input \[\d+\]: \[(.*)\]", window).group(1)
-        # Windows may only see the per-range summary columns, never raw records.
-        assert not re.search(r"\b(seq|arrival_ts|line_id|reading|event_ms)#", inputs), inputs
+        # A window over raw records must be partitioned by range, never by key alone.
+        if re.search(r"\b(seq|arrival_ts|line_id|reading|event_ms)#", inputs):
+            assert "windowspecdefinition(_scan_range#" in window, window
+    assert "MapInPandas" not in plan
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_dir):

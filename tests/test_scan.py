@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 from hypothesis import given, settings
@@ -27,9 +28,7 @@ def _brute_force(rows, keyed: bool):
 
 def _check(spark, rows, keyed, ranges):
     df = spark.createDataFrame(rows, "key long, ord long, value long")
-    scanned = ordered_scan(
-        df, ["ord"], "value", partition_by="key" if keyed else None, num_ranges=ranges, min_rows_per_range=1
-    )
+    scanned = ordered_scan(df, ["ord"], "value", partition_by="key" if keyed else None, num_ranges=ranges)
     got = {r.ord: (r.scan_count, r.scan_sum, r.scan_max, r.scan_prev_max) for r in scanned.collect()}
     assert got == _brute_force(rows, keyed)
 
@@ -57,6 +56,15 @@ def test_any_cut_into_ranges_gives_the_same_scan(spark, items, ranges):
     _check(spark, rows, keyed=True, ranges=ranges)
 
 
+def test_carried_columns_stay_exact(spark):
+    rows = [(1, 1, 5, 9007199254740993, dt.datetime(3000, 1, 1)), (1, 2, 6, None, None)]
+    df = spark.createDataFrame(rows, "key long, ord long, value long, big long, at timestamp_ntz")
+    scanned = ordered_scan(df, ["ord"], "value", partition_by="key", num_ranges=2).orderBy("ord")
+    assert [(r.big, r["at"], r.scan_sum) for r in scanned.collect()] == [
+        (9007199254740993, dt.datetime(3000, 1, 1), 5), (None, None, 11)
+    ]
+
+
 def test_null_keys_form_one_group(spark):
     rows = [(None if i % 4 == 0 else i % 3, i, i * 10 - 500) for i in range(400)]
     _check(spark, rows, keyed=True, ranges=5)

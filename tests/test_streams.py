@@ -14,7 +14,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventide.streaming import jobs
-from eventide.streaming.runner import END_MARKER_MS, END_MARKER_TIME, append_end_marker, latest_rows, marker_stream
+from eventide.streaming.runner import END_MARKER_MS, END_MARKER_TIME, append_end_marker, current_table, marker_stream
 from eventide.streaming.runner import run_until_caught_up
 
 T0 = dt.datetime(2026, 3, 14, 8, 0, 0)
@@ -68,7 +68,7 @@ def test_upserts_and_dedupe_across_restarts(spark, scratch_dir):
     run_until_caught_up(jobs.running_totals_stream(_stream(spark, src, READINGS), log, cp))
     _write_parts(spark, [rows[20:]], READINGS, src, start=2)
     run_until_caught_up(jobs.running_totals_stream(_stream(spark, src, READINGS), log, cp))
-    got = {r.sensor_id: (r.readings, r.total, r.last_seq) for r in latest_rows(spark, log, ["sensor_id"]).collect()}
+    got = {r.sensor_id: (r.readings, r.total, r.last_seq) for r in current_table(spark, log, "sensor_id long, readings long, total long, last_seq long").collect()}
     expected = {}
     for seq, key, value, _ in rows:
         n, total, last = expected.get(key, (0, None, -1))
@@ -83,7 +83,7 @@ def test_order_status_ignores_older_late_events_and_copies(spark, scratch_dir):
         "event_id long, order_id long, status string, product_types array<string>, amount_cents long, "
         "event_ts timestamp, arrival_ts timestamp"
     )
-    t = lambda s: T0 + dt.timedelta(seconds=s)
+    t = lambda s: T0 + dt.timedelta(seconds=s)
     first = [(1, 100, "created", ["a"], 5, t(0), t(0)), (2, 100, "Paid ", ["a"], 5, t(5), t(6))]
     second = [(2, 100, "Paid ", ["a"], 5, t(5), t(6)), (3, 100, "COMPLETED", ["a"], 5, t(9), t(9)),
               (4, 200, "created", [], None, t(1), t(30))]
@@ -93,7 +93,7 @@ def test_order_status_ignores_older_late_events_and_copies(spark, scratch_dir):
     run_until_caught_up(jobs.order_status_stream(_stream(spark, src, schema), log, cp))
     _write_parts(spark, [second, late], schema, src, start=1)
     run_until_caught_up(jobs.order_status_stream(_stream(spark, src, schema), log, cp))
-    got = {r.order_id: (r.status, r.status_ts, r.events) for r in latest_rows(spark, log, ["order_id"]).collect()}
+    got = {r.order_id: (r.status, r.status_ts, r.events) for r in current_table(spark, log, "order_id long, status string, status_ts timestamp, events long").collect()}
     assert got == {100: ("completed", t(9), 3), 200: ("created", t(1), 1)}
 
 
@@ -224,7 +224,7 @@ def test_keyed_counts_and_distinct_pairs_across_restarts(spark, scratch_dir):
     _write_parts(spark, [second], ACTIONS, src, start=1)
     run_until_caught_up(jobs.keyed_counts_stream(_stream(spark, src, ACTIONS), log, cp))
     run_until_caught_up(jobs.distinct_pairs_stream(_stream(spark, src, ACTIONS), pairs_out, pairs_cp))
-    counts = {(r.user_id, r.action_type): r.n for r in latest_rows(spark, log, ["user_id", "action_type"]).collect()}
+    counts = {(r.user_id, r.action_type): r.n for r in current_table(spark, log, "user_id long, action_type string, n long").collect()}
     assert counts == {(10, "view"): 2, (10, "click"): 1, (11, "click"): 1, (12, "share"): 1}
     pairs = sorted((r.user_id, r.action_type) for r in spark.read.parquet(pairs_out).collect())
     assert pairs == [(10, "click"), (10, "view"), (11, "click"), (12, "share")]

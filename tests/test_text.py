@@ -112,3 +112,13 @@ def test_hms_is_utc_time_of_day(spark):
     assert [r.h for r in df.select(hms_utc(F.col("ms")).alias("h")).collect()] == [
         "11:34:22", "00:00:00", "23:59:59", "23:59:59",
     ]
+
+
+def test_every_64_bit_event_time_is_parsed(spark):
+    from eventide.operators.parse import accepted, classify_event_lines
+
+    times = [-(2**63), 2**63 - 1, 32503680000000]
+    lines = spark.createDataFrame([(i, f"k,{ms}") for i, ms in enumerate(times)], "line_id long, raw string")
+    for mode in ("normalized", "filtered", "raw"):
+        got = {r.line_id: (r.event_ms, r.event_ts is None) for r in accepted(classify_event_lines(lines, mode)).collect()}
+        assert got == {0: (times[0], True), 1: (times[1], True), 2: (times[2], False)}
