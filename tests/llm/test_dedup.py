@@ -68,7 +68,7 @@ def test_one_row_of_each_near_duplicate_is_kept(odd_docs, odd_rows, no_docs):
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
     assert kept.count() == len(set(_groups([r[1] for r in odd_rows])))
-    assert kept.where("text is null or trim(text) = ''").count() == 4
+    assert kept.where("text is null or text rlike '^[ \\n\\t]*$'").count() == 4
     assert drop_near_duplicates(no_docs).count() == 0
 
 
