@@ -1,10 +1,12 @@
-"""User-action jobs: per-user map of action-type counts and first-seen pairs."""
+"""User-action jobs: per-user map of action-type counts, first-seen pairs and sessions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventide.operators.keyed import first_seen, keyed_map, normalized_label
+from eventide.operators.sessions import sessions
 from eventide.sources.tables import read_table
 
 KEYED_MAP_SQL = """WITH a AS (SELECT DISTINCT action_id, user_id, lower(trim(action_type)) AS t FROM user_actions),
@@ -18,6 +20,11 @@ FROM user_actions GROUP BY ALL"""
 
 STATEFUL_DISTINCT_STREAM_SQL = """SELECT DISTINCT user_id, lower(trim(action_type)) AS action_type FROM user_actions"""
 
+USER_SESSIONS_SQL = """WITH a AS (SELECT DISTINCT action_id, user_id, event_ts::TIMESTAMP AS t FROM user_actions),
+g AS (SELECT *, coalesce(t - lag(t) OVER w > INTERVAL 30 MINUTE, true) AS opens FROM a WINDOW w AS (PARTITION BY user_id ORDER BY t)),
+s AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY user_id ORDER BY t) AS session FROM g)
+SELECT user_id, min(t) AS session_start, max(t) AS session_end, count(*) AS actions FROM s GROUP BY user_id, session"""
+
 
 def actions_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """User actions with ``action_type`` trimmed and lower-cased."""
@@ -33,3 +40,10 @@ def keyed_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stateful_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct (user, action type) once, with its earliest event time."""
     return first_seen(actions_normalized(spark, data_dir), ["user_id", "action_type"], "event_ts", "first_event_ts")
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's sessions: actions that follow each other by at most 30 minutes."""
+    actions = read_table(spark, data_dir, "user_actions").select("action_id", "user_id", "event_ts").dropDuplicates(["action_id"])
+    found = sessions(actions, "user_id", "event_ts", gap_minutes=30)
+    return found.select("user_id", "session_start", "session_end", F.col("records").alias("actions"))

@@ -3,9 +3,13 @@ sliding windows.  Re-delivered copies (same ``log_id``) count once."""
 
 from __future__ import annotations
 
+import re
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.custom import flat_map_records
 from eventide.operators.windows import window_aggregate
 from eventide.sources.tables import read_table
 
@@ -33,6 +37,14 @@ SELECT make_timestamp(s * 1000) AS window_start, make_timestamp((s + 10000) * 10
        service, count(*) AS cnt
 FROM w GROUP BY s, service"""
 
+ERROR_TRACE_HOTSPOTS_SQL = rf"""WITH c AS (
+  SELECT DISTINCT log_id, service, regexp_extract_all(message, '(?m)^[ \t]*at ([^\n(]*)\(', 1) AS methods
+  FROM call_logs WHERE {_IS_FAILED}),
+f AS (SELECT log_id, service, methods[1] AS top, unnest(methods) AS method FROM c)
+SELECT service, method, count(DISTINCT log_id) AS calls, count(*) AS frames,
+       count(DISTINCT log_id) FILTER (WHERE top = method) AS top_calls
+FROM f GROUP BY service, method"""
+
 
 def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "call_logs").where(F.col("event_ts").isNotNull())
@@ -69,3 +81,27 @@ def window_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per service, calls in 10 s event-time windows sliding by 5 s, copies counted once."""
     distinct = _distinct_calls(_calls(spark, data_dir), "service", "event_ts")
     return window_aggregate(distinct, "event_ts", ["service"], {"cnt": F.count(F.lit(1))}, "10 seconds", "5 seconds")
+
+
+def trace_methods(calls: pd.DataFrame) -> pd.DataFrame:
+    """The methods that each call's stack trace names: how often, and whether first."""
+    frame = re.compile(r"^[ \t]*at ([^\n(]*)\(", re.MULTILINE)
+    found = []
+    for log_id, service, message in zip(calls["log_id"], calls["service"], calls["message"]):
+        methods = frame.findall(message)
+        found += [(log_id, service, m, methods.count(m), int(m == methods[0])) for m in dict.fromkeys(methods)]
+    return pd.DataFrame(found, columns=["log_id", "service", "method", "frames", "is_top"])
+
+
+def error_trace_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per service, the methods that stack traces of failed calls name, and how often."""
+    failed = read_table(spark, data_dir, "call_logs").where(f"{_IS_FAILED} and message is not null")
+    methods = flat_map_records(
+        failed.select("log_id", "service", "message"),
+        trace_methods,
+        "log_id bigint, service string, method string, frames bigint, is_top bigint",
+    )
+    # Copies of a record give equal rows, which are much shorter than the traces.
+    return methods.distinct().groupBy("service", "method").agg(
+        F.count(F.lit(1)).alias("calls"), F.sum("frames").alias("frames"), F.sum("is_top").alias("top_calls")
+    )

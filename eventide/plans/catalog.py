@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.plans import actions, calls, corpus, events, lateness, layout_jobs, orders, readings, streams, words
+from eventide.plans import actions, calls, corpus, events, lateness, layout_jobs, monitoring, orders, readings, streams, words
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -46,6 +46,8 @@ JOBS: dict[str, Job] = {
     "tumbling_window_listing": lateness.tumbling_window_listing,
     "late_side_output": lateness.late_side_output,
     "window_disorder": lateness.window_disorder,
+    "allowed_lateness_counts": lateness.allowed_lateness_counts,
+    "channel_watermark_lag": lateness.channel_watermark_lag,
     "count_window_average": readings.count_window_average,
     "count_window_buffer": readings.count_window_buffer,
     "running_reduce": readings.running_reduce_job,
@@ -55,9 +57,11 @@ JOBS: dict[str, Job] = {
     "errors_per_minute": calls.errors_per_minute,
     "error_rate_per_service": calls.error_rate_per_service,
     "window_count": calls.window_count_job,
+    "error_trace_hotspots": calls.error_trace_hotspots,
     "orders_per_type_per_minute": orders.orders_per_type_per_minute,
     "keyed_map": actions.keyed_map_job,
     "stateful_distinct": actions.stateful_distinct,
+    "user_sessions": actions.user_sessions,
     "partition_by_key": layout_jobs.partition_by_key_job,
     "rescale": layout_jobs.rescale_job,
     "gather": layout_jobs.gather_job,
@@ -82,4 +86,8 @@ JOBS: dict[str, Job] = {
     "event_time_count_stream": streams.event_time_count_stream,
     "errors_per_minute_stream": streams.errors_per_minute_stream,
     "ingestion_time": streams.ingestion_time,
+    "live_error_monitor": monitoring.live_error_monitor,
+    "silent_sensor_alerts": monitoring.silent_sensor_alerts,
+    "service_latency_per_minute": monitoring.service_latency_per_minute,
+    "count_window_average_ttl": monitoring.count_window_average_ttl,
 }

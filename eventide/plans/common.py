@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from eventide.operators.layout import spread
 from eventide.operators.parse import REJECT_REASONS, classify_event_lines
 from eventide.session import new_run_dir
-from eventide.sources.tables import read_table
+from eventide.sources.tables import read_table, read_table_stream
+from eventide.streaming import jobs
+from eventide.streaming.runner import default_state_partitions
+from eventide.streaming.runner import run_until_caught_up as _run_query
 
 _RECORD_COLUMNS = ("line_id", "channel_id", "arrival_ts", "key", "event_ms", "event_ts")
 
@@ -52,3 +55,36 @@ def quarantine(spark: SparkSession, parsed_path: str) -> DataFrame:
     return parsed.where(F.col("parse_status").isin(*REJECT_REASONS)).select(
         "line_id", "channel_id", "arrival_ts", "raw", F.col("parse_status").alias("reason")
     )
+
+
+# Files per micro-batch: bounds the size of a batch (and of the work a restart repeats)
+# without turning a large folder into one micro-batch per file.
+FILES_PER_TRIGGER = 1000
+
+
+def run_until_caught_up(writer, spark: SparkSession) -> None:
+    """Run a job's stream to the end of its input, with one state partition per core."""
+    _run_query(writer, spark=spark, state_partitions=default_state_partitions(spark))
+
+
+def table_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return read_table_stream(spark, data_dir, table, max_files_per_trigger=FILES_PER_TRIGGER)
+
+
+PARSED_RECORDS_SCHEMA = (
+    "line_id bigint, channel_id bigint, arrival_ts timestamp, key string, event_ms bigint, event_ts timestamp, "
+    "batch_id bigint"
+)
+
+
+def stream_parse_event_lines(spark: SparkSession, data_dir: str, mode: str, run: str) -> DataFrame:
+    """Read ``event_lines`` as a bounded line stream and parse it into ``<run>/out``.
+
+    Rejected lines go to ``<run>/quarantine``; offsets are kept in ``<run>/cp``, so the
+    ingestion resumes where it stopped.  Returns the parsed records read back.
+    """
+    writer = jobs.parse_to_table(
+        table_stream(spark, data_dir, "event_lines"), f"{run}/out", f"{run}/quarantine", f"{run}/cp", mode
+    )
+    run_until_caught_up(writer, spark)
+    return spark.read.schema(PARSED_RECORDS_SCHEMA).parquet(f"{run}/out").drop("batch_id")

@@ -8,16 +8,16 @@ A record is late for its window when the window's last millisecond is at or befo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.timefmt import millis_to_timestamp
 from eventide.operators.scan import ordered_scan
 from eventide.operators.watermarks import bounded_disorder_watermark, flag_late_tumbling, late_counts_by_delay
 from eventide.operators.windows import listing, record_text, with_window
-from eventide.plans.common import event_records
+from eventide.plans.common import event_records, stream_parse_event_lines
 from eventide.plans.events import parsed_events_sql
-from eventide.plans.streams import stream_parse_event_lines
-from eventide.session import new_run_dir
+from eventide.session import new_run_dir, write_table
 
 WATERMARK_DELAYS_MS = (0, 1_000, 5_000, 10_000, 60_000, 600_000)
 
@@ -73,6 +73,26 @@ SELECT line_id, channel_id, key, event_ms, make_timestamp(s * 1000) AS window_st
        prev_max - 10000 - (s + 3000 - 1) AS closed_for_ms
 FROM marks WHERE s + 3000 - 1 <= prev_max - 10000"""
 
+ALLOWED_LATENESS_COUNTS_SQL = f"""WITH {parsed_events_sql('raw')},
+{_ARRIVAL_MARKS},
+late AS (SELECT *, prev_max - 10000 - (s + 3000 - 1) AS closed_for FROM marks)
+SELECT key, make_timestamp(s * 1000) AS window_start, make_timestamp((s + 3000) * 1000) AS window_end,
+       count(*) FILTER (WHERE closed_for < 0) AS first_cnt, count(*) FILTER (WHERE closed_for < 60000) AS final_cnt,
+       count(*) FILTER (WHERE closed_for >= 60000) AS dropped_cnt
+FROM late GROUP BY key, s"""
+
+CHANNEL_WATERMARK_LAG_SQL = f"""WITH {parsed_events_sql('normalized')},
+r AS (SELECT channel_id, event_ms, epoch_us(arrival_ts) // 60000000 AS m FROM ok),
+grid AS (SELECT m, channel_id FROM (SELECT DISTINCT m FROM r)
+         JOIN (SELECT channel_id, min(m) AS first_m FROM r GROUP BY channel_id) ON m >= first_m),
+own AS (SELECT grid.m, grid.channel_id, count(r.m) AS records, max(event_ms) AS newest
+        FROM grid LEFT JOIN r ON r.m = grid.m AND r.channel_id = grid.channel_id GROUP BY ALL),
+top AS (SELECT *, greatest(0, max(newest) OVER (PARTITION BY channel_id ORDER BY m)) - 10000 AS mark FROM own),
+both_marks AS (SELECT *, min(mark) OVER (PARTITION BY m) AS combined FROM top)
+SELECT make_timestamp(m * 60000000) AS minute_start, channel_id, records, combined AS combined_watermark_ms,
+       combined - newest AS lag_ms, mark = combined AS holds_back
+FROM both_marks"""
+
 WINDOW_DISORDER_SQL = f"""WITH {parsed_events_sql('normalized')},
 w AS (
   SELECT key, event_ms - (event_ms % 3000 + 3000) % 3000 AS s, event_ms,
@@ -192,3 +212,59 @@ def window_disorder(spark: SparkSession, data_dir: str, size: str = "3 seconds")
         F.count(F.when(behind > 0, 1)).alias("overtaken"),
         F.coalesce(F.max(F.when(behind > 0, behind)), F.lit(0).cast("bigint")).alias("max_overtaken_ms"),
     )
+
+
+def allowed_lateness_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts per key and 3 s window when it first closes, and after a minute of corrections.
+
+    Records that come later still are counted as dropped.
+    """
+    marked = bounded_disorder_watermark(event_records(spark, data_dir, "raw", job="allowed_lateness_counts"))
+    # Wider than 64 bits, as event times can lie at either end of that range.
+    start = F.col("event_ms").cast("decimal(20,0)") - F.pmod("event_ms", F.lit(3_000))
+    closed_for = F.col("watermark_before_ms") - (F.col("_start") + 2_999)
+    counts = marked.withColumn("_start", start).groupBy("key", "_start").agg(
+        F.count_if(closed_for < 0).alias("first_cnt"),
+        F.count_if(closed_for < 60_000).alias("final_cnt"),
+        F.count_if(closed_for >= 60_000).alias("dropped_cnt"),
+    )
+    bound = lambda ms: millis_to_timestamp(F.expr(f"try_cast({ms} as bigint)"))
+    return counts.select(
+        "key", bound("_start").alias("window_start"), bound("_start + 3000").alias("window_end"),
+        "first_cnt", "final_cnt", "dropped_cnt",
+    )
+
+
+def channel_watermark_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per minute of arrival and channel, how far it trails the combined watermark of all.
+
+    A channel's watermark is 10 s behind its newest event time so far; the slowest channel
+    holds the combined one back.
+    """
+    records = event_records(spark, data_dir, "normalized", job="channel_watermark_lag")
+    minute = F.date_trunc("minute", "arrival_ts").alias("minute_start")
+    # One row per channel and minute: small, whatever the number of records.
+    active = write_table(
+        records.groupBy("channel_id", minute).agg(F.count(F.lit(1)).alias("records"), F.max("event_ms").alias("newest")),
+        f"{new_run_dir(spark, 'channel_watermark_lag')}/minutes",
+    )
+    so_far = Window.partitionBy("channel_id").orderBy("minute_start")
+    one_minute = F.expr("interval 1 minute")
+    until = F.coalesce(F.lead("minute_start").over(so_far) - one_minute, active.agg(F.max("minute_start")).scalar())
+    known = active.select(
+        "*", F.greatest(F.max("newest").over(so_far), F.lit(0).cast("bigint")).alias("top"), until.alias("until")
+    )
+    # A silent channel keeps its watermark in every minute until its next record.
+    filled = known.withColumn("minute", F.explode(F.sequence("minute_start", "until", one_minute))).join(
+        active.select(F.col("minute_start").alias("minute")).distinct(), "minute", "left_semi"
+    )
+    slowest = F.min("top").over(Window.partitionBy("minute"))
+    spoke = F.col("minute") == F.col("minute_start")
+    return filled.select(
+        F.col("minute").alias("minute_start"),
+        "channel_id",
+        F.when(spoke, F.col("records")).otherwise(0).alias("records"),
+        (slowest - 10_000).alias("combined_watermark_ms"),
+        F.when(spoke, slowest - 10_000 - F.col("newest")).alias("lag_ms"),
+        (F.col("top") == slowest).alias("holds_back"),
+    )

@@ -14,20 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventide.plans import lateness, readings
+from eventide.plans.common import run_until_caught_up, stream_parse_event_lines, table_stream
 from eventide.plans.corpus import EXCERPT_DRAWS, EXCERPT_SEED
 from eventide.plans.words import sliding_word_counts
 from eventide.session import new_run_dir
 from eventide.sources.corpus import corpus_excerpts
-from eventide.sources.tables import read_table, read_table_stream, schema_of, table_path
+from eventide.sources.tables import read_table, schema_of, table_path
 from eventide.streaming import jobs
 from eventide.streaming.runner import (
     END_MARKER_TIME,
     append_end_marker,
-    default_state_partitions,
     current_table,
     marker_stream,
 )
-from eventide.streaming.runner import run_until_caught_up as _run_query
 
 RESTARTABLE_SINK_SQL = r"""WITH parsed AS (
   SELECT line_id, channel_id, arrival_ts, raw, fields, fields[1] AS key,
@@ -54,20 +53,6 @@ SELECT order_id, arg_max(status, (event_ts, event_id)) AS status,
 FROM e GROUP BY order_id"""
 
 
-# Files per micro-batch: bounds the size of a batch (and of the work a restart repeats)
-# without turning a large folder into one micro-batch per file.
-FILES_PER_TRIGGER = 1000
-
-
-def run_until_caught_up(writer, spark: SparkSession) -> None:
-    """Run a stream of these jobs to the end of its input, with one state partition per core."""
-    _run_query(writer, spark=spark, state_partitions=default_state_partitions(spark))
-
-
-def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_table_stream(spark, data_dir, table, max_files_per_trigger=FILES_PER_TRIGGER)
-
-
 def bounded_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings read once as a finite table and once as a bounded stream that stops.
 
@@ -75,7 +60,7 @@ def bounded_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = new_run_dir(spark, "bounded_source")
     table = read_table(spark, data_dir, "keyed_readings")
-    writer = jobs.copy_stream(_stream(spark, data_dir, "keyed_readings"), f"{run}/out", f"{run}/cp")
+    writer = jobs.copy_stream(table_stream(spark, data_dir, "keyed_readings"), f"{run}/out", f"{run}/cp")
     run_until_caught_up(writer, spark)
     streamed = spark.read.schema(table.schema).parquet(f"{run}/out").select(*table.columns)
     # Row count and a sum of row hashes, in whatever order the rows come.
@@ -88,30 +73,11 @@ def bounded_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text lines read as a stream of arriving files, one record per line, untouched."""
     run = new_run_dir(spark, "line_stream")
-    writer = jobs.line_stream(_stream(spark, data_dir, "text_lines"), f"{run}/out", f"{run}/cp")
+    writer = jobs.line_stream(table_stream(spark, data_dir, "text_lines"), f"{run}/out", f"{run}/cp")
     run_until_caught_up(writer, spark)
     return spark.read.schema("line_id bigint, arrival_ts timestamp, value string").parquet(f"{run}/out")
 
 
-PARSED_RECORDS_SCHEMA = (
-    "line_id bigint, channel_id bigint, arrival_ts timestamp, key string, event_ms bigint, event_ts timestamp, "
-    "batch_id bigint"
-)
-
-
-def stream_parse_event_lines(spark: SparkSession, data_dir: str, mode: str, run: str) -> DataFrame:
-    """Read ``event_lines`` as a bounded line stream and parse it into ``<run>/out``.
-
-    Rejected lines go to ``<run>/quarantine``; offsets are kept in ``<run>/cp``, so the
-    ingestion resumes where it stopped.  Returns the parsed records read back.
-    """
-    writer = jobs.parse_to_table(
-        _stream(spark, data_dir, "event_lines"), f"{run}/out", f"{run}/quarantine", f"{run}/cp", mode
-    )
-    run_until_caught_up(writer, spark)
-    return spark.read.schema(PARSED_RECORDS_SCHEMA).parquet(f"{run}/out").drop("batch_id")
-
-
 def restartable_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event lines parsed per micro-batch into an output table that survives restarts."""
     records = stream_parse_event_lines(spark, data_dir, "filtered", new_run_dir(spark, "restartable_sink"))
@@ -121,7 +87,7 @@ def restartable_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_redelivered_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call logs with re-delivered copies removed, each record written once."""
     run = new_run_dir(spark, "dedupe_redelivered_logs")
-    writer = jobs.dedupe_stream(_stream(spark, data_dir, "call_logs"), "log_id", f"{run}/out", f"{run}/cp")
+    writer = jobs.dedupe_stream(table_stream(spark, data_dir, "call_logs"), "log_id", f"{run}/out", f"{run}/cp")
     run_until_caught_up(writer, spark)
     return spark.read.schema(schema_of("call_logs")).parquet(f"{run}/out")
 
@@ -129,7 +95,7 @@ def dedupe_redelivered_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stateful_distinct_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each (user, action type) pair emitted once, when first seen on the action stream."""
     run = new_run_dir(spark, "stateful_distinct_stream")
-    writer = jobs.distinct_pairs_stream(_stream(spark, data_dir, "user_actions"), f"{run}/out", f"{run}/cp")
+    writer = jobs.distinct_pairs_stream(table_stream(spark, data_dir, "user_actions"), f"{run}/out", f"{run}/cp")
     run_until_caught_up(writer, spark)
     return spark.read.schema("user_id bigint, action_type string").parquet(f"{run}/out")
 
@@ -137,7 +103,7 @@ def stateful_distinct_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyed_map_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user action-type counts kept as streaming state, read as a map per user."""
     run = new_run_dir(spark, "keyed_map_stream")
-    writer = jobs.keyed_counts_stream(_stream(spark, data_dir, "user_actions"), f"{run}/table", f"{run}/cp")
+    writer = jobs.keyed_counts_stream(table_stream(spark, data_dir, "user_actions"), f"{run}/table", f"{run}/cp")
     run_until_caught_up(writer, spark)
     current = current_table(spark, f"{run}/table", "user_id bigint, action_type string, n bigint")
     return current.groupBy("user_id").agg(
@@ -149,7 +115,7 @@ def keyed_map_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's running totals, merged per micro-batch into the current table."""
     run = new_run_dir(spark, "running_totals_upsert")
-    writer = jobs.running_totals_stream(_stream(spark, data_dir, "keyed_readings"), f"{run}/table", f"{run}/cp")
+    writer = jobs.running_totals_stream(table_stream(spark, data_dir, "keyed_readings"), f"{run}/table", f"{run}/cp")
     run_until_caught_up(writer, spark)
     schema = "sensor_id bigint, readings bigint, total bigint, last_seq bigint"
     return current_table(spark, f"{run}/table", schema)
@@ -167,7 +133,7 @@ def running_aggregate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     (null for a sensor whose readings were all null).
     """
     run = new_run_dir(spark, "running_aggregate_stream")
-    writer = jobs.running_totals_stream(_stream(spark, data_dir, "keyed_readings"), f"{run}/table", f"{run}/cp")
+    writer = jobs.running_totals_stream(table_stream(spark, data_dir, "keyed_readings"), f"{run}/table", f"{run}/cp")
     run_until_caught_up(writer, spark)
     schema = "sensor_id bigint, readings bigint, total bigint, last_seq bigint"
     current = current_table(spark, f"{run}/table", schema)
@@ -181,7 +147,7 @@ def running_aggregate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current status of every order, merged per micro-batch into the order table."""
     run = new_run_dir(spark, "order_status_upsert")
-    writer = jobs.order_status_stream(_stream(spark, data_dir, "order_events"), f"{run}/table", f"{run}/cp")
+    writer = jobs.order_status_stream(table_stream(spark, data_dir, "order_events"), f"{run}/table", f"{run}/cp")
     run_until_caught_up(writer, spark)
     schema = "order_id bigint, status string, status_ts timestamp, events bigint"
     return current_table(spark, f"{run}/table", schema)
@@ -195,7 +161,7 @@ def _received(spark: SparkSession, data_dir: str, table: str, job: str) -> str:
     across restarts, until the input ends.
     """
     run = new_run_dir(spark, job)
-    run_until_caught_up(jobs.copy_stream(_stream(spark, data_dir, table), table_path(f"{run}/in", table), f"{run}/cp"), spark)
+    run_until_caught_up(jobs.copy_stream(table_stream(spark, data_dir, table), table_path(f"{run}/in", table), f"{run}/cp"), spark)
     return f"{run}/in"
 
 
@@ -210,7 +176,7 @@ def count_window_buffer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_markers(spark: SparkSession, data_dir: str, table: str, marker_dir: str) -> DataFrame:
-    return _stream(spark, data_dir, table).unionByName(marker_stream(spark, marker_dir, schema_of(table)))
+    return table_stream(spark, data_dir, table).unionByName(marker_stream(spark, marker_dir, schema_of(table)))
 
 
 def _run_and_flush(spark: SparkSession, build, marker_dir: str, table: str, marker: dict) -> None:
@@ -254,7 +220,7 @@ def event_time_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     its records on its own and the counts are added up.
     """
     run = new_run_dir(spark, "event_time_count_stream")
-    writer = jobs.clock_partial_counts_stream(_stream(spark, data_dir, "event_lines"), f"{run}/counts", f"{run}/cp")
+    writer = jobs.clock_partial_counts_stream(table_stream(spark, data_dir, "event_lines"), f"{run}/counts", f"{run}/cp")
     run_until_caught_up(writer, spark)
     counts = spark.read.schema("window_start timestamp, window_end timestamp, key string, cnt bigint").parquet(f"{run}/counts")
     return counts.groupBy("window_start", "window_end", "key").agg(F.sum("cnt").alias("cnt"))
@@ -280,7 +246,7 @@ def errors_per_minute_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingestion_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines stamped once on entry (replay-stable), then word counts per 5 s of entry time."""
     run = new_run_dir(spark, "ingestion_time")
-    writer = jobs.stamp_ingestion(_stream(spark, data_dir, "text_lines"), f"{run}/out", f"{run}/cp")
+    writer = jobs.stamp_ingestion(table_stream(spark, data_dir, "text_lines"), f"{run}/out", f"{run}/cp")
     run_until_caught_up(writer, spark)
     stamped = spark.read.schema(
         StructType(schema_of("text_lines").fields + StructType.fromDDL("ingest_ts timestamp").fields)
@@ -291,7 +257,7 @@ def ingestion_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus excerpts fed straight to an output folder by a stream, once each."""
     run = new_run_dir(spark, "corpus_feed")
-    docs = _stream(spark, data_dir, "corpus_docs")
+    docs = table_stream(spark, data_dir, "corpus_docs")
     excerpts = corpus_excerpts(docs, EXCERPT_DRAWS, EXCERPT_SEED).select("doc_id", "draw", "excerpt")
     run_until_caught_up(jobs.copy_stream(excerpts, f"{run}/out", f"{run}/cp"), spark)
     return spark.read.schema("doc_id bigint, draw int, excerpt string").parquet(f"{run}/out")

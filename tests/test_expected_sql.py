@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from eventide.plans import actions, calls, events, lateness, layout_jobs, orders, readings, streams, words
+from eventide.plans import actions, calls, events, lateness, layout_jobs, monitoring, orders, readings, streams, words
 from tests.compare import diff, duckdb_connection
 
 CASES = {
@@ -41,6 +41,14 @@ CASES = {
     "watermark_delay_tradeoff": (lateness.watermark_delay_tradeoff, lateness.WATERMARK_DELAY_TRADEOFF_SQL),
     "tumbling_window_listing": (lateness.tumbling_window_listing, lateness.TUMBLING_WINDOW_LISTING_SQL),
     "late_side_output": (lateness.late_side_output, lateness.LATE_SIDE_OUTPUT_SQL),
+    "allowed_lateness_counts": (lateness.allowed_lateness_counts, lateness.ALLOWED_LATENESS_COUNTS_SQL),
+    "channel_watermark_lag": (lateness.channel_watermark_lag, lateness.CHANNEL_WATERMARK_LAG_SQL),
+    "user_sessions": (actions.user_sessions, actions.USER_SESSIONS_SQL),
+    "error_trace_hotspots": (calls.error_trace_hotspots, calls.ERROR_TRACE_HOTSPOTS_SQL),
+    "live_error_monitor": (monitoring.live_error_monitor, monitoring.LIVE_ERROR_MONITOR_SQL),
+    "silent_sensor_alerts": (monitoring.silent_sensor_alerts, monitoring.SILENT_SENSOR_ALERTS_SQL),
+    "service_latency_per_minute": (monitoring.service_latency_per_minute, monitoring.SERVICE_LATENCY_PER_MINUTE_SQL),
+    "count_window_average_ttl": (monitoring.count_window_average_ttl, monitoring.COUNT_WINDOW_AVERAGE_TTL_SQL),
     "window_disorder": (lateness.window_disorder, lateness.WINDOW_DISORDER_SQL),
     "count_window_average": (readings.count_window_average, readings.COUNT_WINDOW_AVERAGE_SQL),
     "count_window_buffer": (readings.count_window_buffer, readings.COUNT_WINDOW_BUFFER_SQL),

@@ -8,9 +8,10 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.plans import calls, common, corpus, events, lateness, layout_jobs, readings, streams, words
+from eventide.plans import calls, common, corpus, events, lateness, layout_jobs, monitoring, readings, streams, words
 from eventide.session import new_run_dir
 from eventide.sources.tables import read_table
+from tests.compare import diff, duckdb_connection
 
 
 def _total(df, col):
@@ -150,10 +151,26 @@ def test_streams_without_fixed_output_match_their_tables(spark, small_dir):
 def test_streams_do_not_depend_on_the_order_of_files(spark, small_dir, scratch_dir, monkeypatch, table, stream, job):
     shuffled = read_table(spark, small_dir, table).repartition(4)
     shuffled.write.parquet(f"{scratch_dir}/{table}.parquet")
-    monkeypatch.setattr(streams, "FILES_PER_TRIGGER", 1)
+    monkeypatch.setattr(common, "FILES_PER_TRIGGER", 1)
     assert sorted(stream(spark, scratch_dir).collect()) == sorted(job(spark, small_dir).collect())
 
 
+@pytest.mark.parametrize(
+    "table, stream, sql",
+    [
+        ("call_logs", monitoring.live_error_monitor, monitoring.LIVE_ERROR_MONITOR_SQL),
+        ("call_logs", monitoring.service_latency_per_minute, monitoring.SERVICE_LATENCY_PER_MINUTE_SQL),
+        ("keyed_readings", monitoring.silent_sensor_alerts, monitoring.SILENT_SENSOR_ALERTS_SQL),
+        ("keyed_readings", monitoring.count_window_average_ttl, monitoring.COUNT_WINDOW_AVERAGE_TTL_SQL),
+    ],
+)
+def test_clock_driven_streams_do_not_depend_on_the_order_of_files(spark, small_dir, scratch_dir, monkeypatch, table, stream, sql):
+    read_table(spark, small_dir, table).repartition(4).write.parquet(f"{scratch_dir}/{table}.parquet")
+    monkeypatch.setattr(common, "FILES_PER_TRIGGER", 1)
+    problem = diff(stream(spark, scratch_dir), duckdb_connection(small_dir), sql)
+    assert problem is None, problem
+
+
 def _python_tokens(text):
     import re
 
