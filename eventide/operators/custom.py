@@ -80,8 +80,11 @@ def process_window(
     """Apply ``fn`` to all records of each key and window.
 
     ``fn`` receives a pandas frame with the group's records plus ``window_start`` and
-    ``window_end`` and returns rows of ``schema``.
+    ``window_end`` and returns rows of ``schema``.  On a stream, a call would see one
+    micro-batch only; :func:`eventide.streaming.clock.process_closed_windows` waits for all.
     """
+    if df.isStreaming:
+        raise ValueError("process_window takes tables; use process_closed_windows for streams")
     windowed = with_window(df, time_col, size, slide)
     return windowed.groupBy(*keys, "window_start", "window_end").applyInPandas(fn, schema)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -60,3 +62,9 @@ def test_process_keyed_carries_state_in_order(spark):
         expected[seq] = 0 if key not in last else v - last[key]
         last[key] = v
     assert got == expected
+
+
+def test_process_window_rejects_streams(spark):
+    stream = spark.readStream.format("rate").load()
+    with pytest.raises(ValueError, match="process_closed_windows"):
+        process_window(stream, ["value"], "timestamp", lambda rows: rows, "value long", "3 seconds")
