@@ -4,7 +4,8 @@ Two histograms describe a document: its characters by class, and its words by th
 language whose most common words they belong to.  Natural text of one language keeps
 both nearly constant, so each is compared with the mean histogram of all documents of the
 same language by Jensen-Shannon distance.  Junk (shouted lines, symbol tails, one word
-over and over, tables) lies far from the mean, whatever the language.
+over and over, tables) lies far from the mean, whatever the language.  How far is too far
+follows from the distances of all documents of the language.
 """
 
 from __future__ import annotations
@@ -21,10 +22,12 @@ from eventide.sources.tables import read_table
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-#: Documents with fewer words are not held against the histograms: their own are noise.
-MIN_WORDS_FOR_DISTANCE = 100
-MAX_CHARACTER_DISTANCE = 0.25
-MAX_WORD_DISTANCE = 0.5
+#: A distance is unusual so many robust standard deviations above its median.
+MAX_DEVIATIONS = 5
+#: Texts as alike as from one template still differ by chance; a smaller deviation counts as this.
+MIN_DEVIATION = 0.005
+#: Fewer documents don't show how much distances spread.
+MIN_DOCUMENTS_FOR_SPREAD = 20
 
 # The most common words of each language; a word that several languages share is in none.
 COMMON_WORDS = {
@@ -102,13 +105,40 @@ def jensen_shannon_distance(p: str, q: str) -> Column:
     return F.expr(f"sqrt(greatest(0D, ({sides[0]} + {sides[1]}) / 2))")
 
 
+def _distance_limits(distances: DataFrame) -> DataFrame:
+    """``limit_lang, max_character_distance, max_word_distance``: the largest usual distances.
+
+    The spread is the median deviation from the median, which junk hardly moves.  Equal
+    ``distances`` count once, so that copies of one text don't narrow it.  A language with
+    few documents has the spread of all languages; with few documents in all, there is no limit.
+    """
+    names = ("character_distance", "word_distance")
+    each = write_table(distances.distinct(), new_run_dir(distances.sparkSession, "quality-distances"))
+    median = lambda column: F.percentile_approx(column, 0.5, 10_000)
+    medians = each.groupBy(F.col("lang").alias("limit_lang")).agg(*[median(name).alias(f"median_{name}") for name in names])
+    off = each.join(F.broadcast(medians), F.col("lang").eqNullSafe(F.col("limit_lang")))
+    spreads = [median(F.abs(F.col(name) - F.col(f"median_{name}"))).alias(f"spread_{name}") for name in names]
+    overall = off.agg(F.count(F.lit(1)).alias("n"), *spreads).first()
+    by_lang = off.groupBy("limit_lang").agg(
+        F.count(F.lit(1)).alias("n"), *[F.first(f"median_{name}").alias(f"median_{name}") for name in names], *spreads
+    )
+    limits = []
+    for name in names:
+        shared = overall[f"spread_{name}"] if overall["n"] >= MIN_DOCUMENTS_FOR_SPREAD else None
+        spread = F.when(F.col("n") >= MIN_DOCUMENTS_FOR_SPREAD, F.col(f"spread_{name}")).otherwise(F.lit(shared))
+        # Of normally distributed values, the standard deviation is 1.4826 times the median deviation.
+        deviation = F.when(spread.isNotNull(), F.greatest(1.4826 * spread, F.lit(MIN_DEVIATION)))
+        limits.append((F.col(f"median_{name}") + MAX_DEVIATIONS * deviation).alias(f"max_{name}"))
+    return by_lang.select("limit_lang", *limits)
+
+
 def apply_quality_rules(docs: DataFrame, carry: Sequence[str] | None = None, lang_col: str = "lang") -> DataFrame:
     """One row per document with its counts, distances and the verdict ``kept``.
 
     A document fails the base rules with fewer than 50 words, or when more than half of
-    its words lie in three-word windows that occur twice or more.  Longer documents are
-    also rejected when a histogram lies too far from the mean of their language; documents
-    without a language are compared with each other.  A null text has no words.
+    its words lie in three-word windows that occur twice or more.  Others are rejected when
+    a histogram lies unusually far from the mean of their language; documents without a
+    language are compared with each other.  A null text has no words.
 
     Returns ``document`` (struct of the ``carry`` columns, by default all), ``doc_id``,
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
@@ -125,21 +155,24 @@ def apply_quality_rules(docs: DataFrame, carry: Sequence[str] | None = None, lan
         new_run_dir(docs.sparkSession, "quality-rules"),
     )
     mean = lambda name, size: F.array(*[F.avg(F.col(name)[i]) for i in range(size)])
+    long_enough = F.col("n_words") >= MIN_WORDS
     references = (
-        counted.where(F.col("n_words") >= MIN_WORDS_FOR_DISTANCE)
+        counted.where(long_enough)
         .groupBy(F.col("lang").alias("reference_lang"))
         .agg(mean("characters", 5).alias("usual_characters"), mean("vocabulary", len(COMMON_WORDS) + 1).alias("usual_vocabulary"))
     )
-    base_failed = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
+    compared = (
+        counted.join(F.broadcast(references), F.col("lang").eqNullSafe(F.col("reference_lang")), "left")
+        .withColumn("character_distance", jensen_shannon_distance("characters", "usual_characters"))
+        .withColumn("word_distance", jensen_shannon_distance("vocabulary", "usual_vocabulary"))
     )
-    too_far = (F.col("n_words") >= MIN_WORDS_FOR_DISTANCE) & (
-        (F.col("character_distance") > MAX_CHARACTER_DISTANCE) | (F.col("word_distance") > MAX_WORD_DISTANCE)
+    limits = _distance_limits(compared.where(long_enough).select("lang", "character_distance", "word_distance"))
+    base_failed = ~long_enough | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    too_far = (F.col("character_distance") > F.col("max_character_distance")) | (
+        F.col("word_distance") > F.col("max_word_distance")
     )
     return (
-        counted.join(references, F.col("lang").eqNullSafe(F.col("reference_lang")), "left")
-        .withColumn("character_distance", jensen_shannon_distance("characters", "usual_characters"))
-        .withColumn("word_distance", jensen_shannon_distance("vocabulary", "usual_vocabulary"))
+        compared.join(F.broadcast(limits), F.col("lang").eqNullSafe(F.col("limit_lang")), "left")
         .withColumn("base_failed", base_failed)
         .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(too_far, F.lit(False)))
         .select("document", "doc_id", *counts, "base_failed", "character_distance", "word_distance", "kept")

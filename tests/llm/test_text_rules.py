@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from eventide.llm.license_scan import NOTICES, PHRASES, find_license_spans
@@ -37,6 +39,17 @@ def test_quality_rules_count_repeats(spark, odd_docs, odd_rows, no_docs):
     assert apply_quality_rules(no_docs).count() == 0
 
 
+def test_quality_rules_reject_unusual_words_and_punctuation(spark):
+    # Invented texts: ordinary ones, one of made-up words, and one full of stray punctuation.
+    pool = "the river of north and boats to hill is town high days clocks noon old garden bridge winter letter stone".split()
+    drawn = random.Random(5)
+    texts = [" ".join(drawn.choices(pool, k=200)) + "." for _ in range(60)]
+    texts.append(" ".join("".join(drawn.choices("etaoinshrdlu", k=5)) for _ in range(200)) + ".")
+    texts.append(" ".join(drawn.choices(pool, k=200)).replace("r ", "r ;").replace("n ", "n -"))
+    docs = spark.createDataFrame([(i, text, "en") for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in apply_quality_rules(docs).where("not kept and not base_failed").collect()) == [60, 61]
+
+
 # All addresses, numbers and keys here are made up for the test.
 PRIVATE = {
     1: ("write to é.ann@mail.example.org, or 10.0.0.256 and 10.0.0.25!", ["email:10:31", "ip:51:60"]),
