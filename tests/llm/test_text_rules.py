@@ -78,3 +78,13 @@ def test_perplexity_separates_noise_from_text(spark, odd_docs, odd_rows):
     judged = filter_by_perplexity(odd_docs.unionByName(noise), labels).collect()
     assert len(judged) == len(odd_rows) + 1
     assert [r.doc_id for r in judged if not r["kept"] and r.lang == "en"] == [900]
+
+
+def test_a_rare_language_keeps_all_its_trusted_documents(spark):
+    # Invented texts of random letters, each with a share of digits of its own; one in 2,000 is Danish.
+    letters = "translate(repeat(sha2(cast(id as string), 256), 4), '0123456789', 'etaoinshrd')"
+    text = f"concat({letters}, repeat('7 ', cast(id div 2000 as int)))"
+    docs = spark.range(60_000).selectExpr("id as doc_id", f"{text} as text", "if(id % 2000 = 0, 'da', 'en') as lang")
+    labels = docs.selectExpr("doc_id", "1 as quality", "0 as toxic")
+    danish = filter_by_perplexity(docs, labels).where("lang = 'da'")
+    assert danish.count() == 30 and danish.where("not kept").count() == 0
