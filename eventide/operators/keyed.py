@@ -51,6 +51,38 @@ def count_windows(
     return groups.select(*cols)
 
 
+def count_windows_with_expiry(
+    df: DataFrame,
+    ttl_ms: int,
+    key: str = "sensor_id",
+    order: str = "seq",
+    value: str = "reading",
+    time_col: str = "arrival_ts",
+    size: int = 3,
+) -> DataFrame:
+    """Mean of every ``size`` non-null values of a key, where a long silence drops the open group.
+
+    A value more than ``ttl_ms`` after the one before it starts a new group.  Returns ``key``,
+    ``last_<order>`` (of the group's last value) and ``avg``.
+    """
+    values = df.where(F.col(value).isNotNull()).select(key, order, value, F.unix_micros(time_col).alias("_time"))
+    placed = ordered_scan(values, [order], value, partition_by=key).select(*values.columns, F.col("scan_count").alias("_place"))
+    # Joined by key and place, the value before each one is found without gathering a key.
+    before = placed.select(F.col(key).alias("_key"), (F.col("_place") + 1).alias("_next"), F.col("_time").alias("_last_time"))
+    follows = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_place") == F.col("_next"))
+    is_late = F.col("_time") - F.col("_last_time") > ttl_ms * 1000
+    started = placed.join(before, follows, "left").select(
+        key, order, value, "_place", F.when(is_late, F.col("_place")).otherwise(1).alias("_start")
+    )
+    numbered = ordered_scan(started, [order], "_start", partition_by=key)
+    return (
+        numbered.groupBy(key, F.col("scan_max").alias("_run"), F.expr(f"(_place - scan_max) div {int(size)}").alias("_group"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.max(order).alias(f"last_{order}"), F.sum(value).alias("_total"))
+        .where(F.col("_n") == size)
+        .select(key, f"last_{order}", (F.col("_total").cast("double") / F.lit(float(size))).alias("avg"))
+    )
+
+
 def running_reduce(
     df: DataFrame, key: str = "sensor_id", order: str = "seq", value: str = "reading"
 ) -> DataFrame:

@@ -1,8 +1,9 @@
 """Monitoring jobs that act by the clock: live error counts, latencies, silent sensors.
 
-Each job replays a table as a stream whose clock is the recorded arrival time.  When the
+Most jobs replay a table as a stream whose clock is the recorded arrival time.  When the
 input is exhausted, one tick tells the time at which the replay ends, and everything that
-is over by then is emitted; later data would still be counted.
+is over by then is emitted; later data would still be counted.  ``count_window_average_ttl``
+depends on the order of all readings, so it receives them into a table first.
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
+from eventide.operators.keyed import count_windows_with_expiry
 from eventide.plans.common import run_until_caught_up, table_stream
+from eventide.plans.streams import received
 from eventide.session import new_run_dir
 from eventide.sources.tables import read_table
 from eventide.streaming import clock, jobs
@@ -117,8 +120,5 @@ def service_latency_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_window_average_ttl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Means of three readings per sensor; a group without a reading for 10 minutes is dropped."""
-
-    def build(rows: DataFrame, ticks: DataFrame, delay: str) -> DataFrame:
-        return clock.count_windows_with_expiry(rows, ticks, delay, ttl_ms=600_000)
-
-    return _replay(spark, data_dir, "keyed_readings", "count_window_average_ttl", build, wait_ms=1_000)
+    folder = received(spark, data_dir, "keyed_readings", "count_window_average_ttl")
+    return count_windows_with_expiry(read_table(spark, folder, "keyed_readings"), ttl_ms=600_000)

@@ -153,7 +153,7 @@ def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_table(spark, f"{run}/table", schema)
 
 
-def _received(spark: SparkSession, data_dir: str, table: str, job: str) -> str:
+def received(spark: SparkSession, data_dir: str, table: str, job: str) -> str:
     """Receives ``table`` as a stream and returns the folder that then holds all of it.
 
     A result that depends on the order of the rows is only known once no earlier row can
@@ -167,12 +167,12 @@ def _received(spark: SparkSession, data_dir: str, table: str, job: str) -> str:
 
 def count_window_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count-window averages of three readings per sensor, whatever order the files arrive in."""
-    return readings.count_window_average(spark, _received(spark, data_dir, "keyed_readings", "count_window_average_stream"))
+    return readings.count_window_average(spark, received(spark, data_dir, "keyed_readings", "count_window_average_stream"))
 
 
 def count_window_buffer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count windows of three readings per sensor with the readings, as a stream."""
-    return readings.count_window_buffer(spark, _received(spark, data_dir, "keyed_readings", "count_window_buffer_stream"))
+    return readings.count_window_buffer(spark, received(spark, data_dir, "keyed_readings", "count_window_buffer_stream"))
 
 
 def _with_markers(spark: SparkSession, data_dir: str, table: str, marker_dir: str) -> DataFrame:
@@ -209,8 +209,8 @@ def tumbling_window_listing_stream(spark: SparkSession, data_dir: str) -> DataFr
 
     Each record is judged against the largest event time that arrived before it.
     """
-    received = _received(spark, data_dir, "event_lines", "tumbling_window_listing_stream")
-    return lateness.tumbling_window_listing(spark, received)
+    folder = received(spark, data_dir, "event_lines", "tumbling_window_listing_stream")
+    return lateness.tumbling_window_listing(spark, folder)
 
 
 def event_time_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
 import random
 
-from eventide.operators.keyed import count_windows, first_seen, keyed_map, running_aggregate, running_reduce
+from eventide.operators.keyed import (
+    count_windows,
+    count_windows_with_expiry,
+    first_seen,
+    keyed_map,
+    running_aggregate,
+    running_reduce,
+)
+from eventide.plans.monitoring import count_window_average_ttl
+from eventide.session import shared_dir
 
 # Six (key, value) pairs in arrival order, as in the value-state demo.
 PAIRS = [(1, 3), (1, 7), (2, 4), (1, 5), (2, 3), (2, 5)]
@@ -67,3 +78,29 @@ def test_first_seen(spark):
     df = spark.createDataFrame(rows, "user_id long, action_type string, event_ts timestamp")
     out = sorted((r.user_id, r.first) for r in first_seen(df, ["user_id", "action_type"], "event_ts", "first").collect())
     assert out == [(10, t0), (11, t0)]
+
+
+def test_open_groups_expire_in_a_sensor_that_spans_many_ranges(spark):
+    drawn = random.Random(3)
+    at, rows, expected, group = dt.datetime(2026, 3, 14), [], [], []
+    for seq in range(2_000):
+        pause = drawn.choice([1, 30, 60, 61])
+        at += dt.timedelta(seconds=pause)
+        value = drawn.choice([None, 1, 2, 6])
+        rows.append((seq, 1, value, at))
+        if value is None:
+            continue
+        if group and at - group[-1][1] > dt.timedelta(seconds=60):
+            group = []
+        group.append((value, at))
+        if len(group) == 3:
+            expected.append((1, seq, sum(v for v, _ in group) / 3))
+            group = []
+    readings = spark.createDataFrame(rows, "seq long, sensor_id long, reading long, arrival_ts timestamp")
+    assert sorted(map(tuple, count_windows_with_expiry(readings, ttl_ms=60_000).collect())) == expected
+
+
+def test_expiring_count_windows_hold_no_readings_in_state(spark, small_dir):
+    assert count_window_average_ttl(spark, small_dir).count() > 0
+    runs = glob.glob(f"{shared_dir(spark)}/*/count_window_average_ttl-*/cp")
+    assert runs and not glob.glob(f"{shared_dir(spark)}/*/count_window_average_ttl-*/cp/state")
