@@ -57,6 +57,9 @@ PRIVATE = {
     3: ("call +1 (555) 010-9999 now", ["phone:5:22"]),
     4: ('password=1be5c0de77aa9d12ef and the rest', ["secret:9:27"]),
     5: ("an ordinary sentence about the chapter on passwords", []),
+    6: ("password: correct-horse-battery was ours", ["secret:10:31"]),
+    7: ("secret=QmXtrWvKpLzd here", ["secret:7:19"]),
+    8: ("password: required for every guest", []),
 }
 
 
