@@ -6,16 +6,19 @@ together, and the number of suffixes that share their first words is the phrase'
 
 1. Words are counted.  A phrase is at most as frequent as its rarest word, so a suffix ends
    before the first word that is too rare.
-2. Every suffix goes to the task that its leading words name.  Normally that is one word; as
-   long as the words are so frequent that they would overload a task, one more is taken.
-3. Each task sorts pointers to its suffixes with a three-way quicksort, word by word.  The
+2. Every suffix goes to the group that its leading words name.  Normally that is one word; as
+   long as the words are so frequent that they would overload a group, one more is taken.
+3. Each group sorts pointers to its suffixes with a three-way quicksort, word by word.  The
    middle part of each step holds one phrase and its size is the count.  A part that holds
    too few suffixes is left unsorted.
-4. Phrases are scored against the counts of their parts.
+4. This is done for pairs first.  Longer phrases hold frequent pairs only, so for them a suffix
+   ends before the first pair that is too rare, and most suffixes needn't travel again.
+5. Phrases are scored against the counts of their parts.
 """
 
 from __future__ import annotations
 
+import itertools
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -23,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.session import new_run_dir, write_table
@@ -36,9 +39,12 @@ TOP = 2000
 #: Counters that tell whether a word can be frequent.  Words that share one only let more
 #: suffixes through; the counts stay exact.
 SKETCH_SIZE = 1 << 20
-#: Words cut into suffixes at once, and suffixes that one task sorts.
-WORDS_AT_ONCE = 1 << 20
-SUFFIXES_PER_TASK = 1 << 21
+#: Bits that tell whether a pair can be frequent: so many for each frequent pair, and at most.
+#: Here, too, pairs that share a bit only let more suffixes through.
+BITS_PER_PAIR, MAX_PAIR_BITS = 16, 1 << 28
+#: Words cut into suffixes at once, and suffixes sorted at once.
+WORDS_AT_ONCE = 1 << 21
+SUFFIXES_PER_GROUP = 1 << 22
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(_BREAKS + b"\t", b"\n" * len(_BREAKS) + b" ")
@@ -100,13 +106,17 @@ class _Lexicon(dict):
         return number
 
 
-def _suffixes(numbers: np.ndarray, max_words: int) -> np.ndarray:
-    """One column per suffix of two or more words; what follows a break is 0."""
-    padded = np.concatenate([numbers, np.zeros(max_words, numbers.dtype)])
-    rows = [padded[: len(numbers)]]
+def _suffixes(numbers: np.ndarray, follows: np.ndarray, min_words: int, max_words: int) -> np.ndarray:
+    """One column per suffix of ``min_words`` or more; the places after its end are 0.
+
+    A suffix goes on from a word to the next where ``follows`` says so.
+    """
+    padded, follows = (np.concatenate([part, np.zeros(max_words, part.dtype)]) for part in (numbers, follows))
+    rows = [numbers]
     for ahead in range(1, max_words):
-        rows.append(np.where(rows[-1] > 0, padded[ahead : ahead + len(numbers)], 0))
-    return np.stack(rows)[:, rows[1] > 0]
+        before, after = slice(ahead - 1, ahead - 1 + len(numbers)), slice(ahead, ahead + len(numbers))
+        rows.append(np.where((rows[-1] > 0) & follows[before], padded[after], 0))
+    return np.stack(rows)[:, rows[min_words - 1] > 0]
 
 
 def _counted(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,7 +144,7 @@ def _route(suffixes: np.ndarray, hashes: np.ndarray, is_hot: np.ndarray) -> tupl
 
 
 def _frequent_prefixes(
-    columns: np.ndarray, weights: np.ndarray, hot_words: np.ndarray, min_count: int
+    columns: np.ndarray, weights: np.ndarray, hot_words: np.ndarray, min_count: int, min_words: int
 ) -> Iterator[tuple[np.ndarray, int]]:
     """Sorts pointers to suffixes by a three-way quicksort and yields each frequent phrase.
 
@@ -145,7 +155,7 @@ def _frequent_prefixes(
     while parts:
         rows, depth = parts.pop()
         # Neither the phrases in this part nor what follows them can be frequent.
-        if not len(rows) or (weights[rows].sum() < min_count and hot_words[rows].max() < max(depth, 2)):
+        if not len(rows) or (weights[rows].sum() < min_count and hot_words[rows].max() < max(depth, min_words)):
             continue
         values = columns[depth, rows]
         pivot = values[len(values) // 2]
@@ -154,36 +164,111 @@ def _frequent_prefixes(
             continue
         same = rows[values == pivot]
         count = int(weights[same].sum())
-        if depth >= 2 and (count >= min_count or hot_words[same[0]] >= depth):
+        if depth >= min_words and (count >= min_count or hot_words[same[0]] >= depth):
             yield columns[: depth + 1, same[0]], count
         if depth + 1 < len(columns):
             parts.append((same, depth + 1))
 
 
-def _count_phrases(docs: DataFrame, sketch: np.ndarray, n_words: int, min_count: int, max_words: int) -> DataFrame:
-    """``lang, phrase, count`` of all phrases of two or more words that are frequent enough."""
+def _packed(target: int, lang: str, texts: pa.Array, suffixes: np.ndarray, extra: np.ndarray) -> tuple:
+    """Suffixes of one group in a compact form: their words once, and small numbers for each."""
+    used, numbers = np.unique(suffixes, return_inverse=True)
+    table = np.concatenate([numbers.reshape(suffixes.shape), extra]).astype("<i4")
+    # Bytes of equal rank lie together, so the many zeros vanish.
+    planes = table.reshape(-1).view(np.uint8).reshape(-1, 4).T.tobytes()
+    return target, lang, texts.take(pa.array(used)), suffixes.shape[1], pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, n_rows: int, n_suffixes: int) -> np.ndarray:
+    planes = pa.decompress(data, decompressed_size=4 * n_rows * n_suffixes, codec="zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<i4").reshape(n_rows, n_suffixes)
+
+
+PACKED = pa.schema([("target", pa.int64()), ("lang", pa.string()), ("words", pa.list_(pa.string())), ("n_suffixes", pa.int64()), ("suffixes", pa.binary())])
+
+
+def _sorted_counts(rows: pa.Table, min_count: int, min_words: int, max_words: int) -> Iterator[pa.RecordBatch]:
+    """``lang, phrase, count`` of the phrases in all packed suffixes of one group."""
+    langs = rows["lang"].combine_chunks().dictionary_encode()
+    lists = rows["words"].combine_chunks()
+    words = lists.flatten().dictionary_encode()
+    numbers, ends = words.indices.to_numpy(), np.cumsum(pc.list_value_length(lists).to_numpy())
+    columns = np.zeros((max_words + 3, pc.sum(rows["n_suffixes"]).as_py()), np.int32)
+    start = 0
+    for place, (end, size, data) in enumerate(zip(ends, rows["n_suffixes"].to_pylist(), rows["suffixes"])):
+        table = _unpacked(data.as_py(), max_words + 2, size)
+        here = numbers[end - len(lists[place]) : end]
+        columns[0, start : start + size] = langs.indices[place].as_py() + 1
+        columns[1 : max_words + 1, start : start + size] = here[table[:max_words]]
+        columns[max_words + 1 :, start : start + size] = table[max_words:]
+        start += size
+    # The first word of every list is the empty one, which stands for the end of a suffix.
+    found: list[tuple[str, str, int]] = []
+    for phrase, count in _frequent_prefixes(columns[: max_words + 1], columns[-1].astype(np.int64), columns[-2], min_count, min_words):
+        text = " ".join(words.dictionary[int(number)].as_py() for number in phrase[1:])
+        found.append((langs.dictionary[int(phrase[0]) - 1].as_py(), text, count))
+    if found:
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*found)], ["lang", "phrase", "count"])
+
+
+def _pair_place(first: np.ndarray | Column, second: np.ndarray | Column, n_bits: int) -> np.ndarray | Column:
+    """The bit of a pair, from the checksums of its words."""
+    return (first * 1_000_003 + second) % n_bits
+
+
+def _word_code(word: Column) -> Column:
+    return F.crc32(F.concat("lang", F.lit("\t"), word).cast("binary"))
+
+
+def _pair_bits(pairs: DataFrame) -> np.ndarray:
+    """A set of bits, 8 in each byte, in which those of all ``pairs`` are set."""
+    n_bits = 1 << min(max(pairs.count() * BITS_PER_PAIR, 1 << 15).bit_length(), MAX_PAIR_BITS.bit_length() - 1)
+    words = F.split("phrase", " ")
+    place = _pair_place(_word_code(words[0]), _word_code(words[1]), n_bits) + 1
+    parts = pairs.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bits = np.zeros((n_bits >> 15, 1 << 12), np.uint8)
+    for part, held in parts.toLocalIterator():
+        bits[part - 1] = np.frombuffer(held, np.uint8)
+    return bits.reshape(-1)
+
+
+def _count_phrases(
+    docs: DataFrame, sketch: np.ndarray, pair_bits: np.ndarray | None, n_words: int, min_count: int, min_words: int, max_words: int
+) -> DataFrame:
+    """``lang, phrase, count`` of all phrases that have so many words and are frequent enough."""
     spark = docs.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_words // SUFFIXES_PER_TASK))
-    hot_count = n_words // tasks
-    shared_sketch = spark.sparkContext.broadcast(sketch)
+    groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_words // SUFFIXES_PER_GROUP))
+    hot_count = n_words // groups
+    shared = spark.sparkContext.broadcast((sketch, pair_bits))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _Words(shared_sketch.value)
+        sketch, pair_bits = shared.value
+        words = _Words(sketch)
         held: dict[str, list[np.ndarray]] = {}
 
         def taken() -> Iterator[pa.RecordBatch]:
             texts = pa.array(words.texts, pa.binary()).cast(pa.string())
-            counts, hashes = np.array(words.counts), np.array(words.hashes)
+            is_hot, hashes = np.array(words.counts) > hot_count, np.array(words.hashes)
             for lang, numbers in held.items():
-                suffixes = _suffixes(np.concatenate(numbers), max_words)
+                joined = np.concatenate(numbers)
+                follows = np.ones(len(joined) - 1, bool)
+                if pair_bits is not None:
+                    place = _pair_place(hashes[joined[:-1]], hashes[joined[1:]], 8 * len(pair_bits))
+                    follows = (pair_bits[place >> 3] >> (place & 7) & 1).astype(bool)
+                suffixes = _suffixes(joined, np.append(follows, False), min_words, max_words)
                 if not suffixes.shape[1]:
                     continue
                 suffixes, times = _counted(suffixes)
-                route, hot_words = _route(suffixes, hashes, counts > hot_count)
-                parts = [texts.take(pa.array(row, mask=row == 0)) for row in suffixes]
-                joined = pc.binary_join_element_wise(*parts, " ", null_handling="skip")
-                columns = [pa.array(route), pa.array([lang] * len(route), pa.string()), joined, pa.array(hot_words), pa.array(times)]
-                yield pa.RecordBatch.from_arrays(columns, ["route", "lang", "suffix", "hot_words", "times"])
+                route, hot_words = _route(suffixes, hashes, is_hot)
+                target = route % groups
+                order = np.lexsort((suffixes[1], suffixes[0], target))
+                suffixes, extra, target = suffixes[:, order], np.stack([hot_words, times])[:, order], target[order]
+                borders = np.flatnonzero(np.diff(target, prepend=-1, append=-1))
+                for start, end in zip(borders[:-1], borders[1:]):
+                    # An empty suffix comes first, so that number 0 is always the empty word.
+                    padded = [np.pad(part[:, start:end], ((0, 0), (1, 0))) for part in (suffixes, extra)]
+                    row = _packed(int(target[start]), lang, texts, *padded)
+                    yield pa.RecordBatch.from_arrays([pa.array([value], field.type) for value, field in zip(row, PACKED)], schema=PACKED)
             held.clear()
 
         waiting = 0
@@ -199,26 +284,13 @@ def _count_phrases(docs: DataFrame, sketch: np.ndarray, n_words: int, min_count:
         yield from taken()
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches, pa.schema([("lang", pa.string()), ("suffix", pa.string()), ("hot_words", pa.int32()), ("times", pa.int64())]))
-        if not len(table):
-            return
-        langs = table["lang"].combine_chunks().dictionary_encode()
-        split = pc.split_pattern(table["suffix"].combine_chunks().cast(pa.large_string()), " ")
-        words = split.flatten().dictionary_encode()
-        columns = np.zeros((max_words + 1, len(table)), np.int32)
-        columns[0] = langs.indices.to_numpy() + 1
-        lengths = np.diff(split.offsets.to_numpy())
-        place = np.arange(len(words)) - np.repeat(split.offsets.to_numpy()[:-1], lengths)
-        columns[place + 1, np.repeat(np.arange(len(table)), lengths)] = words.indices.to_numpy() + 1
-        found: list[tuple[str, str, int]] = []
-        for numbers, count in _frequent_prefixes(columns, table["times"].to_numpy(), table["hot_words"].to_numpy(), min_count):
-            phrase = " ".join(words.dictionary[int(number) - 1].as_py() for number in numbers[1:])
-            found.append((langs.dictionary[int(numbers[0]) - 1].as_py(), phrase, count))
-        if found:
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*found)], ["lang", "phrase", "count"])
-
-    suffixes = docs.mapInArrow(cut, "route bigint, lang string, suffix string, hot_words int, times bigint")
-    counted = suffixes.repartition(tasks, "route").drop("route").mapInArrow(sort, "lang string, phrase string, count bigint")
+        rows = (batch.slice(i, 1) for batch in batches for i in range(len(batch)))
+        for _, group in itertools.groupby(rows, key=lambda row: row.column(0)[0].as_py()):
+            yield from _sorted_counts(pa.Table.from_batches(group), min_count, min_words, max_words)
+
+    packed = docs.mapInArrow(cut, "target bigint, lang string, words array<string>, n_suffixes bigint, suffixes binary")
+    grouped = packed.repartition(groups, "target").sortWithinPartitions("target")
+    counted = grouped.mapInArrow(sort, "lang string, phrase string, count bigint")
     return counted.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
 
 
@@ -266,13 +338,16 @@ def find_collocations(
     totals = words.groupBy("lang").agg(F.sum("count").alias("n"))
     frequent = words.where(F.col("count") >= min_count)
 
-    counter = F.crc32(F.concat("lang", F.lit("\t"), "phrase").cast("binary")) % SKETCH_SIZE
+    counter = _word_code(F.col("phrase")) % SKETCH_SIZE
     counters = frequent.groupBy(counter.alias("counter")).agg(F.sum("count").alias("count")).toArrow()
     sketch = np.zeros(SKETCH_SIZE, np.int64)
     sketch[counters["counter"].to_numpy()] = counters["count"].to_numpy()
     n_words = words.agg(F.sum("count")).first()[0] or 0
 
-    phrases = write_table(_count_phrases(texts, sketch, n_words, min_count, max_words), f"{folder}/phrases")
+    phrases = write_table(_count_phrases(texts, sketch, None, n_words, min_count, 2, 2), f"{folder}/pairs")
+    if max_words > 2:
+        longer = _count_phrases(texts, sketch, _pair_bits(phrases), n_words, min_count, 3, max_words)
+        phrases = phrases.unionByName(write_table(longer, f"{folder}/longer"))
     scored = _score(phrases, frequent.unionByName(phrases), totals)
 
     # Where a longer phrase is as frequent, so is the one with a single word more.
