@@ -19,10 +19,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from eventide.streaming.keyed_table import KeyedTable
+
 # Time of end-of-input markers: later than any real record.
 END_MARKER_TIME = dt.datetime(2999, 1, 1, tzinfo=dt.timezone.utc)
 END_MARKER_MS = int(END_MARKER_TIME.timestamp() * 1000)
@@ -83,48 +84,18 @@ def batch_writer(path: str):
     return write
 
 
-def _newest_version(spark: SparkSession, path: str, below: int | None = None) -> int | None:
-    """The number of the newest complete version under ``path``, or None."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    root = hadoop.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    names = [status.getPath().getName() for status in fs.listStatus(root)]
-    versions = [int(name.removeprefix("version=")) for name in names if name.startswith("version=")]
-    complete = [v for v in versions if fs.exists(hadoop.Path(f"{path}/version={v}/_SUCCESS"))]
-    return max((v for v in complete if below is None or v < below), default=None)
-
-
 def merge_writer(path: str, keys: list[str]):
     """``foreachBatch`` function that merges changed rows into a table with one row per key.
 
-    Batch N writes ``<path>/version=N``: its own rows, and those of the version before
-    whose keys it doesn't change.  A replayed batch starts from the same version and
-    replaces its earlier attempt.  Readers take the newest complete version with
-    :func:`current_table`; older ones can be removed once nobody reads them.
+    See :class:`eventide.streaming.keyed_table.KeyedTable`; read it with :func:`current_table`.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # Saved first, so that the stream's state is read and updated once.
-        batch.write.mode("overwrite").parquet(f"{path}/changes={batch_id}")
-        changed = spark.read.schema(batch.schema).parquet(f"{path}/changes={batch_id}")
-        merged = changed
-        previous = _newest_version(spark, path, below=batch_id)
-        if previous is not None:
-            before = spark.read.schema(batch.schema).parquet(f"{path}/version={previous}")
-            new_keys = changed.select(*[F.col(key).alias(f"_changed_{key}") for key in keys])
-            same = [before[key].eqNullSafe(new_keys[f"_changed_{key}"]) for key in keys]
-            merged = changed.unionByName(before.join(new_keys, same, "left_anti"))
-        merged.write.mode("overwrite").parquet(f"{path}/version={batch_id}")
+        KeyedTable(batch.sparkSession, path, batch.schema, keys).merge(batch, batch_id)
 
     return write
 
 
 def current_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The newest complete version that :func:`merge_writer` wrote below ``path``."""
-    version = _newest_version(spark, path)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/version={version}")
+    """The rows that :func:`merge_writer` has left below ``path``."""
+    return KeyedTable(spark, path, schema, []).rows()
