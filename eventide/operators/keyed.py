@@ -51,7 +51,7 @@ def count_windows(
     return groups.select(*cols)
 
 
-def count_windows_with_expiry(
+def expiring_groups(
     df: DataFrame,
     ttl_ms: int,
     key: str = "sensor_id",
@@ -60,10 +60,11 @@ def count_windows_with_expiry(
     time_col: str = "arrival_ts",
     size: int = 3,
 ) -> DataFrame:
-    """Mean of every ``size`` non-null values of a key, where a long silence drops the open group.
+    """Groups of up to ``size`` non-null values of a key, where a long silence ends the open group.
 
     A value more than ``ttl_ms`` after the one before it starts a new group.  Returns ``key``,
-    ``last_<order>`` (of the group's last value) and ``avg``.
+    ``n`` values, their ``total``, ``last_<order>`` and ``last_time`` (in microseconds) of the
+    last one, and ``items`` with all of them.
     """
     values = df.where(F.col(value).isNotNull()).select(key, order, value, F.unix_micros(time_col).alias("_time"))
     placed = ordered_scan(values, [order], value, partition_by=key).select(*values.columns, F.col("scan_count").alias("_place"))
@@ -72,17 +73,36 @@ def count_windows_with_expiry(
     follows = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_place") == F.col("_next"))
     is_late = F.col("_time") - F.col("_last_time") > ttl_ms * 1000
     started = placed.join(before, follows, "left").select(
-        key, order, value, "_place", F.when(is_late, F.col("_place")).otherwise(1).alias("_start")
+        *values.columns, "_place", F.when(is_late, F.col("_place")).otherwise(1).alias("_start")
     )
     numbered = ordered_scan(started, [order], "_start", partition_by=key)
     return (
         numbered.groupBy(key, F.col("scan_max").alias("_run"), F.expr(f"(_place - scan_max) div {int(size)}").alias("_group"))
-        .agg(F.count(F.lit(1)).alias("_n"), F.max(order).alias(f"last_{order}"), F.sum(value).alias("_total"))
-        .where(F.col("_n") == size)
-        .select(key, f"last_{order}", (F.col("_total").cast("double") / F.lit(float(size))).alias("avg"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(value).alias("total"),
+            F.max(order).alias(f"last_{order}"),
+            F.max_by("_time", order).alias("last_time"),
+            F.array_sort(F.collect_list(F.struct(order, value, "_time"))).alias("items"),
+        )
+        .drop("_run", "_group")
     )
 
 
+def count_windows_with_expiry(
+    df: DataFrame,
+    ttl_ms: int,
+    key: str = "sensor_id",
+    order: str = "seq",
+    value: str = "reading",
+    time_col: str = "arrival_ts",
+    size: int = 3,
+) -> DataFrame:
+    """``key``, ``last_<order>`` and ``avg`` of the full groups of :func:`expiring_groups`."""
+    groups = expiring_groups(df, ttl_ms, key, order, value, time_col, size).where(F.col("n") == size)
+    return groups.select(key, f"last_{order}", (F.col("total").cast("double") / F.lit(float(size))).alias("avg"))
+
+
 def running_reduce(
     df: DataFrame, key: str = "sensor_id", order: str = "seq", value: str = "reading"
 ) -> DataFrame:
@@ -127,14 +147,3 @@ def keyed_map(df: DataFrame, key: str, sub_key: str, id_col: str, map_name: str,
 def first_seen(df: DataFrame, keys: Sequence[str], ts_col: str, name: str) -> DataFrame:
     """One row per distinct ``keys`` with the earliest ``ts_col``."""
     return df.groupBy(*keys).agg(F.min(ts_col).alias(name))
-
-
-def dedupe_copies(df: DataFrame, id_col: str) -> DataFrame:
-    """Keep one row per ``id_col``; rows sharing an id are copies of one record."""
-    return df.dropDuplicates([id_col])
-
-
-def latest_by(df: DataFrame, key: str, order: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
-    """Per key, the values of the row that is last in ``order`` (ties must not occur)."""
-    latest = F.max_by(F.struct(*value_cols), F.struct(*order))
-    return df.groupBy(key).agg(latest.alias("_latest")).select(key, "_latest.*")

@@ -81,6 +81,7 @@ JOBS: dict[str, Job] = {
     "order_status_upsert": streams.order_status_upsert,
     "count_window_average_stream": streams.count_window_average_stream,
     "count_window_buffer_stream": streams.count_window_buffer_stream,
+    "pending_count_windows": streams.pending_count_windows,
     "sliding_word_count_stream": streams.sliding_word_count_stream,
     "tumbling_window_listing_stream": streams.tumbling_window_listing_stream,
     "event_time_count_stream": streams.event_time_count_stream,

@@ -2,8 +2,7 @@
 
 Most jobs replay a table as a stream whose clock is the recorded arrival time.  When the
 input is exhausted, one tick tells the time at which the replay ends, and everything that
-is over by then is emitted; later data would still be counted.  ``count_window_average_ttl``
-depends on the order of all readings, so it receives them into a table first.
+is over by then is emitted; later data would still be counted.
 """
 
 from __future__ import annotations
@@ -15,12 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
-from eventide.operators.keyed import count_windows_with_expiry
 from eventide.plans.common import run_until_caught_up, table_stream
-from eventide.plans.streams import received
+from eventide.plans.streams import run_in_order
 from eventide.session import new_run_dir
 from eventide.sources.tables import read_table
-from eventide.streaming import clock, jobs
+from eventide.streaming import clock, in_order, jobs
 from eventide.streaming.runner import append_end_marker, marker_stream
 
 TICKS = StructType([StructField("arrival_ts", TimestampType())])
@@ -120,5 +118,8 @@ def service_latency_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_window_average_ttl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Means of three readings per sensor; a group without a reading for 10 minutes is dropped."""
-    folder = received(spark, data_dir, "keyed_readings", "count_window_average_ttl")
-    return count_windows_with_expiry(read_table(spark, folder, "keyed_readings"), ttl_ms=600_000)
+    run = new_run_dir(spark, "count_window_average_ttl")
+    step = in_order.expiring_count_windows_step(run, ttl_ms=600_000)
+    run_in_order(spark, data_dir, "keyed_readings", ["seq", "unix_micros(arrival_ts)"], run, step)
+    groups = spark.read.schema("sensor_id bigint, last_seq bigint, n bigint, total bigint").parquet(f"{run}/groups")
+    return groups.where("n = 3").select("sensor_id", "last_seq", (F.col("total").cast("double") / 3.0).alias("avg"))

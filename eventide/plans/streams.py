@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventide.plans import lateness, readings
 from eventide.plans.common import run_until_caught_up, stream_parse_event_lines, table_stream
 from eventide.plans.corpus import EXCERPT_DRAWS, EXCERPT_SEED
 from eventide.plans.words import sliding_word_counts
 from eventide.session import new_run_dir
 from eventide.sources.corpus import corpus_excerpts
-from eventide.sources.tables import read_table, schema_of, table_path
-from eventide.streaming import jobs
+from eventide.sources.tables import read_table, schema_of
+from eventide.streaming import in_order, jobs
 from eventide.streaming.runner import (
     END_MARKER_TIME,
     append_end_marker,
@@ -153,26 +152,41 @@ def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_table(spark, f"{run}/table", schema)
 
 
-def received(spark: SparkSession, data_dir: str, table: str, job: str) -> str:
-    """Receives ``table`` as a stream and returns the folder that then holds all of it.
+def run_in_order(spark: SparkSession, data_dir: str, table: str, columns: list[str], run: str, step: in_order.Step) -> None:
+    """Reads ``table`` as a stream to its end and hands its rows to ``step`` in the order of ``columns``."""
+    bound = in_order.until_all_files(read_table(spark, data_dir, table), columns, run)
+    run_until_caught_up(in_order.process_in_order(table_stream(spark, data_dir, table), columns, run, bound, step), spark)
 
-    A result that depends on the order of the rows is only known once no earlier row can
-    come.  Arriving files are in no order, so rows are kept in a table, exactly once and
-    across restarts, until the input ends.
-    """
+
+def _count_windows(spark: SparkSession, data_dir: str, job: str) -> str:
     run = new_run_dir(spark, job)
-    run_until_caught_up(jobs.copy_stream(table_stream(spark, data_dir, table), table_path(f"{run}/in", table), f"{run}/cp"), spark)
-    return f"{run}/in"
+    run_in_order(spark, data_dir, "keyed_readings", ["seq"], run, in_order.count_windows_step(run))
+    return run
 
 
 def count_window_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count-window averages of three readings per sensor, whatever order the files arrive in."""
-    return readings.count_window_average(spark, received(spark, data_dir, "keyed_readings", "count_window_average_stream"))
+    """Count-window averages of three readings per sensor, with the open groups kept as state."""
+    run = _count_windows(spark, data_dir, "count_window_average_stream")
+    return in_order.complete_groups(spark, run).select("sensor_id", "group_index", "avg")
 
 
 def count_window_buffer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count windows of three readings per sensor with the readings, as a stream."""
-    return readings.count_window_buffer(spark, received(spark, data_dir, "keyed_readings", "count_window_buffer_stream"))
+    return in_order.complete_groups(spark, _count_windows(spark, data_dir, "count_window_buffer_stream"))
+
+
+PENDING_COUNT_WINDOWS_SQL = """WITH r AS (
+  SELECT sensor_id, reading, row_number() OVER (PARTITION BY sensor_id ORDER BY seq) AS place,
+         count(*) OVER (PARTITION BY sensor_id) AS n
+  FROM keyed_readings WHERE reading IS NOT NULL)
+SELECT sensor_id, count(*) AS pending, sum(reading)::BIGINT AS pending_sum FROM r WHERE place > n // 3 * 3 GROUP BY sensor_id"""
+
+
+def pending_count_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors whose last group of three readings is incomplete, from the stream's saved state."""
+    pending = in_order.open_groups(spark, _count_windows(spark, data_dir, "pending_count_windows"))
+    total = F.aggregate("readings.reading", F.lit(0).cast("bigint"), lambda total, reading: total + reading)
+    return pending.select("sensor_id", F.size("readings").cast("bigint").alias("pending"), total.alias("pending_sum"))
 
 
 def _with_markers(spark: SparkSession, data_dir: str, table: str, marker_dir: str) -> DataFrame:
@@ -205,12 +219,13 @@ def sliding_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tumbling_window_listing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 3 s window listing under a 10 s watermark over event lines received as a stream.
+    """The 3 s window listing under a 10 s watermark, each window listed when it closes.
 
-    Each record is judged against the largest event time that arrived before it.
+    Each record is judged once, against the largest event time that arrived before it.
     """
-    folder = received(spark, data_dir, "event_lines", "tumbling_window_listing_stream")
-    return lateness.tumbling_window_listing(spark, folder)
+    run = new_run_dir(spark, "tumbling_window_listing_stream")
+    run_in_order(spark, data_dir, "event_lines", ["unix_micros(arrival_ts)"], run, in_order.window_listing_step(run))
+    return in_order.window_listings(spark, run, input_has_ended=True)
 
 
 def event_time_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -159,47 +159,3 @@ def process_closed_windows(
         F.col("_key").alias(key),
         *found.columns[2:],
     )
-
-
-def count_windows_with_expiry(readings: DataFrame, ticks: DataFrame, delay: str, ttl_ms: int, size: int = 3) -> DataFrame:
-    """``sensor_id, last_seq, avg`` of every ``size`` readings of a sensor, in ``seq`` order.
-
-    A group that gets no reading for over ``ttl_ms`` is dropped, by the clock alone if need
-    be.  Null readings are skipped.  A sensor's readings must arrive in ``seq`` order up to
-    ``delay``: they wait in the state until no earlier one can come.
-    """
-
-    def update(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        clock = state.getCurrentWatermarkMs()
-        n_open, *known = state.get if state.exists else (0, [], [], [])
-        parts = [[rows[name].to_numpy(np.int64) for name in ("seq", "ms", "reading")] for rows in batches]
-        seq, ms, reading = (np.concatenate([np.array(k, np.int64), *new]) for k, new in zip(known, list(zip(*parts)) or [()] * 3))
-        # The open group comes first; it is older than everything that still waits.
-        order = np.append(np.arange(n_open), n_open + np.argsort(seq[n_open:], kind="stable"))
-        seq, ms, reading = seq[order], ms[order], reading[order]
-        settled = max(n_open, int(np.searchsorted(ms, clock, "right")))
-        place = np.arange(settled)
-        fresh = np.append(True, np.diff(ms[:settled]) > ttl_ms)[:settled]
-        place -= np.maximum.accumulate(np.where(fresh, place, 0))
-        last = np.flatnonzero(place % size == size - 1)
-        sums = sum((reading[last - back] for back in range(size)), np.zeros(len(last), np.int64))
-        n_open = int(place[-1] + 1) % size if settled else 0
-        if n_open and ms[settled - 1] + ttl_ms < clock:
-            n_open = 0
-        rest = slice(settled - n_open, None)
-        wakes = [int(ms[settled - 1]) + ttl_ms] if n_open else []
-        wakes += [int(ms[settled])] if settled < len(ms) else []
-        values = (n_open, seq[rest].tolist(), ms[rest].tolist(), reading[rest].tolist())
-        _keep(state, values if wakes else None, min(wakes, default=None))
-        yield pd.DataFrame({"sensor_id": group[0], "last_seq": seq[last], "avg": sums / size})
-
-    values = with_clock(readings.where("reading is not null"), ticks, delay)
-    return values.select("sensor_id", "seq", "reading", "arrival_ts", F.unix_millis("arrival_ts").alias("ms")).groupBy(
-        "sensor_id"
-    ).applyInPandasWithState(
-        update,
-        "sensor_id bigint, last_seq bigint, avg double",
-        "n_open int, seq array<bigint>, ms array<bigint>, reading array<bigint>",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )

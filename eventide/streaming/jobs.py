@@ -13,13 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.functions.text import word_tokens
 from eventide.operators.keyed import normalized_label
 from eventide.operators.parse import accepted, classify_event_lines
 from eventide.operators.watermarks import clock_watermark_count
-from eventide.operators.windows import listing, record_text
 from eventide.streaming.runner import batch_writer, merge_writer
 
 
@@ -159,58 +157,6 @@ def order_status_stream(events: DataFrame, table_path: str, checkpoint: str) ->
     )
 
 
-def count_window_updater(size: int, keep_values: bool):
-    """Per-sensor state update for count windows (self-contained for Python workers).
-
-    The state is the next group number and the pending group's readings (fewer than
-    ``size``), so a restart in the middle of a group loses nothing.
-    """
-
-    def update(key, chunks, state):
-        import numpy as np
-        import pandas as pd
-
-        batch = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
-        next_group, pending = state.get if state.exists else (0, [])
-        values = np.concatenate([np.asarray(pending, dtype=np.int64), batch["reading"].to_numpy(dtype=np.int64)])
-        complete = len(values) // size
-        groups = values[: complete * size].reshape(complete, size)
-        out = {
-            "sensor_id": np.full(complete, key[0], dtype=np.int64),
-            "group_index": next_group + np.arange(complete, dtype=np.int64),
-        }
-        if keep_values:
-            out["readings"] = [row.tolist() for row in groups]
-        out["avg"] = groups.sum(axis=1).astype(np.float64) / float(size)
-        state.update((next_group + complete, values[complete * size :].tolist()))
-        yield pd.DataFrame(out)
-
-    return update
-
-
-def count_window_average_stream(
-    readings: DataFrame, out_path: str, checkpoint: str, size: int = 3, keep_values: bool = False
-) -> DataStreamWriter:
-    """Mean of every ``size`` consecutive non-null readings per sensor, in ``seq`` order.
-
-    The state per sensor is the next group number and the buffered readings of the
-    pending group; it survives restarts in the checkpoint, also in the middle of a
-    group.  With ``keep_values`` each output row also carries the group's readings.
-    Within a micro-batch a sensor's readings are sorted by ``seq``; ``seq`` must rise
-    between batches.
-    """
-    values = readings.where(F.col("reading").isNotNull()).select("sensor_id", "seq", "reading")
-    columns = "sensor_id long, group_index long, " + ("readings array<long>, " if keep_values else "") + "avg double"
-    averages = values.groupBy("sensor_id").applyInPandasWithState(
-        count_window_updater(size, keep_values),
-        outputStructType=columns,
-        stateStructType="next_group long, pending array<long>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return _file_sink(averages, out_path, checkpoint)
-
-
 def sliding_word_count_stream(
     lines: DataFrame,
     out_path: str,
@@ -237,64 +183,6 @@ def sliding_word_count_stream(
     )
 
 
-def window_listing_stream(
-    lines: DataFrame, out_path: str, checkpoint: str, delay: str = "10 seconds", size: str = "3 seconds"
-) -> DataStreamWriter:
-    """Per key and tumbling event-time window, its records listed in arrival order.
-
-    Spark's watermark trails the largest event time by ``delay``; windows are appended
-    once closed, and records behind the watermark are dropped from closed windows.
-    """
-    records = accepted(classify_event_lines(lines, "raw")).withWatermark("event_ts", delay)
-    text = record_text(F.col("key"), F.col("event_ms"))
-    listed = records.groupBy("key", F.window("event_ts", size).alias("w")).agg(
-        F.count(F.lit(1)).alias("n_records"), listing([F.col("arrival_ts"), F.col("line_id")], text).alias("listing")
-    )
-    return _file_sink(
-        listed.select(
-            "key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_records", "listing"
-        ),
-        out_path,
-        checkpoint,
-    )
-
-
-def clock_count_stream(
-    lines: DataFrame,
-    out_path: str,
-    checkpoint: str,
-    lag_ms: int = 0,
-    size_ms: int = 10_000,
-    slide_ms: int = 5_000,
-) -> DataStreamWriter:
-    """Event-time sliding counts per key where the clock at arrival is the watermark.
-
-    Each (record, window) pair counts only if the window was still open when the record
-    arrived.  Future-dated records are set aside first, because they would pull Spark's
-    own watermark (used here only to close state) past the clock.
-    """
-    records = accepted(classify_event_lines(lines, "normalized"))
-    on_time_clock = records.where(F.col("event_ms") <= F.unix_millis("arrival_ts"))
-    first_start = F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(slide_ms))
-    starts = F.sequence(first_start - F.lit(size_ms - slide_ms), first_start, F.lit(slide_ms))
-    pairs = on_time_clock.select("key", "arrival_ts", F.explode(starts).alias("start_ms")).where(
-        F.col("start_ms") + F.lit(size_ms - 1) > F.unix_millis("arrival_ts") - F.lit(lag_ms)
-    )
-    counts = (
-        pairs.withColumn("window_start", F.timestamp_millis("start_ms"))
-        .withWatermark("window_start", f"{size_ms + lag_ms} milliseconds")
-        .groupBy("window_start", "key")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .select(
-            "window_start",
-            (F.col("window_start") + F.expr(f"INTERVAL {size_ms} MILLISECONDS")).alias("window_end"),
-            "key",
-            "cnt",
-        )
-    )
-    return _file_sink(counts, out_path, checkpoint)
-
-
 def clock_partial_counts_stream(lines: DataFrame, out_path: str, checkpoint: str, lag_ms: int = 0) -> DataStreamWriter:
     """Event-time sliding counts per key and micro-batch, the clock at arrival as watermark.
 

@@ -61,17 +61,3 @@ def test_a_silent_sensor_raises_one_alert_per_silence(spark, scratch_dir):
     feed.add([(1, 4, 1, _at(300))])
     feed.tick(400)
     assert feed.results() == [(1, _at(60), _at(120)), (1, _at(300), _at(360)), (2, _at(60), _at(120))]
-
-
-def test_an_open_group_expires_and_others_go_on_after_a_restart(spark, scratch_dir):
-    feed = Feed(spark, scratch_dir, READINGS, lambda rows, ticks: clock.count_windows_with_expiry(rows, ticks, "1 second", 60_000))
-    feed.add([(1, 1, 3, _at(0)), (1, 2, 6, _at(10)), (2, 3, 1, _at(10))])
-    feed.tick(20)
-    assert feed.results() == []
-    feed.add([(1, 4, 9, _at(70)), (1, 5, 1, _at(70))])
-    feed.tick(90)
-    assert feed.results() == [(1, 4, 6.0)]
-    # Sensor 2 waited too long: its first reading is in no group.
-    feed.add([(2, 6, 1, _at(100)), (2, 7, 2, _at(101)), (2, 8, 6, _at(102))])
-    feed.tick(120)
-    assert feed.results() == [(1, 4, 6.0), (2, 8, 3.0)]

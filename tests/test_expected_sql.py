@@ -75,6 +75,7 @@ CASES = {
     "order_status_upsert": (streams.order_status_upsert, streams.ORDER_STATUS_UPSERT_SQL),
     "count_window_average_stream": (streams.count_window_average_stream, readings.COUNT_WINDOW_AVERAGE_SQL),
     "count_window_buffer_stream": (streams.count_window_buffer_stream, readings.COUNT_WINDOW_BUFFER_SQL),
+    "pending_count_windows": (streams.pending_count_windows, streams.PENDING_COUNT_WINDOWS_SQL),
     "sliding_word_count_stream": (streams.sliding_word_count_stream, words.SLIDING_WORD_COUNT_SQL),
 }
 

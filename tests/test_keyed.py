@@ -102,5 +102,5 @@ def test_open_groups_expire_in_a_sensor_that_spans_many_ranges(spark):
 
 def test_expiring_count_windows_hold_no_readings_in_state(spark, small_dir):
     assert count_window_average_ttl(spark, small_dir).count() > 0
-    runs = glob.glob(f"{shared_dir(spark)}/*/count_window_average_ttl-*/cp")
-    assert runs and not glob.glob(f"{shared_dir(spark)}/*/count_window_average_ttl-*/cp/state")
+    runs = glob.glob(f"{shared_dir(spark)}/*/count_window_average_ttl-*/checkpoint")
+    assert runs and not glob.glob(f"{shared_dir(spark)}/*/count_window_average_ttl-*/checkpoint/state")

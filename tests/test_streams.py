@@ -8,13 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
-
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventide.streaming import jobs
-from eventide.streaming.runner import END_MARKER_MS, END_MARKER_TIME, append_end_marker, current_table, marker_stream
+from eventide.streaming.runner import END_MARKER_TIME, append_end_marker, current_table, marker_stream
 from eventide.streaming.runner import run_until_caught_up
 
 T0 = dt.datetime(2026, 3, 14, 8, 0, 0)
@@ -35,31 +32,6 @@ def _stream(spark, folder, schema):
 READINGS = "seq long, sensor_id long, reading long, arrival_ts timestamp"
 
 
-@pytest.mark.parametrize("keep_values", [False, True])
-def test_count_window_average_survives_a_restart_mid_group(spark, scratch_dir, keep_values):
-    pairs = [(1, 3), (1, 7), (2, 4), (1, 5), (2, 3), (2, 5), (1, 10), (1, 20), (2, None), (1, 30)]
-    rows = [(seq, key, value, T0) for seq, (key, value) in enumerate(pairs)]
-    src, out, cp = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/cp"
-
-    def run():
-        stream = _stream(spark, src, READINGS)
-        run_until_caught_up(jobs.count_window_average_stream(stream, out, cp, keep_values=keep_values))
-
-    _write_parts(spark, [rows[:2], rows[2:5]], READINGS, src)
-    run()
-    # Sensor 1 completed its first group; sensor 2 waits with two readings in its state.
-    assert [(r.sensor_id, r.avg) for r in spark.read.parquet(out).collect()] == [(1, 5.0)]
-    _write_parts(spark, [rows[5:8]], READINGS, src, start=2)
-    run()
-    _write_parts(spark, [rows[8:]], READINGS, src, start=3)
-    run()
-    got = sorted((r.sensor_id, r.group_index, r.avg) for r in spark.read.parquet(out).collect())
-    assert got == [(1, 0, 5.0), (1, 1, 20.0), (2, 0, 4.0)]
-    if keep_values:
-        buffers = sorted((r.sensor_id, r.group_index, r.readings) for r in spark.read.parquet(out).collect())
-        assert buffers == [(1, 0, [3, 7, 5]), (1, 1, [10, 20, 30]), (2, 0, [4, 3, 5])]
-
-
 def test_upserts_and_dedupe_across_restarts(spark, scratch_dir):
     rows = [(seq, seq % 3, seq * 10 if seq % 4 else None, T0) for seq in range(30)]
     src = f"{scratch_dir}/in"
@@ -151,29 +123,6 @@ def test_restartable_parse_writes_each_line_once(spark, scratch_dir):
     assert [(r.line_id, r.reason) for r in spark.read.parquet(bad).collect()] == [(2, "bad_number")]
 
 
-def test_window_listing_stream_flushes_at_the_end(spark, scratch_dir):
-    schema = "line_id long, channel_id long, arrival_ts timestamp, raw string"
-    events = [1461756862000, 1461756866000, 1461756872000, 1461756873000, 1461756874000, 1461756876000,
-              1461756877000]
-    lines = [(i, 1, T0 + dt.timedelta(seconds=i), f"k,{ms}") for i, ms in enumerate(events)]
-    src, out, cp, markers = (f"{scratch_dir}/{n}" for n in ("in", "out", "cp", "markers"))
-    _write_parts(spark, [[row] for row in lines], schema, src)
-    struct = spark.createDataFrame([], schema).schema
-
-    def build():
-        stream = _stream(spark, src, schema).unionByName(marker_stream(spark, markers, struct))
-        return jobs.window_listing_stream(stream, out, cp)
-
-    run_until_caught_up(build())
-    append_end_marker(spark, markers, {"line_id": -1, "arrival_ts": END_MARKER_TIME,
-                                       "raw": f"end-of-input,{END_MARKER_MS}"}, struct)
-    run_until_caught_up(build())
-    counts = sorted(r.n_records for r in spark.read.parquet(out).collect())
-    assert counts == [1, 1, 1, 2, 2]
-    first = spark.read.parquet(out).where(F.col("n_records") == 1).orderBy("window_start").first()
-    assert first.listing == "[(k,1461756862000)|11:34:22]"
-
-
 def test_text_line_stream_keeps_lines_untouched(spark, scratch_dir):
     from eventide.sources.lines import text_line_stream
 
@@ -228,34 +177,3 @@ def test_keyed_counts_and_distinct_pairs_across_restarts(spark, scratch_dir):
     assert counts == {(10, "view"): 2, (10, "click"): 1, (11, "click"): 1, (12, "share"): 1}
     pairs = sorted((r.user_id, r.action_type) for r in spark.read.parquet(pairs_out).collect())
     assert pairs == [(10, "click"), (10, "view"), (11, "click"), (12, "share")]
-
-
-def test_clock_count_stream_over_arrival_ordered_batches_equals_the_table(spark, small_dir, scratch_dir):
-    from eventide.operators.parse import accepted, classify_event_lines
-    from eventide.operators.watermarks import clock_watermark_count
-    from eventide.sources.tables import read_table, schema_of
-
-    lines = read_table(spark, small_dir, "event_lines")
-    quartile = F.ntile(4).over(Window.orderBy("arrival_ts", "line_id"))
-    ordered = lines.withColumn("_q", quartile).collect()
-    src = f"{scratch_dir}/in"
-    chunks = [[tuple(r[:4]) for r in ordered if r["_q"] == q] for q in range(1, 5)]
-    _write_parts(spark, chunks, schema_of("event_lines"), src)
-    out, cp, markers = f"{scratch_dir}/out", f"{scratch_dir}/cp", f"{scratch_dir}/markers"
-
-    def build():
-        stream = _stream(spark, src, schema_of("event_lines")).unionByName(
-            marker_stream(spark, markers, schema_of("event_lines"))
-        )
-        return jobs.clock_count_stream(stream, out, cp)
-
-    run_until_caught_up(build())
-    append_end_marker(
-        spark, markers, {"line_id": -1, "arrival_ts": END_MARKER_TIME, "raw": f"end-of-input,{END_MARKER_MS}"},
-        schema_of("event_lines"),
-    )
-    run_until_caught_up(build())
-    records = accepted(classify_event_lines(lines, "normalized"))
-    on_clock = records.where(F.col("event_ms") <= F.unix_millis("arrival_ts"))
-    expected = clock_watermark_count(on_clock, ["key"]).select("window_start", "window_end", "key", "cnt")
-    assert sorted(spark.read.parquet(out).collect()) == sorted(expected.collect())
