@@ -20,6 +20,12 @@ def millis_to_timestamp(ms: Column) -> Column:
     return F.when(ms.between(-_MAX_TIMESTAMP_MS, _MAX_TIMESTAMP_MS), F.timestamp_millis(ms))
 
 
+def difference(a: Column, b: Column) -> Column:
+    """``a - b`` for 64-bit numbers; a result beyond 64 bits becomes the nearest number within."""
+    beyond = F.when(a > b, F.lit(2**63 - 1)).otherwise(F.lit(-(2**63)))
+    return F.coalesce(F.try_subtract(a, b), F.when(a.isNotNull() & b.isNotNull(), beyond))
+
+
 def hms_utc(ms: Column) -> Column:
     """Time of day in UTC as ``HH:mm:ss`` for epoch milliseconds (also before 1970)."""
     of_day = F.pmod(ms, F.lit(_MS_PER_DAY))

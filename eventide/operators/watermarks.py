@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.scan import SCAN_COLUMNS, ordered_scan
-from eventide.operators.windows import with_window
+from eventide.operators.windows import with_tumbling_window, with_window
 
 ARRIVAL_ORDER = ("arrival_ts", "line_id")
 
@@ -67,18 +67,18 @@ def flag_late_tumbling(
     records: DataFrame,
     size: str = "3 seconds",
     delay_ms: int = 10_000,
-    time_col: str = "event_ts",
     num_ranges: int | None = None,
 ) -> DataFrame:
     """Flag each record that arrives after its tumbling event-time window has closed.
 
-    Adds ``window_start``, ``window_end``, ``watermark_ms`` (the watermark in force when
-    the record arrives) and ``is_late``.
+    Adds ``window_start``, ``window_end``, ``window_last_ms`` (see
+    :func:`eventide.operators.windows.with_tumbling_window`), ``watermark_ms`` (the watermark
+    in force when the record arrives) and ``is_late``.
     """
     marked = bounded_disorder_watermark(records, delay_ms, num_ranges=num_ranges)
     return (
-        with_window(marked, time_col, size)
-        .withColumn("is_late", closed_by(F.col("window_end"), F.col("watermark_before_ms")))
+        with_tumbling_window(marked, size)
+        .withColumn("is_late", F.col("window_last_ms") <= F.col("watermark_before_ms"))
         .drop("max_event_ms", "watermark_ms")
         .withColumnRenamed("watermark_before_ms", "watermark_ms")
     )
@@ -97,8 +97,8 @@ def late_counts_by_delay(
     """
     marked = ordered_scan(records, list(ARRIVAL_ORDER), "event_ms", num_ranges=num_ranges)
     prev_max = F.greatest(F.coalesce(F.col("scan_prev_max"), F.lit(0).cast("bigint")), F.lit(0).cast("bigint"))
-    # End of the tumbling window holding event_ms (epoch-aligned, half-open), minus 1 ms.
-    last_ms = F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(size_ms)) + F.lit(size_ms - 1)
+    marked = with_tumbling_window(marked, f"{size_ms} milliseconds")
+    last_ms = F.col("window_last_ms")
     aggs = [F.count(F.lit(1)).alias("records")] + [
         F.sum(F.when(last_ms <= prev_max - F.lit(d), 1).otherwise(0)).alias(f"late_{i}")
         for i, d in enumerate(delays_ms)

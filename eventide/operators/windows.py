@@ -15,10 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.timefmt import hms_utc
+from eventide.functions.timefmt import hms_utc, millis_to_timestamp
 
 
 def with_window(df: DataFrame, time_col: str, size: str, slide: str | None = None) -> DataFrame:
@@ -33,6 +34,23 @@ def with_window(df: DataFrame, time_col: str, size: str, slide: str | None = Non
     )
 
 
+def with_tumbling_window(df: DataFrame, size: str, event_ms: str = "event_ms") -> DataFrame:
+    """Adds the tumbling window of a time in milliseconds, for any 64-bit number.
+
+    ``window_last_ms`` is the window's last millisecond.  ``window_start`` and ``window_end``
+    are null where they lie beyond the range of timestamps; no row is lost.
+    """
+    size_ms = pd.Timedelta(size) // pd.Timedelta(milliseconds=1)
+    ms = F.col(event_ms)
+    last = F.coalesce(F.try_add(ms, size_ms - 1 - F.pmod(ms, F.lit(size_ms))), F.lit(2**63 - 1))
+    return df.withColumn("window_last_ms", last).withColumns(
+        {
+            "window_start": millis_to_timestamp(F.try_subtract(F.col("window_last_ms"), F.lit(size_ms - 1))),
+            "window_end": millis_to_timestamp(F.try_add(F.col("window_last_ms"), F.lit(1))),
+        }
+    )
+
+
 def window_aggregate(
     df: DataFrame,
     time_col: str,

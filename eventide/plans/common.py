@@ -17,17 +17,23 @@ _RECORD_COLUMNS = ("line_id", "channel_id", "arrival_ts", "key", "event_ms", "ev
 
 
 def parse_event_table(spark: SparkSession, data_dir: str, mode: str, path: str) -> None:
-    """Parse ``event_lines`` once and write every line under ``path`` with its outcome.
+    """Parse ``event_lines`` once and write records and rejected lines into folders of their own.
 
-    ``parse_status`` is ``ok`` for accepted records, a rejection reason (``null_line``,
-    ``too_few_fields``, ``bad_number``) for the quarantined lines, which keep their raw
-    text, or ``dropped`` for lines the ``filtered`` parser skips silently.  The table is
-    not partitioned by outcome: each task writes one file, however rare rejections are.
+    * ``<path>/outcome=record``: the accepted records;
+    * ``<path>/outcome=rejected``: the quarantine, see :func:`quarantine`;
+    * ``<path>/outcome=dropped``: the ids of lines that the ``filtered`` parser skips silently.
     """
     lines = spread(read_table(spark, data_dir, "event_lines"), "line_id")
-    classified = classify_event_lines(lines, mode)
-    keep_raw = F.col("parse_status").isin(*REJECT_REASONS)
-    classified.withColumn("raw", F.when(keep_raw, F.col("raw"))).write.parquet(path)
+    is_rejected = F.col("parse_status").isin(*REJECT_REASONS)
+    outcome = F.when(F.col("parse_status") == "ok", "record").when(is_rejected, "rejected").otherwise("dropped")
+    classified = classify_event_lines(lines, mode).withColumn("outcome", outcome)
+    classified.withColumn("raw", F.when(is_rejected, F.col("raw"))).write.partitionBy("outcome").parquet(path)
+
+
+def _with_outcome(spark: SparkSession, path: str, outcome: str) -> DataFrame:
+    """One folder of a parsed table, which is missing if no line had that outcome."""
+    schema = "line_id bigint, channel_id bigint, arrival_ts timestamp, raw string, parse_status string, key string, event_ms bigint, event_ts timestamp, outcome string"
+    return spark.read.schema(schema).parquet(path).where(F.col("outcome") == outcome)
 
 
 def event_records(
@@ -35,24 +41,20 @@ def event_records(
 ) -> DataFrame:
     """Parsed ``event_lines``: ``line_id, channel_id, arrival_ts, key, event_ms, event_ts``.
 
-    The lines are parsed once into a table below the run folder of ``job`` (see
-    :func:`parse_event_table`; its rejected lines are the quarantine, see
-    :func:`quarantine`) and the accepted records are read back from it.  Parsing inline
-    instead would let Catalyst copy the parse into the ``parse_status = 'ok'`` filter and
-    push it below the spreading exchange, so every line would be parsed twice, the first
-    time before the work is spread; writing the table parses each line once, in
-    parallel, and later passes read the narrow result.
+    The lines are parsed once, below the run folder of ``job`` (see :func:`parse_event_table`),
+    and the accepted records are read back.  Parsing inline instead would let Catalyst copy the
+    parse into the filter on its outcome and push it below the spreading exchange, so every
+    line would be parsed twice, the first time before the work is spread.  Later passes read
+    the narrow records only.
     """
     path = f"{new_run_dir(spark, job)}/parsed"
     parse_event_table(spark, data_dir, mode, path)
-    parsed = spark.read.parquet(path)
-    return parsed.where(F.col("parse_status") == "ok").select(*_RECORD_COLUMNS)
+    return _with_outcome(spark, path, "record").select(*_RECORD_COLUMNS)
 
 
 def quarantine(spark: SparkSession, parsed_path: str) -> DataFrame:
     """The rejected lines of a parsed table: ``line_id, channel_id, arrival_ts, raw, reason``."""
-    parsed = spark.read.parquet(parsed_path)
-    return parsed.where(F.col("parse_status").isin(*REJECT_REASONS)).select(
+    return _with_outcome(spark, parsed_path, "rejected").select(
         "line_id", "channel_id", "arrival_ts", "raw", F.col("parse_status").alias("reason")
     )
 

@@ -9,6 +9,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.timefmt import difference
 from eventide.operators.parse import classify_event_lines
 from eventide.operators.watermarks import clock_watermark_count, clock_watermark_pairs, input_watermarks
 from eventide.operators.windows import listing, record_text, window_aggregate, window_count
@@ -142,7 +143,15 @@ def _sliding_key_counts(records: DataFrame, time_col: str) -> DataFrame:
 def ordered_arrival_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key, sliding 10 s / 5 s counts at event time, as under perfectly ordered arrival."""
     records = event_records(spark, data_dir, "normalized", job="ordered_arrival_count")
-    return _sliding_key_counts(records, "event_ts")
+    # Times beyond the range of timestamps have windows, too, but no bounds that can be written.
+    # Two windows hold each of them: the one that starts with its 5 s slot, and the one before.
+    slot = F.floor(F.col("event_ms") / F.lit(5_000).cast("decimal(20,0)"))
+    beyond = records.where("event_ts is null").select("key", F.explode(F.array(slot - 1, slot)).alias("slot"))
+    counts = beyond.groupBy("key", "slot").agg(F.count(F.lit(1)).alias("cnt"))
+    unknown = F.lit(None).cast("timestamp")
+    return _sliding_key_counts(records, "event_ts").unionByName(
+        counts.select(unknown.alias("window_start"), unknown.alias("window_end"), "key", "cnt")
+    )
 
 
 def delayed_arrival_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +192,7 @@ def clock_watermark_late_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def future_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records stamped later than their arrival, written to a quarantine table."""
     records = event_records(spark, data_dir, "normalized", job="future_event_quarantine")
-    ahead = F.col("event_ms") - F.unix_millis("arrival_ts")
+    ahead = difference(F.col("event_ms"), F.unix_millis("arrival_ts"))
     future = records.where(ahead > 0).select(
         "line_id", "channel_id", "key", "event_ts", "arrival_ts", ahead.alias("ahead_ms")
     )
@@ -218,7 +227,7 @@ def arrival_delay_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     map-side; with ``accuracy`` 10,000 the rank error is at most 0.01% of the records.
     """
     records = event_records(spark, data_dir, "normalized", job="arrival_delay_quantiles")
-    delay = (F.unix_millis("arrival_ts") - F.col("event_ms")).alias("delay_ms")
+    delay = difference(F.unix_millis("arrival_ts"), F.col("event_ms")).alias("delay_ms")
     q = F.percentile_approx("delay_ms", [0.5, 0.9, 0.99], accuracy)
     return (
         records.select("channel_id", delay)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.timefmt import millis_to_timestamp
+from eventide.functions.timefmt import difference, millis_to_timestamp
 from eventide.operators.scan import ordered_scan
 from eventide.operators.watermarks import bounded_disorder_watermark, flag_late_tumbling, late_counts_by_delay
 from eventide.operators.windows import listing, record_text, with_window
@@ -117,7 +117,7 @@ def watermark_audit(spark: SparkSession, data_dir: str, delay_ms: int = 10_000)
         "event_ms",
         "max_event_ms",
         "watermark_ms",
-        (F.col("max_event_ms") - F.col("event_ms")).alias("behind_ms"),
+        difference(F.col("max_event_ms"), F.col("event_ms")).alias("behind_ms"),
     )
 
 
@@ -165,10 +165,10 @@ def tumbling_window_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     flags = flag_late_tumbling(records, "3 seconds", 10_000)
     kept = flags.where(~F.col("is_late"))
     text = record_text(F.col("key"), F.col("event_ms"))
-    return kept.groupBy("key", "window_start", "window_end").agg(
+    return kept.groupBy("key", "window_last_ms", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("n_records"),
         listing([F.col("arrival_ts"), F.col("line_id")], text).alias("listing"),
-    )
+    ).drop("window_last_ms")
 
 
 def late_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +186,7 @@ def late_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
         "window_start",
         "window_end",
         "watermark_ms",
-        (F.col("watermark_ms") - (F.unix_millis("window_end") - 1)).alias("closed_for_ms"),
+        difference(F.col("watermark_ms"), F.col("window_last_ms")).alias("closed_for_ms"),
     )
     return late
 

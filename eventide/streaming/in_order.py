@@ -24,8 +24,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from eventide.operators.keyed import expiring_groups
 from eventide.operators.parse import parse_event_lines
 from eventide.operators.scan import ordered_scan
-from eventide.operators.watermarks import bounded_disorder_watermark, closed_by
-from eventide.operators.windows import listing, record_text, with_window
+from eventide.operators.watermarks import bounded_disorder_watermark
+from eventide.operators.windows import listing, record_text, with_tumbling_window
 from eventide.session import write_table
 from eventide.streaming.keyed_table import KeyedTable
 
@@ -208,9 +208,10 @@ RECORDS = "line_id bigint, channel_id bigint, arrival_ts timestamp, key string,
 
 def _listed(records: DataFrame) -> DataFrame:
     text = record_text(F.col("key"), F.col("event_ms"))
-    return with_window(records, "event_ts", "3 seconds").groupBy("key", "window_start", "window_end").agg(
+    listed = with_tumbling_window(records, "3 seconds").groupBy("key", "window_last_ms", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("n_records"), listing([F.col("arrival_ts"), F.col("line_id")], text).alias("listing")
     )
+    return listed.drop("window_last_ms")
 
 
 def window_listing_step(folder: str, delay_ms: int = 10_000) -> Step:
@@ -227,12 +228,13 @@ def window_listing_step(folder: str, delay_ms: int = 10_000) -> Step:
         records, bad = parse_event_lines(rows, "raw")
         bad.write.mode("overwrite").parquet(f"{folder}/quarantine/batch_id={batch_id}")
         judge(records, batch_id, lows)
-        judged = with_window(spark.read.parquet(f"{folder}/judged/batch_id={batch_id}"), "event_ts", "3 seconds")
-        in_time = judged.where(~closed_by(F.col("window_end"), F.col("watermark_before_ms"))).select(*[name.split()[0] for name in RECORDS.split(", ")])
-        held = with_window(in_time.unionByName(_in_last_batch(rows, f"{folder}/open", batch_id, RECORDS)), "event_ts", "3 seconds")
+        known = _in_last_batch(rows, f"{folder}/open", batch_id, RECORDS)
+        judged = with_tumbling_window(spark.read.parquet(f"{folder}/judged/batch_id={batch_id}"), "3 seconds")
+        in_time = judged.where("window_last_ms > watermark_before_ms").select(*known.columns)
+        held = with_tumbling_window(in_time.unionByName(known), "3 seconds")
         watermark = spark.read.parquet(f"{folder}/top/batch_id={batch_id}").first()[0] - delay_ms
-        is_closed = closed_by(F.col("window_end"), F.lit(watermark))
-        held.where(~is_closed).drop("window_start", "window_end").write.mode("overwrite").parquet(f"{folder}/open/batch_id={batch_id}")
+        is_closed = F.col("window_last_ms") <= watermark
+        held.where(~is_closed).select(*known.columns).write.mode("overwrite").parquet(f"{folder}/open/batch_id={batch_id}")
         _listed(held.where(is_closed)).write.mode("overwrite").parquet(f"{folder}/listings/batch_id={batch_id}")
 
     return step

@@ -3,6 +3,7 @@ stated in SQL (approximate, seeded or layout results), on the small tables."""
 
 from __future__ import annotations
 
+import glob
 import math
 
 import pytest
@@ -205,3 +206,15 @@ def test_key_skew_report_threshold_and_ranks(spark, small_dir):
     assert [(r.key, r.rank) for r in sorted(report, key=lambda r: r.rank)] == [
         (key, i + 1) for i, (_, _, key) in enumerate(heavy)
     ]
+
+
+def test_each_parser_job_leaves_its_rejected_lines_in_a_folder_of_their_own(spark, small_dir):
+    from eventide.session import shared_dir
+
+    before = set(glob.glob(f"{shared_dir(spark)}/eventide/parse_events_raw-*"))
+    records = events.parse_events_raw(spark, small_dir).count()
+    (run,) = set(glob.glob(f"{shared_dir(spark)}/eventide/parse_events_raw-*")) - before
+    kept = spark.read.parquet(f"{run}/parsed/outcome=rejected")
+    assert kept.where("parse_status = 'ok' or parse_status is null").count() == 0
+    assert kept.count() + records == read_table(spark, small_dir, "event_lines").count()
+    assert kept.count() == common.quarantine(spark, f"{run}/parsed").count()
