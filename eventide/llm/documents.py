@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.session import new_run_dir, write_table
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -37,6 +40,50 @@ def lower_ascii(text: Column) -> Column:
     )
 
 
+#: Size of the filter that tells which rows can have a match in :func:`join_few`.
+ROW_SLOTS = 1 << 20
+
+
+def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a column that tells its rows apart, the same whenever it is read, and its name.
+
+    Rows of Parquet files are told apart by file and place.  Other tables are written first.
+    """
+    key = "_row"
+    while key in docs.columns:
+        key += "_"
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    try:
+        return docs.withColumn(key, place), key
+    except AnalysisException:
+        written = write_table(docs, new_run_dir(docs.sparkSession, "documents"))
+        return written.withColumn(key, place), key
+
+
+def join_few(rows: DataFrame, few: DataFrame, key: str, how: str) -> DataFrame:
+    """Left or left anti join with a table that matches few rows: all others stay where they are.
+
+    A filter of fixed size, which is broadcast, tells which rows can have a match.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(ROW_SLOTS))
+    slots = F.broadcast(few.select(slot.alias("_slot")).distinct())
+    placed = rows.withColumn("_slot", slot)
+    some = placed.join(slots, "_slot", "left_semi").join(few, key, how)
+    return placed.join(slots, "_slot", "left_anti").unionByName(some, allowMissingColumns=True).drop("_slot")
+
+
+def kept_rows(docs: DataFrame, mark: Callable[[DataFrame, Sequence[str]], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``mark(docs, carry)`` keeps (``document``, ``kept``), unchanged.
+
+    Only the places of rejected rows are written, not the documents.
+    """
+    keyed, key = with_row_key(docs)
+    dropped = mark(keyed, [key]).where("not kept").select(F.col(f"document.{key}").alias(key))
+    dropped = write_table(dropped, new_run_dir(docs.sparkSession, "dropped-documents"))
+    rows = keyed.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("document"), key)
+    return join_few(rows, dropped, key, "left_anti").select("document.*")
+
+
 #: A group with at least one in so many of all rows counts as hot; there are at most so many.
 HOT_SHARE = 1000
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
-from eventide.llm.documents import join_groups, wrapped
+from eventide.llm.documents import join_few, join_groups, wrapped
 from eventide.llm.shingles import in_slices, mixed, shingle_sets
 from eventide.session import new_run_dir, write_table
 from eventide.sources.tables import read_table
@@ -265,5 +265,5 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     numbered = wrapped(docs).select("document", F.monotonically_increasing_id().alias("row_id"))
     rows = write_table(numbered, f"{folder}/rows")
     texts = rows.select("row_id", F.col("document.doc_id").alias("doc_id"), F.coalesce("document.text", F.lit("")).alias("text"))
-    dropped = group_near_duplicates(texts).where("not kept").select("row_id")
-    return rows.join(dropped, "row_id", "left_anti").select("document.*")
+    dropped = write_table(group_near_duplicates(texts).where("not kept").select("row_id"), f"{folder}/dropped")
+    return join_few(rows, dropped, "row_id", "left_anti").select("document.*")
