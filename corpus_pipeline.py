@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventide.llm.documents import kept_rows
 from eventide.llm.exact_dedup import mark_exact_duplicates
 from eventide.llm.near_dedup import drop_near_duplicates
 from eventide.llm.packing import pack_documents
@@ -21,12 +22,12 @@ from eventide.sources.tables import read_table
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return apply_quality_rules(docs).where("kept").select("document.*")
+    return kept_rows(docs, apply_quality_rules)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return mark_exact_duplicates(docs).where("kept").select("document.*")
+    return kept_rows(docs, mark_exact_duplicates)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
