@@ -16,7 +16,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -29,6 +31,30 @@ END_MARKER_TIME = dt.datetime(2999, 1, 1, tzinfo=dt.timezone.utc)
 END_MARKER_MS = int(END_MARKER_TIME.timestamp() * 1000)
 
 
+#: State on disk: files sorted by key, each with a Bloom filter, and a bounded cache in memory.
+#: So state may outgrow memory, and a key that was never seen is told without reading a file.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextlib.contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def run_until_caught_up(
     writer: DataStreamWriter,
     timeout_s: float | None = None,
@@ -37,20 +63,13 @@ def run_until_caught_up(
 ) -> None:
     """Start the query with an available-now trigger and wait until it has caught up.
 
-    ``state_partitions`` (with ``spark``) sets the number of state-store partitions of a
-    stateful query when it first starts; a checkpoint keeps that number for good, so it
-    is chosen here on purpose instead of inheriting whatever the session's shuffle
-    parallelism is.  The session setting is restored once the query has started.
+    With ``spark`` and ``state_partitions``, the state of a query that first starts is kept on
+    disk (see ``STATE_ON_DISK``) in that many partitions.  A checkpoint keeps both for good, so
+    they are chosen here on purpose instead of inheriting whatever the session has.  The
+    session's settings are restored once the query has started.
     """
-    if spark is not None and state_partitions:
-        key = "spark.sql.shuffle.partitions"
-        previous = spark.conf.get(key)
-        spark.conf.set(key, str(state_partitions))
-        try:
-            query = writer.trigger(availableNow=True).start()
-        finally:
-            spark.conf.set(key, previous)
-    else:
+    chosen = {"spark.sql.shuffle.partitions": str(state_partitions), **STATE_ON_DISK} if spark is not None and state_partitions else {}
+    with _settings(spark, chosen):
         query = writer.trigger(availableNow=True).start()
     finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
     if finished is False:

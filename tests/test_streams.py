@@ -7,6 +7,7 @@ steps; each step is one bounded run that stops once it has caught up.
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
@@ -177,3 +178,22 @@ def test_keyed_counts_and_distinct_pairs_across_restarts(spark, scratch_dir):
     assert counts == {(10, "view"): 2, (10, "click"): 1, (11, "click"): 1, (12, "share"): 1}
     pairs = sorted((r.user_id, r.action_type) for r in spark.read.parquet(pairs_out).collect())
     assert pairs == [(10, "click"), (10, "view"), (11, "click"), (12, "share")]
+
+
+def test_state_is_kept_on_disk_and_copies_are_dropped_however_late(spark, scratch_dir):
+    schema = "log_id long, arrival_ts timestamp"
+    src, out, cp = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/cp"
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+
+    def run():
+        run_until_caught_up(jobs.dedupe_stream(_stream(spark, src, schema), "log_id", out, cp), spark=spark, state_partitions=2)
+
+    _write_parts(spark, [[(i, T0) for i in range(500)]], schema, src)
+    run()
+    # Copies arrive months later, in another run.
+    _write_parts(spark, [[(i, T0 + dt.timedelta(days=200)) for i in range(490, 510)]], schema, src, start=1)
+    run()
+    assert sorted(row.log_id for row in spark.read.parquet(out).collect()) == list(range(510))
+    assert glob.glob(f"{cp}/state/0/*/*.zip") or glob.glob(f"{cp}/state/0/*/*.changelog")
+    assert len(glob.glob(f"{cp}/state/0/[0-9]*")) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
