@@ -84,6 +84,7 @@ JOBS: dict[str, Job] = {
     "pending_count_windows": streams.pending_count_windows,
     "sliding_word_count_stream": streams.sliding_word_count_stream,
     "tumbling_window_listing_stream": streams.tumbling_window_listing_stream,
+    "merged_channels_window_count": streams.merged_channels_window_count,
     "event_time_count_stream": streams.event_time_count_stream,
     "errors_per_minute_stream": streams.errors_per_minute_stream,
     "ingestion_time": streams.ingestion_time,

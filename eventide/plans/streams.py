@@ -19,7 +19,7 @@ from eventide.plans.words import sliding_word_counts
 from eventide.session import new_run_dir
 from eventide.sources.corpus import corpus_excerpts
 from eventide.sources.tables import read_table, schema_of
-from eventide.streaming import in_order, jobs
+from eventide.streaming import in_order, jobs, merged_inputs
 from eventide.streaming.runner import (
     END_MARKER_TIME,
     append_end_marker,
@@ -228,6 +228,13 @@ def tumbling_window_listing_stream(spark: SparkSession, data_dir: str) -> DataFr
     return in_order.window_listings(spark, run, input_has_ended=True)
 
 
+def merged_channels_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts per key and 3 s window over all channels; the slowest active one holds event time back."""
+    run = new_run_dir(spark, "merged_channels_window_count")
+    run_in_order(spark, data_dir, "event_lines", ["unix_micros(arrival_ts)"], run, merged_inputs.merged_inputs_step(run))
+    return merged_inputs.merged_window_counts(spark, run)
+
+
 def event_time_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time sliding counts with the arrival clock as watermark, as a stream.
 

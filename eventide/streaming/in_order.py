@@ -87,9 +87,8 @@ def process_in_order(stream: DataFrame, columns: list[str], folder: str, bound:
     return with_file.writeStream.foreachBatch(write).option("checkpointLocation", f"{folder}/checkpoint")
 
 
-def _in_last_batch(rows: DataFrame, folder: str, batch_id: int, schema: str) -> DataFrame:
+def last_batch_of(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
     """What the batch before this one left in ``folder``."""
-    spark = rows.sparkSession
     if not batch_id:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{folder}/batch_id={batch_id - 1}")
@@ -167,7 +166,7 @@ def expiring_count_windows_step(folder: str, ttl_ms: int, size: int = 3) -> Step
 
     def step(rows: DataFrame, batch_id: int, lows: tuple | None) -> None:
         readings = rows.where("reading is not null").select("sensor_id", "seq", "reading", "arrival_ts")
-        known = _in_last_batch(rows, f"{folder}/open", batch_id, TIMED_READINGS)
+        known = last_batch_of(rows.sparkSession, f"{folder}/open", batch_id, TIMED_READINGS)
         groups = write_table(
             expiring_groups(readings.unionByName(known), ttl_ms, size=size), f"{folder}/groups/batch_id={batch_id}"
         )
@@ -192,7 +191,7 @@ def late_records_step(folder: str, delay_ms: int = 10_000) -> Step:
     """
 
     def step(rows: DataFrame, batch_id: int, lows: tuple | None) -> None:
-        top = _in_last_batch(rows, f"{folder}/top", batch_id, "top bigint").agg(F.coalesce(F.max("top"), F.lit(0))).first()[0]
+        top = last_batch_of(rows.sparkSession, f"{folder}/top", batch_id, "top bigint").agg(F.coalesce(F.max("top"), F.lit(0))).first()[0]
         marked = bounded_disorder_watermark(rows, delay_ms)
         at_least = F.lit(top - delay_ms)
         raised = {name: F.greatest(F.col(name), at_least) for name in ("watermark_before_ms", "watermark_ms")}
@@ -228,7 +227,7 @@ def window_listing_step(folder: str, delay_ms: int = 10_000) -> Step:
         records, bad = parse_event_lines(rows, "raw")
         bad.write.mode("overwrite").parquet(f"{folder}/quarantine/batch_id={batch_id}")
         judge(records, batch_id, lows)
-        known = _in_last_batch(rows, f"{folder}/open", batch_id, RECORDS)
+        known = last_batch_of(rows.sparkSession, f"{folder}/open", batch_id, RECORDS)
         judged = with_tumbling_window(spark.read.parquet(f"{folder}/judged/batch_id={batch_id}"), "3 seconds")
         in_time = judged.where("window_last_ms > watermark_before_ms").select(*known.columns)
         held = with_tumbling_window(in_time.unionByName(known), "3 seconds")
