@@ -1,7 +1,9 @@
 """Extension points for user logic that built-in expressions cannot state.
 
 * :func:`map_records` - exactly one row out per row in.  Pass column expressions (kept
-  inside code generation) or a vectorised pandas function (Arrow batches).
+  inside code generation), among them user functions on Arrow arrays
+  (``pyspark.sql.functions.arrow_udf``), which are sent their own arguments only.  Logic that
+  needs whole records can be a pandas function instead.
 * :func:`flat_map_records` - zero or more rows out per row in, through ``mapInPandas``.
 * :func:`process_window` - user logic over a key, its window bounds and all records of
   the window, through ``applyInPandas`` on (key, window) groups.  A group is held in

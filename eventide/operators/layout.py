@@ -7,6 +7,8 @@ invariants (rows kept, partitions per key, rows per partition).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,16 @@ def partition_by_key(df: DataFrame, n: int, *keys: str) -> DataFrame:
     return df.repartition(n, *keys)
 
 
+def save_partitioned_by_key(df: DataFrame, path: str, n: int, *keys: str) -> DataFrame:
+    """Save ``df`` below ``path`` in ``n`` hash buckets and return it as a table of the catalog.
+
+    The table keeps its layout: jobs that later group or join it by ``keys`` move no row.
+    """
+    name = f"by_key_{uuid.uuid4().hex}"
+    df.repartition(n, *keys).write.bucketBy(n, *keys).sortBy(*keys).option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def seeded_partition(df: DataFrame, n: int, id_col: str, seed: int) -> DataFrame:
     """Place each row in a partition drawn uniformly from its id and the seed.
 

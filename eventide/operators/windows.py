@@ -9,6 +9,10 @@ Grouping uses Spark's ``window`` expression, so the same code serves batch table
 streams (where a watermark on the time column lets Spark close windows).  On tables the
 plan is a single shuffle: the window ``Expand`` and a partial aggregate run before the
 exchange, so a hot key is combined map-side.
+
+Counts and sums in sliding windows of a table are taken once per pane, the stretch of one
+slide.  Each window then adds up its panes, so what is shuffled doesn't grow with the number
+of windows that a row is in.
 """
 
 from __future__ import annotations
@@ -74,11 +78,26 @@ def window_aggregate(
     )
 
 
+def _additive(df: DataFrame, time_col: str, keys: Sequence[str], name: str, agg: Column, size: str, slide: str | None) -> DataFrame:
+    """A count or sum per window and keys, by panes where windows of a table overlap."""
+    if not slide or df.isStreaming or not keys or pd.Timedelta(size) % pd.Timedelta(slide):
+        return window_aggregate(df, time_col, keys, {name: agg}, size, slide)
+    size_us, slide_us = (pd.Timedelta(length) // pd.Timedelta(microseconds=1) for length in (size, slide))
+    panes = window_aggregate(df, time_col, keys, {name: agg}, slide)
+    # One row per key and pane is moved.  The panes of a key then lie together, so its windows
+    # are added up in place.
+    pane = F.unix_micros("window_start")
+    starts = F.explode(F.sequence(pane - (size_us - slide_us), pane, F.lit(slide_us)))
+    sums = panes.repartition(*keys).select(starts.alias("_start"), *keys, name).groupBy("_start", *keys).agg(F.sum(name).alias(name))
+    bounds = {"window_start": F.col("_start"), "window_end": F.col("_start") + size_us}
+    return sums.select(*[F.timestamp_micros(us).alias(bound) for bound, us in bounds.items()], *keys, name)
+
+
 def window_count(
     df: DataFrame, time_col: str, keys: Sequence[str], size: str, slide: str | None = None, name: str = "cnt"
 ) -> DataFrame:
     """Rows per window and keys, as ``name``."""
-    return window_aggregate(df, time_col, keys, {name: F.count(F.lit(1))}, size, slide)
+    return _additive(df, time_col, keys, name, F.count(F.lit(1)), size, slide)
 
 
 def window_sum(
@@ -91,7 +110,7 @@ def window_sum(
     name: str = "total",
 ) -> DataFrame:
     """Sum of ``value`` per window and keys; null when every value in the group is null."""
-    return window_aggregate(df, time_col, keys, {name: F.sum(value)}, size, slide)
+    return _additive(df, time_col, keys, name, F.sum(value), size, slide)
 
 
 def with_hms_bounds(df: DataFrame) -> DataFrame:

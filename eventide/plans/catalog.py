@@ -48,6 +48,7 @@ JOBS: dict[str, Job] = {
     "window_disorder": lateness.window_disorder,
     "allowed_lateness_counts": lateness.allowed_lateness_counts,
     "channel_watermark_lag": lateness.channel_watermark_lag,
+    "watermark_progress": lateness.watermark_progress,
     "count_window_average": readings.count_window_average,
     "count_window_buffer": readings.count_window_buffer,
     "running_reduce": readings.running_reduce_job,
@@ -58,6 +59,9 @@ JOBS: dict[str, Job] = {
     "error_rate_per_service": calls.error_rate_per_service,
     "window_count": calls.window_count_job,
     "error_trace_hotspots": calls.error_trace_hotspots,
+    "service_outages": calls.service_outages,
+    "busiest_callers": calls.busiest_callers,
+    "call_routes": calls.call_routes,
     "orders_per_type_per_minute": orders.orders_per_type_per_minute,
     "keyed_map": actions.keyed_map_job,
     "stateful_distinct": actions.stateful_distinct,
@@ -79,6 +83,7 @@ JOBS: dict[str, Job] = {
     "running_totals_upsert": streams.running_totals_upsert,
     "running_aggregate_stream": streams.running_aggregate_stream,
     "order_status_upsert": streams.order_status_upsert,
+    "order_completion_times": streams.order_completion_times,
     "count_window_average_stream": streams.count_window_average_stream,
     "count_window_buffer_stream": streams.count_window_buffer_stream,
     "pending_count_windows": streams.pending_count_windows,

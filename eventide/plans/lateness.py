@@ -17,7 +17,9 @@ from eventide.operators.watermarks import bounded_disorder_watermark, flag_late_
 from eventide.operators.windows import listing, record_text, with_window
 from eventide.plans.common import event_records, stream_parse_event_lines
 from eventide.plans.events import parsed_events_sql
+from eventide.plans.streams import run_in_order
 from eventide.session import new_run_dir, write_table
+from eventide.streaming import progress
 
 WATERMARK_DELAYS_MS = (0, 1_000, 5_000, 10_000, 60_000, 600_000)
 
@@ -66,6 +68,18 @@ FROM marks WHERE NOT (s + 3000 - 1 <= prev_max - 10000)
 GROUP BY key, s"""
 
 
+WATERMARK_PROGRESS_SQL = f"""WITH {parsed_events_sql('raw')},
+{_ARRIVAL_MARKS},
+placed AS (SELECT *, epoch_us(arrival_ts) // 60000000 AS m, s + 2999 <= prev_max - 10000 AS is_late FROM marks),
+minutes AS (SELECT m, count(*) AS records, count(*) FILTER (WHERE is_late) AS late_records, max(max_event_ms) - 10000 AS watermark_ms
+            FROM placed GROUP BY m),
+windows AS (SELECT key, s, min(m) AS opened FROM placed WHERE NOT is_late GROUP BY key, s),
+lives AS (SELECT opened, (SELECT min(m) FROM minutes WHERE watermark_ms >= s + 2999) AS closed FROM windows)
+SELECT make_timestamp(m * 60000000) AS minute_start, records, late_records, watermark_ms,
+       (SELECT count(*) FROM lives WHERE closed = m) AS windows_closed,
+       (SELECT count(*) FROM lives WHERE opened <= m AND (closed IS NULL OR closed > m)) AS windows_open
+FROM minutes"""
+
 LATE_SIDE_OUTPUT_SQL = f"""WITH {parsed_events_sql('raw')},
 {_ARRIVAL_MARKS}
 SELECT line_id, channel_id, key, event_ms, make_timestamp(s * 1000) AS window_start,
@@ -268,3 +282,10 @@ def channel_watermark_lag(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(spoke, slowest - 10_000 - F.col("newest")).alias("lag_ms"),
         (F.col("top") == slowest).alias("holds_back"),
     )
+
+
+def watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per minute of arrival: records, late ones, the watermark, and windows closed and still open."""
+    run = new_run_dir(spark, "watermark_progress")
+    run_in_order(spark, data_dir, "event_lines", [progress.MINUTE], run, progress.window_progress_step(run))
+    return progress.progress_report(spark, run)

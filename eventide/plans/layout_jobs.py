@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.layout import gather, partition_by_key, rebalance, replicate, rescale, with_partition_id
+from eventide.operators.layout import gather, rebalance, replicate, rescale, save_partitioned_by_key, with_partition_id
 from eventide.plans.common import event_records
 from eventide.plans.events import parsed_events_sql
 from eventide.plans.words import word_totals
@@ -28,9 +28,12 @@ SELECT 1::INTEGER AS partitions, count(*) AS total_rows, sum(cnt)::BIGINT AS tot
 
 
 def partition_by_key_job(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
-    """Parsed records hash-partitioned by key; per key, its records and partitions used."""
-    records = event_records(spark, data_dir, "normalized", job="partition_by_key").select("key", "line_id")
-    placed = with_partition_id(partition_by_key(records, n, "key"))
+    """Parsed records saved in hash partitions by key; per key, its records and partitions used.
+
+    The counts are taken from the saved table, where they need no shuffle.
+    """
+    records = event_records(spark, data_dir, "normalized", job="partition_by_key")
+    placed = with_partition_id(save_partitioned_by_key(records, f"{new_run_dir(spark, 'partition_by_key')}/by_key", n, "key"))
     return placed.groupBy("key").agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("partition_id").cast("int").alias("partitions")
     )

@@ -152,6 +152,26 @@ def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_table(spark, f"{run}/table", schema)
 
 
+ORDER_COMPLETION_TIMES_SQL = """WITH t AS (
+  SELECT order_id, min(event_ts) FILTER (WHERE lower(trim(status)) = 'created') AS created_ts,
+         min(event_ts) FILTER (WHERE lower(trim(status)) = 'completed') AS completed_ts
+  FROM order_events GROUP BY order_id),
+d AS (SELECT *, epoch_us(completed_ts) - epoch_us(created_ts) AS us FROM t WHERE created_ts IS NOT NULL AND completed_ts IS NOT NULL)
+SELECT order_id, created_ts::TIMESTAMP AS created_ts, completed_ts::TIMESTAMP AS completed_ts,
+       (us - (us % 1000 + 1000) % 1000) // 1000 AS took_ms
+FROM d"""
+
+
+def order_completion_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each completed order took, with its two events matched on the order stream."""
+    run = new_run_dir(spark, "order_completion_times")
+    writer = jobs.completion_times_stream(table_stream(spark, data_dir, "order_events"), f"{run}/table", f"{run}/cp")
+    run_until_caught_up(writer, spark)
+    orders = current_table(spark, f"{run}/table", jobs.COMPLETION_TIMES).where("created_ts is not null and completed_ts is not null")
+    micros = orders.withColumn("_us", F.unix_micros("completed_ts") - F.unix_micros("created_ts"))
+    return micros.select("order_id", "created_ts", "completed_ts", F.expr("(_us - pmod(_us, 1000)) div 1000").alias("took_ms"))
+
+
 def run_in_order(spark: SparkSession, data_dir: str, table: str, columns: list[str], run: str, step: in_order.Step) -> None:
     """Reads ``table`` as a stream to its end and hands its rows to ``step`` in the order of ``columns``."""
     bound = in_order.until_all_files(read_table(spark, data_dir, table), columns, run)

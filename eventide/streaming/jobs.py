@@ -18,6 +18,7 @@ from eventide.functions.text import word_tokens
 from eventide.operators.keyed import normalized_label
 from eventide.operators.parse import accepted, classify_event_lines
 from eventide.operators.watermarks import clock_watermark_count
+from eventide.streaming.keyed_table import KeyedTable
 from eventide.streaming.runner import batch_writer, merge_writer
 
 
@@ -216,3 +217,24 @@ def failed_calls_per_minute_stream(
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "errors")
     )
     return _file_sink(counts, out_path, checkpoint)
+
+
+COMPLETION_TIMES = "order_id bigint, created_ts timestamp, completed_ts timestamp"
+
+
+def completion_times_stream(events: DataFrame, table_path: str, checkpoint: str) -> DataStreamWriter:
+    """Per order, when it was first created and first completed, whichever event comes first.
+
+    Each batch merges its orders into the table, which is the only state: an order that waits
+    for its other event has a null there.  Copies and replayed batches change no minimum.
+    """
+    status = normalized_label("status")
+    times = {name: F.min(F.when(status == name.removesuffix("_ts"), F.col("event_ts"))) for name in ("created_ts", "completed_ts")}
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table = KeyedTable(batch.sparkSession, table_path, COMPLETION_TIMES, ["order_id"])
+        new = batch.where(status.isin("created", "completed")).groupBy("order_id").agg(*[t.alias(name) for name, t in times.items()])
+        known = table.rows_of(new.select("order_id"), below=batch_id)
+        table.merge(new.unionByName(known).groupBy("order_id").agg(*[F.min(name).alias(name) for name in times]), batch_id)
+
+    return events.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)

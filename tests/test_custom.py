@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from eventide.operators.custom import flat_map_records, map_records, process_keyed, process_window
+from eventide.plans.calls import route_of
 
 
 def test_map_records_with_columns_and_with_pandas(spark):
@@ -17,6 +18,23 @@ def test_map_records_with_columns_and_with_pandas(spark):
     assert sorted(r.id for r in doubled.collect()) == [2, 4]
 
 
+def test_map_records_with_a_function_on_arrow_arrays(spark):
+    routes = {
+        "/v1/stock/4711/reserve": "/v1/stock/{id}/reserve",
+        "/v2/search?q=12": "/v2/search",
+        "/V1/a7//12/": "/V1/a7//{id}/",
+        "/1/2/3": "/{id}/{id}/{id}",
+        "12&x\ny": "{id}",
+        "": "",
+        None: None,
+    }
+    df = spark.createDataFrame([(path,) for path in routes], "path string")
+    out = map_records(df, {"path": F.col("path"), "route": F.arrow_udf(route_of, "string")("path")})
+    assert {r.path: r.route for r in out.collect()} == routes
+    again = map_records(out, {"route": F.col("route"), "again": F.arrow_udf(route_of, "string")("route")})
+    assert again.where("not (route <=> again)").count() == 0
+
+
 def test_flat_map_records(spark):
     df = spark.createDataFrame([(1, "a b"), (2, "")], "id long, s string")
 

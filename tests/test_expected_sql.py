@@ -43,8 +43,12 @@ CASES = {
     "late_side_output": (lateness.late_side_output, lateness.LATE_SIDE_OUTPUT_SQL),
     "allowed_lateness_counts": (lateness.allowed_lateness_counts, lateness.ALLOWED_LATENESS_COUNTS_SQL),
     "channel_watermark_lag": (lateness.channel_watermark_lag, lateness.CHANNEL_WATERMARK_LAG_SQL),
+    "watermark_progress": (lateness.watermark_progress, lateness.WATERMARK_PROGRESS_SQL),
     "user_sessions": (actions.user_sessions, actions.USER_SESSIONS_SQL),
     "error_trace_hotspots": (calls.error_trace_hotspots, calls.ERROR_TRACE_HOTSPOTS_SQL),
+    "service_outages": (calls.service_outages, calls.SERVICE_OUTAGES_SQL),
+    "busiest_callers": (calls.busiest_callers, calls.BUSIEST_CALLERS_SQL),
+    "call_routes": (calls.call_routes, calls.CALL_ROUTES_SQL),
     "live_error_monitor": (monitoring.live_error_monitor, monitoring.LIVE_ERROR_MONITOR_SQL),
     "silent_sensor_alerts": (monitoring.silent_sensor_alerts, monitoring.SILENT_SENSOR_ALERTS_SQL),
     "service_latency_per_minute": (monitoring.service_latency_per_minute, monitoring.SERVICE_LATENCY_PER_MINUTE_SQL),
@@ -73,6 +77,7 @@ CASES = {
     "running_totals_upsert": (streams.running_totals_upsert, streams.RUNNING_TOTALS_UPSERT_SQL),
     "running_aggregate_stream": (streams.running_aggregate_stream, streams.RUNNING_AGGREGATE_STREAM_SQL),
     "order_status_upsert": (streams.order_status_upsert, streams.ORDER_STATUS_UPSERT_SQL),
+    "order_completion_times": (streams.order_completion_times, streams.ORDER_COMPLETION_TIMES_SQL),
     "count_window_average_stream": (streams.count_window_average_stream, readings.COUNT_WINDOW_AVERAGE_SQL),
     "count_window_buffer_stream": (streams.count_window_buffer_stream, readings.COUNT_WINDOW_BUFFER_SQL),
     "pending_count_windows": (streams.pending_count_windows, streams.PENDING_COUNT_WINDOWS_SQL),

@@ -11,19 +11,19 @@ from eventide.operators.layout import (
     rebalance,
     replicate,
     rescale,
+    save_partitioned_by_key,
     seeded_partition,
     with_partition_id,
 )
 
-# The integers of the batch rebalance demo, in its order.
-VALUES = [1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13, 15, 14]
+VALUES = range(15)
 
 
 def test_rebalance_deals_evenly(spark):
     df = spark.createDataFrame([(v,) for v in VALUES], "value int").coalesce(1)
     out = rebalance(df, 3)
     assert sorted(r.rows for r in partition_sizes(out).collect()) == [5, 5, 5]
-    assert sorted(r.value for r in out.collect()) == sorted(VALUES)
+    assert sorted(r.value for r in out.collect()) == list(VALUES)
 
 
 def test_partition_by_key_keeps_a_hot_key_together(spark):
@@ -35,6 +35,16 @@ def test_partition_by_key_keeps_a_hot_key_together(spark):
     assert placed.count() == 600
 
 
+def test_a_table_saved_by_key_is_grouped_without_a_shuffle(spark, scratch_dir):
+    rows = [("hot" if i % 3 == 0 else f"k{i}", i) for i in range(300)] + [(None, -1)]
+    df = spark.createDataFrame(rows, "key string, value long")
+    saved = save_partitioned_by_key(df, f"{scratch_dir}/by_key", 8, "key")
+    assert sorted(saved.collect(), key=str) == sorted(df.collect(), key=str)
+    counts = saved.groupBy("key").agg(F.sum("value").alias("total"))
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert {r.key: r.total for r in counts.collect()}["hot"] == sum(range(0, 300, 3))
+
+
 def test_seeded_partition_is_reproducible_and_uniform(spark):
     df = spark.range(8000).withColumnRenamed("id", "seq")
     first = with_partition_id(seeded_partition(df, 8, "seq", 42))

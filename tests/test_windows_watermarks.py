@@ -11,7 +11,7 @@ from eventide.operators.watermarks import (
     flag_late_tumbling,
     late_counts_by_delay,
 )
-from eventide.operators.windows import listing, record_text, window_count
+from eventide.operators.windows import listing, record_text, window_count, window_sum
 
 BASE_MS = 1_700_000_000_000  # a multiple of 10 s, like the base the demo sources wait for
 
@@ -138,3 +138,19 @@ def test_combined_watermark_is_the_slowest_input_and_ties_are_all_slowest(spark)
         2: (1, slowest, slowest, True),
         3: (1, slowest, slowest, True),
     }
+
+
+def test_overlapping_windows_add_up_panes_that_are_moved_once(spark):
+    rows = [("a", s, s % 7) for s in range(0, 300, 3)] + [("b", 4, None), (None, 61, 5)]
+    df = spark.createDataFrame(rows, "key string, s long, v long").withColumn("ts", F.timestamp_seconds("s"))
+    found = window_sum(df, "ts", ["key"], "v", "1 minute", "5 seconds")
+    expected: dict = {}
+    for key, second, value in rows:
+        for start in range(second - second % 5 - 55, second + 1, 5):
+            total = expected.get((key, start))
+            expected[key, start] = value if total is None else total + (value or 0)
+    start = F.unix_seconds("window_start").alias("start")
+    assert {(row.key, row.start): row.total for row in found.select("key", start, "total").collect()} == expected
+    # Each row is in 12 windows, but they are formed after the last exchange.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2 and plan.index("Generate") < plan.index("Exchange")
