@@ -28,7 +28,7 @@ END_OF_DOCUMENT = 2
 #: A block is closed once it holds so many tokens; a document is never split.
 BLOCK_TOKENS = 1 << 18
 #: Characters given to the tokenizer at a time; a longer text is encoded alone.
-CHARACTERS_AT_ONCE = 1_000_000
+CHARACTERS_AT_ONCE = 100_000
 
 _PLAIN = "shard int, block int, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, ids binary"
 _CODED = "words binary, places array<bigint>, states binary, checksum bigint"
@@ -40,6 +40,8 @@ def _names(schema: str) -> list[str]:
 
 def _token_blocks(tokenizer_path: str, end_id: int):
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Tasks run side by side already; threads within them would only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_path)
