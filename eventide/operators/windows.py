@@ -125,11 +125,33 @@ def record_text(key: Column, event_ms: Column) -> Column:
     return F.concat(F.lit("("), key, F.lit(","), event_ms.cast("string"), F.lit(")|"), hms_utc(event_ms))
 
 
+def _joined(order: Sequence[Column], text: Column) -> Column:
+    """Aggregate: the group's ``text`` values in ``order``, with commas between them."""
+    items = F.array_sort(F.collect_list(F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], text.alias("_t"))))
+    return F.array_join(F.transform(items, lambda r: r["_t"]), ", ")
+
+
 def listing(order: Sequence[Column], text: Column) -> Column:
     """Aggregate: the group's ``text`` values in ``order``, as ``[a, b, ...]``.
 
     The items are collected with their ordering values and sorted once per group, so the
     listing is independent of the physical row order.
     """
-    items = F.array_sort(F.collect_list(F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], text.alias("_t"))))
-    return F.concat(F.lit("["), F.array_join(F.transform(items, lambda r: r["_t"]), ", "), F.lit("]"))
+    return F.concat(F.lit("["), _joined(order, text), F.lit("]"))
+
+
+def list_records(records: DataFrame, groups: Sequence[str], slice_ms: int = 100) -> DataFrame:
+    """``*groups, n_records, listing``: the event records of each group in order of arrival.
+
+    ``groups`` are the key and its window.  Records that arrived within the same ``slice_ms``
+    are sorted and joined to one text first, in whatever task.  A hot window is then put
+    together from few ordered slices; its records are never sorted in one task.
+    """
+    text = record_text(F.col("key"), F.col("event_ms"))
+    arrived = F.unix_millis("arrival_ts")
+    slices = records.groupBy(*groups, (arrived - F.pmod(arrived, F.lit(slice_ms))).alias("_slice")).agg(
+        F.count(F.lit(1)).alias("n_records"), _joined([F.col("arrival_ts"), F.col("line_id")], text).alias("_text")
+    )
+    return slices.groupBy(*groups).agg(
+        F.sum("n_records").alias("n_records"), listing([F.col("_slice")], F.col("_text")).alias("listing")
+    )

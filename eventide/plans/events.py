@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventide.functions.timefmt import difference
 from eventide.operators.parse import classify_event_lines
 from eventide.operators.watermarks import clock_watermark_count, clock_watermark_pairs, input_watermarks
-from eventide.operators.windows import listing, record_text, window_aggregate, window_count
+from eventide.operators.windows import list_records, window_aggregate, window_count, with_window
 from eventide.plans.common import event_records
 from eventide.session import new_run_dir, write_table
 from eventide.sources.tables import read_table
@@ -265,17 +265,7 @@ def distinct_keys_per_minute_approx(spark: SparkSession, data_dir: str, rsd: flo
 def window_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of a key in each 3 s event-time window, listed in arrival order."""
     records = event_records(spark, data_dir, "raw", job="window_contents")
-    text = record_text(F.col("key"), F.col("event_ms"))
-    return window_aggregate(
-        records,
-        "event_ts",
-        ["key"],
-        {
-            "n_records": F.count(F.lit(1)),
-            "listing": listing([F.col("arrival_ts"), F.col("line_id")], text),
-        },
-        "3 seconds",
-    ).select("key", "window_start", "window_end", "n_records", "listing")
+    return list_records(with_window(records, "event_ts", "3 seconds"), ["key", "window_start", "window_end"])
 
 
 def multi_input_watermark(spark: SparkSession, data_dir: str, delay_ms: int = 10_000) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventide.functions.timefmt import difference, millis_to_timestamp
 from eventide.operators.scan import ordered_scan
 from eventide.operators.watermarks import bounded_disorder_watermark, flag_late_tumbling, late_counts_by_delay
-from eventide.operators.windows import listing, record_text, with_window
+from eventide.operators.windows import list_records, with_window
 from eventide.plans.common import event_records, stream_parse_event_lines
 from eventide.plans.events import parsed_events_sql
 from eventide.plans.streams import run_in_order
@@ -178,11 +178,7 @@ def tumbling_window_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     records = stream_parse_event_lines(spark, data_dir, "raw", run)
     flags = flag_late_tumbling(records, "3 seconds", 10_000)
     kept = flags.where(~F.col("is_late"))
-    text = record_text(F.col("key"), F.col("event_ms"))
-    return kept.groupBy("key", "window_last_ms", "window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("n_records"),
-        listing([F.col("arrival_ts"), F.col("line_id")], text).alias("listing"),
-    ).drop("window_last_ms")
+    return list_records(kept, ["key", "window_last_ms", "window_start", "window_end"]).drop("window_last_ms")
 
 
 def late_side_output(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,11 +59,15 @@ def rescale_job(spark: SparkSession, data_dir: str, targets: tuple[int, ...] = (
 
 
 def gather_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The word totals gathered into one partition: partitions used, rows and total count."""
-    gathered = with_partition_id(gather(word_totals(spark, data_dir)))
-    return gathered.agg(
+    """Rows and total count of the word totals, gathered into one partition, and the partitions used.
+
+    Each partition of the word totals is summed up first, as only a small result may be gathered.
+    """
+    totals = with_partition_id(word_totals(spark, data_dir)).groupBy("partition_id")
+    sums = totals.agg(F.count(F.lit(1)).alias("rows"), F.sum("cnt").alias("cnt")).drop("partition_id")
+    return with_partition_id(gather(sums)).agg(
         F.count_distinct("partition_id").cast("int").alias("partitions"),
-        F.count(F.lit(1)).alias("total_rows"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("total_rows"),
         F.sum("cnt").alias("total_cnt"),
     )
 

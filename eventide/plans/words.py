@@ -156,10 +156,13 @@ def documents_sliding_word_count(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def result_sink(spark: SparkSession, data_dir: str, preview_rows: int = 5) -> DataFrame:
-    """Write the sliding word counts through a single writer, preview them, read them back."""
+    """Write the sliding word counts to one folder, preview them, read them back.
+
+    All tasks write their share, and the folder is committed once.
+    """
     counts = sliding_word_counts(text_lines(spark, data_dir))
     path = f"{new_run_dir(spark, 'result_sink')}/counts"
-    counts.repartition(1).write.parquet(path)
+    counts.write.parquet(path)
     written = spark.read.parquet(path)
     written.show(preview_rows, truncate=False)
     return written

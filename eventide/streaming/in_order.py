@@ -25,7 +25,7 @@ from eventide.operators.keyed import expiring_groups
 from eventide.operators.parse import parse_event_lines
 from eventide.operators.scan import ordered_scan
 from eventide.operators.watermarks import bounded_disorder_watermark
-from eventide.operators.windows import listing, record_text, with_tumbling_window
+from eventide.operators.windows import list_records, with_tumbling_window
 from eventide.session import write_table
 from eventide.streaming.keyed_table import KeyedTable
 
@@ -206,11 +206,8 @@ RECORDS = "line_id bigint, channel_id bigint, arrival_ts timestamp, key string,
 
 
 def _listed(records: DataFrame) -> DataFrame:
-    text = record_text(F.col("key"), F.col("event_ms"))
-    listed = with_tumbling_window(records, "3 seconds").groupBy("key", "window_last_ms", "window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("n_records"), listing([F.col("arrival_ts"), F.col("line_id")], text).alias("listing")
-    )
-    return listed.drop("window_last_ms")
+    windowed = with_tumbling_window(records, "3 seconds")
+    return list_records(windowed, ["key", "window_last_ms", "window_start", "window_end"]).drop("window_last_ms")
 
 
 def window_listing_step(folder: str, delay_ms: int = 10_000) -> Step:

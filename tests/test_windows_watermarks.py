@@ -11,7 +11,7 @@ from eventide.operators.watermarks import (
     flag_late_tumbling,
     late_counts_by_delay,
 )
-from eventide.operators.windows import listing, record_text, window_count, window_sum
+from eventide.operators.windows import list_records, listing, record_text, window_count, window_sum
 
 BASE_MS = 1_700_000_000_000  # a multiple of 10 s, like the base the demo sources wait for
 
@@ -154,3 +154,13 @@ def test_overlapping_windows_add_up_panes_that_are_moved_once(spark):
     # Each row is in 12 windows, but they are formed after the last exchange.
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 2 and plan.index("Generate") < plan.index("Exchange")
+
+
+def test_a_hot_window_is_listed_in_order_from_slices(spark):
+    # Arrivals tie, span many slices, and are given out of order.
+    rows = [(i, "hot", BASE_MS + i % 3000, BASE_MS + 40 * (i // 3)) for i in range(600)]
+    shuffled = sorted(rows, key=lambda row: row[0] * 7919 % 600)
+    df = spark.createDataFrame(shuffled, "line_id long, key string, event_ms long, arrival_ms long").repartition(5)
+    found = list_records(df.withColumn("arrival_ts", F.timestamp_millis("arrival_ms")), ["key"]).first()
+    listed = [int(item.split(",")[1].split(")")[0]) for item in found.listing.strip("[]").split(", ")]
+    assert found.n_records == 600 and listed == [event_ms for _, _, event_ms, _ in rows]
