@@ -36,6 +36,9 @@ MIN_COUNT = 100
 MAX_WORDS = 5
 TOP = 2000
 
+#: The phrases of a language are ranked in so many shares first.
+SHARES = 64
+
 #: Counters that tell whether a word can be frequent.  Words that share one only let more
 #: suffixes through; the counts stay exact.
 SKETCH_SIZE = 1 << 20
@@ -314,6 +317,11 @@ def _score(phrases: DataFrame, parts: DataFrame, totals: DataFrame) -> DataFrame
     return scored.groupBy("lang", "phrase").agg(lowest).select("lang", "phrase", "lowest.*")
 
 
+def _ranked(phrases: DataFrame, groups: list[str], top: int) -> DataFrame:
+    order = Window.partitionBy(*groups).orderBy(F.desc("score"), F.desc("a"), "phrase")
+    return phrases.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+
+
 def find_collocations(
     docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS, top: int = TOP
 ) -> DataFrame:
@@ -354,9 +362,11 @@ def find_collocations(
     more = phrases.where(F.size(F.split("phrase", " ")) > 2)
     inner = F.array(F.regexp_replace("phrase", "^[^ ]+ ", ""), F.regexp_replace("phrase", " [^ ]+$", ""))
     covered = more.select("lang", F.explode(inner).alias("phrase"), F.col("count").alias("a")).distinct()
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.join(covered, ["lang", "phrase", "a"], "left_anti").withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= top).select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
+    open_phrases = scored.join(covered, ["lang", "phrase", "a"], "left_anti")
+    # The best of a language are among the best of its shares, so no task ranks all its phrases.
+    share = F.pmod(F.xxhash64("phrase"), F.lit(SHARES))
+    best = _ranked(open_phrases.withColumn("share", share), ["lang", "share"], top)
+    return _ranked(best, ["lang"], top).select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
 
 
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
