@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from eventide.llm.entropy_coding import RangeCoder, scaled_frequencies
+from eventide.llm import restaurants
 from eventide.llm.language_model import score_documents
 from eventide.llm.packing import pack_documents
 from eventide.llm.piece_coding import decode_pieces, encode_pieces
@@ -99,3 +100,15 @@ def test_language_model_counts_and_held_out_accuracy(spark, odd_docs, odd_rows,
     unseen = [r for r in scored if r.held_out]
     assert sum(r.score for r in unseen) > sum(r.n_tokens for r in unseen) * math.log10(1 / len(counts))
     assert score_documents(no_docs, F.lit(False)).count() == 0
+
+
+def test_rare_spellings_count_like_frequent_ones(spark, scratch_dir, monkeypatch):
+    words = [f"{a}{b}{c}".encode() for a in "bdfk" for b in "aeiou" for c in ("lm", "nd", "rst")]
+    table = spark.createDataFrame([(i, word, i % 7 > 0) for i, word in enumerate(words)], "word_id long, word binary, is_learned boolean")
+    table = table.coalesce(1)
+    spelled = {row.word_id: row.spelled for row in restaurants.spell_words(table, f"{scratch_dir}/all").collect()}
+    monkeypatch.setattr(restaurants, "FREQUENT_GRAMS", 3)
+    few = {row.word_id: row.spelled for row in restaurants.spell_words(table, f"{scratch_dir}/few").collect()}
+    assert len(few) == len(words) and all(math.isclose(few[i], spelled[i], rel_tol=1e-9) for i in spelled)
+    # A spelling of random bytes has a chance of 1/256 a byte.
+    assert all(-2 * (len(word) + 1) < few[i] < 0 for i, word in enumerate(words))
