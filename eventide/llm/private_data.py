@@ -7,8 +7,8 @@ Passwords and access keys have no format of their own.  Two generous patterns pr
 candidates, which may overlap: values that follow a word such as ``password``, and any
 long mix of letters and digits.  Gradient-boosted trees score each candidate from its
 characters and from the words before it, and a threshold calibrated on held-out examples
-selects the spans.  The trees learn from candidates of the corpus itself, labelled where
-the text around them leaves no doubt, and from a few generated examples.  Only these tell
+selects the spans.  The trees learn from all candidates of the corpus itself that are labelled
+because the text around them leaves no doubt, and from a few generated examples.  Only these tell
 passwords without digits from ordinary words after ``password:``.
 """
 
@@ -30,8 +30,8 @@ from eventide.sources.tables import read_table
 CHECKED_KINDS = ("email", "ip", "card", "phone")
 SECRET = "secret"
 
-#: The trees learn from at most so many labelled candidates of the corpus.
-TRAINING_CANDIDATES = 20_000
+#: A generated example counts like one in so many labelled candidates of the corpus, at least once.
+CORPUS_SHARE = 20_000
 MIN_PRECISION = 0.98
 
 _CUE = "(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)"
@@ -142,6 +142,19 @@ def _generated_examples(spark: SparkSession) -> DataFrame:
     return spark.range(100, 200).select(F.explode(F.array(*kinds)).alias("example")).select("example.*")
 
 
+def _training_examples(candidates: DataFrame) -> DataFrame:
+    """``label, *features, weight, held_out``: all labelled candidates and the generated examples.
+
+    Candidates that look the same to the trees are one row with their number as its weight.
+    """
+    labelled = candidates.where("label is not null").groupBy("label", *_FEATURES).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    labelled = write_table(labelled.sortWithinPartitions("label", *_FEATURES), new_run_dir(candidates.sparkSession, "labelled"))
+    total = labelled.agg(F.coalesce(F.sum("weight"), F.lit(0.0))).first()[0]
+    generated = _with_features(_generated_examples(candidates.sparkSession)).select("label", *_FEATURES)
+    examples = labelled.unionByName(generated.withColumn("weight", F.lit(max(1.0, total / CORPUS_SHARE))))
+    return examples.withColumn("held_out", F.pmod(F.xxhash64(*_FEATURES), F.lit(5)) == 0)
+
+
 def _scored(candidates: DataFrame, folder: str) -> DataFrame:
     """``candidates`` with ``chosen``: whether the trees take the value for a secret."""
     spark = candidates.sparkSession
@@ -149,20 +162,17 @@ def _scored(candidates: DataFrame, folder: str) -> DataFrame:
         F.when(F.col("after_cue").cast("boolean") & (F.col("digits") > 0), 1.0)
         .when(~F.col("after_cue").cast("boolean") & F.col("digits").isin(0.0, 1.0), 0.0)
     )
-    labelled = candidates.withColumn("label", sure).where("label is not null").select("label", *_FEATURES)
-    known = labelled.orderBy(F.xxhash64(*_FEATURES), *_FEATURES).limit(TRAINING_CANDIDATES)
-    examples = known.unionByName(_with_features(_generated_examples(spark)).select("label", *_FEATURES))
-    examples = examples.withColumn("held_out", F.pmod(F.xxhash64(*_FEATURES), F.lit(5)) == 0)
+    examples = write_table(_training_examples(candidates.withColumn("label", sure)), f"{folder}/examples")
     assembled = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-    examples = assembled.transform(write_table(examples.coalesce(1), f"{folder}/examples"))
-    trees = GBTClassifier(maxIter=10, maxDepth=3, seed=11).fit(examples.where("not held_out"))
+    examples = assembled.transform(examples)
+    trees = GBTClassifier(maxIter=10, maxDepth=3, seed=11, weightCol="weight").fit(examples.where("not held_out"))
     chance = vector_to_array("probability")[1]
 
     # The lowest threshold at which enough of the chosen held-out examples are secrets.
     steps = (
         trees.transform(examples.where("held_out"))
         .groupBy(F.floor(chance * 20).alias("step"))
-        .agg(F.sum("label").alias("secrets"), F.count(F.lit(1)).alias("examples"))
+        .agg(F.sum(F.col("label") * F.col("weight")).alias("secrets"), F.sum("weight").alias("examples"))
         .orderBy(F.desc("step"))
         .collect()
     )

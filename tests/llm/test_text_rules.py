@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.license_scan import NOTICES, PHRASES, find_license_spans
 from eventide.llm.perplexity_filter import filter_by_perplexity
-from eventide.llm.private_data import find_private_spans, redact_private_data
+from eventide.llm.private_data import _training_examples, _with_features, find_private_spans, redact_private_data
 from eventide.llm.quality_rules import apply_quality_rules
 
 
@@ -75,6 +75,19 @@ def test_private_spans_and_redaction(spark, odd_docs, odd_rows, no_docs):
     assert redact_private_data(no_docs).count() == 0
 
 
+def test_secrets_are_learned_from_all_candidates(spark):
+    # Invented keys and words, more than are held in one generated example's share.
+    rows = spark.range(30_000).select(
+        F.when(F.col("id") % 3 == 0, F.sha2(F.col("id").cast("string"), 256)).otherwise(F.lit("ordinary")).alias("value"),
+        F.when(F.col("id") % 3 == 0, "password: ").otherwise("").alias("before"),
+        (F.col("id") % 3 == 0).cast("double").alias("label"),
+    )
+    known = _training_examples(_with_features(rows))
+    words = known.where("size = 8 and label = 0 and capitals = 0 and digits = 0 and after_cue = 0")
+    assert words.agg(F.sum("weight")).first()[0] == 20_000
+    assert known.where("size = 64 and after_cue = 1").agg(F.sum("weight")).first()[0] == 10_000
+
+
 def test_perplexity_separates_noise_from_text(spark, odd_docs, odd_rows):
     noise = spark.createDataFrame([(900, "XQ#7 zz%% " * 60, "en", None, None)], odd_docs.schema)
     labels = spark.createDataFrame([(i, 1, 0) for i in range(20)], "doc_id long, quality int, toxic int")
