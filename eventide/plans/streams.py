@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventide.operators.layout import spread
+from eventide.operators.scan import default_ranges
 from eventide.plans.common import run_until_caught_up, stream_parse_event_lines, table_stream
 from eventide.plans.corpus import EXCERPT_DRAWS, EXCERPT_SEED
 from eventide.plans.words import sliding_word_counts
 from eventide.session import new_run_dir
 from eventide.sources.corpus import corpus_excerpts
 from eventide.sources.tables import read_table, schema_of
-from eventide.streaming import in_order, jobs, merged_inputs
+from eventide.streaming import in_order, jobs, merged_inputs, runner
 from eventide.streaming.runner import (
     END_MARKER_TIME,
     append_end_marker,
@@ -172,10 +174,16 @@ def order_completion_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return micros.select("order_id", "created_ts", "completed_ts", F.expr("(_us - pmod(_us, 1000)) div 1000").alias("took_ms"))
 
 
-def run_in_order(spark: SparkSession, data_dir: str, table: str, columns: list[str], run: str, step: in_order.Step) -> None:
-    """Reads ``table`` as a stream to its end and hands its rows to ``step`` in the order of ``columns``."""
+def run_in_order(
+    spark: SparkSession, data_dir: str, table: str, columns: list[str], run: str, step: in_order.Step, partitions: int | None = None
+) -> None:
+    """Reads ``table`` as a stream to its end and hands its rows to ``step`` in the order of ``columns``.
+
+    The step shuffles into as many ``partitions``, by default one per core.
+    """
     bound = in_order.until_all_files(read_table(spark, data_dir, table), columns, run)
-    run_until_caught_up(in_order.process_in_order(table_stream(spark, data_dir, table), columns, run, bound, step), spark)
+    writer = in_order.process_in_order(table_stream(spark, data_dir, table), columns, run, bound, step)
+    runner.run_until_caught_up(writer, spark=spark, state_partitions=partitions or runner.default_state_partitions(spark))
 
 
 def _count_windows(spark: SparkSession, data_dir: str, job: str) -> str:
@@ -221,21 +229,14 @@ def _run_and_flush(spark: SparkSession, build, marker_dir: str, table: str, mark
 
 
 def sliding_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sliding word counts as a restartable stream; every window emitted once input ends."""
-    run = new_run_dir(spark, "sliding_word_count_stream")
-    # Files can arrive in any order, so the watermark stays behind all lines of the input.
-    arrival = F.unix_seconds("arrival_ts")
-    span = read_table(spark, data_dir, "text_lines").agg(F.max(arrival) - F.min(arrival)).first()[0] or 0
-    markers = f"{run}/markers"
+    """Sliding word counts as a restartable stream; every window emitted once it is complete.
 
-    def build():
-        lines = _with_markers(spark, data_dir, "text_lines", markers)
-        return jobs.sliding_word_count_stream(lines, f"{run}/out", f"{run}/cp", f"{span + 60} seconds")
-
-    _run_and_flush(spark, build, markers, "text_lines", {"line_id": -1, "arrival_ts": END_MARKER_TIME, "line": ""})
-    return spark.read.schema("window_start timestamp, window_end timestamp, word string, cnt bigint").parquet(
-        f"{run}/out"
-    )
+    Files can arrive in any order, so lines wait until no earlier one can come.
+    """
+    run = new_run_dir(spark, "sliding_word_count_stream")
+    step = in_order.window_counts_step(run, lambda lines: sliding_word_counts(spread(lines, "line_id")))
+    run_in_order(spark, data_dir, "text_lines", ["unix_micros(arrival_ts)"], run, step, default_ranges(spark.range(0)))
+    return in_order.window_counts(spark, run)
 
 
 def tumbling_window_listing_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -247,3 +247,32 @@ def window_listings(spark: SparkSession, folder: str, input_has_ended: bool = Fa
     with_batch = spark.read.schema(f"{RECORDS}, batch_id bigint").parquet(f"{folder}/open")
     last = spark.read.parquet(f"{folder}/top").agg(F.max("batch_id")).scalar()
     return closed.unionByName(_listed(with_batch.where(F.col("batch_id") == last).drop("batch_id")))
+
+
+WORD_COUNTS = "window_start timestamp, window_end timestamp, word string, cnt bigint"
+
+
+def window_counts_step(folder: str, count: Callable[[DataFrame], DataFrame]) -> Step:
+    """Writes each window of ``count(rows)`` (see ``WORD_COUNTS``) once, when no row of it can come any more.
+
+    Every batch counts its own rows.  The state is the counts of windows that are still open.
+    Rows come in the order of their time in microseconds.  Read the result with :func:`window_counts`.
+    """
+
+    def step(rows: DataFrame, batch_id: int, lows: tuple | None) -> None:
+        counts = count(rows)
+        if batch_id:
+            known = rows.sparkSession.read.schema(f"{WORD_COUNTS}, state string").parquet(f"{folder}/windows/batch_id={batch_id - 1}")
+            both = counts.unionByName(known.where("state = 'open'").drop("state"))
+            counts = both.groupBy("window_start", "window_end", "word").agg(F.sum("cnt").alias("cnt"))
+        is_closed = F.lit(True) if lows is None else F.unix_micros("window_end") <= lows[0]
+        marked = counts.withColumn("state", F.when(is_closed, "closed").otherwise("open"))
+        marked.write.mode("overwrite").partitionBy("state").parquet(f"{folder}/windows/batch_id={batch_id}")
+
+    return step
+
+
+def window_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The complete windows that :func:`window_counts_step` has written."""
+    written = spark.read.schema(f"{WORD_COUNTS}, batch_id bigint, state string").parquet(f"{folder}/windows")
+    return written.where("state = 'closed'").drop("batch_id", "state")

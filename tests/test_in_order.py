@@ -8,6 +8,7 @@ import random
 import pytest
 
 from eventide.operators.keyed import count_windows, count_windows_with_expiry
+from eventide.plans.words import sliding_word_counts
 from eventide.streaming import in_order
 from eventide.streaming.runner import run_until_caught_up
 
@@ -110,3 +111,19 @@ def test_each_window_is_listed_once_when_it_closes(spark, scratch_dir):
     assert listed() == {3: 1, 6: 1, 30: 2, 48: 2}
     assert listed(input_has_ended=True) == {3: 1, 6: 1, 30: 2, 48: 2, 90: 1}
     assert [row.reason for row in spark.read.parquet(f"{scratch_dir}/quarantine").collect()] == ["too_few_fields"]
+
+
+def test_word_counts_are_written_once_when_their_window_is_complete(spark, scratch_dir):
+    lines = [(i, T0 + dt.timedelta(seconds=3 * i), f"a w{i % 2} a") for i in range(12)] + [(50, None, "never"), (51, T0, None)]
+    schema = "line_id long, arrival_ts timestamp, line string"
+    feed = Feed(spark, scratch_dir, schema)
+    column, step = ["unix_micros(arrival_ts)"], in_order.window_counts_step(scratch_dir, sliding_word_counts)
+    found = lambda: sorted(map(tuple, in_order.window_counts(spark, scratch_dir).collect()))
+    expected = sorted(map(tuple, sliding_word_counts(spark.createDataFrame(lines, schema)).collect()))
+    feed.add(lines[:5] + lines[12:])
+    feed.run(column, in_order.behind_newest(column[0], -1), step)
+    # The newest line came after 12 seconds.
+    assert found() == [row for row in expected if row[1] <= T0 + dt.timedelta(seconds=12)] != []
+    feed.add(lines[5:9], lines[9:])
+    feed.run(column, lambda rows, batch_id: None if batch_id == 2 else (int(1e15),), step)
+    assert found() == expected
