@@ -1,10 +1,8 @@
 """Conversations as training examples: every reply of the assistant is one example.
 
 An example's context is everything said before the reply, and only the reply is trained.
-The context of each reply is therefore the beginning of its conversation.  Writing it out
-for every reply would make long conversations grow with the square of their length, so the
-formatted turns are stored once, with their place in the conversation, and an example names
-the characters that it covers.  :func:`example_texts` writes examples out in full.
+The context of each reply is therefore the beginning of its conversation, and every example is
+written out with all of it.  So what a conversation takes grows with the square of its replies.
 
 Turns are marked as in ChatML.  Control strings inside a text are escaped, so nobody can
 end a turn by writing its end mark, and the escape can be undone.
@@ -21,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.scan import ordered_scan
-from eventide.session import new_run_dir, write_table
+from eventide.session import new_run_dir
 
 BEGIN, END = "<|im_start|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
@@ -94,46 +92,81 @@ def _in_order(formatted: DataFrame) -> DataFrame:
     return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "position")
 
 
-def example_texts(formatted: DataFrame) -> DataFrame:
-    """All examples written out: ``conv_id, position, context, reply``.
+def _batches(rows: Iterator[tuple], columns: str) -> Iterator[pa.RecordBatch]:
+    """``rows`` in batches of bounded size, however long their texts are."""
+    names, kinds = zip(*(column.split() for column in columns.split(", ")))
+    types = [pa.string() if kind == "string" else pa.int64() for kind in kinds]
+
+    def batch(held: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*held), types)], list(names))
+
+    held, chars = [], 0
+    for row in rows:
+        held.append(row)
+        chars += sum(len(value) for value in row if isinstance(value, str))
+        if chars > 4_000_000 or len(held) == 10_000:
+            yield batch(held)
+            held, chars = [], 0
+    if held:
+        yield batch(held)
+
+
+EXAMPLES = "conv_id bigint, position bigint, context string, reply string, known_chars bigint"
+
+
+def training_examples(formatted: DataFrame) -> DataFrame:
+    """All examples written out: ``conv_id, position, context, reply, known_chars``.
 
-    The context ends with the head of the reply.  A task holds the text of one conversation.
+    The context ends with the head of the reply.  Its first ``known_chars`` characters are the
+    turns that the example before holds too.  Turns after the last reply have a row of their own
+    with the whole conversation as context; its ``reply`` is null, as nothing in it is trained.
+    A task holds the text of one conversation.
     """
 
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = ""
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        said, known, place = "", 0, ()
         for batch in batches:
-            for row in batch.to_pylist():
-                before = before if row["begins"] else ""
-                if row["reply_begins"] is not None:
-                    begins, ends = (row[name] - row["begins"] for name in ("reply_begins", "reply_ends"))
-                    example = row["conv_id"], row["position"], before + row["formatted"][:begins], row["formatted"][begins:ends]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([value], kind) for value, kind in zip(example, (pa.int64(), pa.int64(), pa.string(), pa.string()))],
-                        ["conv_id", "position", "context", "reply"],
-                    )
-                before += row["formatted"]
+            for conv_id, position, turn, begins, *reply in zip(*(column.to_pylist() for column in batch.columns)):
+                if position == 1:
+                    if len(said) > known:
+                        yield *place, said, None, known
+                    said, known = "", 0
+                place = conv_id, position
+                if reply[0] is not None:
+                    first, last = (at - begins for at in reply)
+                    yield *place, said + turn[:first], turn[first:last], known
+                    known = len(said) + len(turn)
+                said += turn
+        if len(said) > known:
+            yield *place, said, None, known
+
+    return _in_order(formatted).mapInArrow(lambda batches: _batches(expand(batches), EXAMPLES), EXAMPLES)
+
 
-    return _in_order(formatted).mapInArrow(expand, "conv_id bigint, position bigint, context string, reply string")
+def example_texts(formatted: DataFrame) -> DataFrame:
+    """The examples with something to train: ``conv_id, position, context, reply``."""
+    return training_examples(formatted).where("reply is not null").drop("known_chars")
 
 
 class _Digest:
-    """What one conversation says, read from its formatted turns."""
+    """What one conversation says, read from its examples."""
 
     def __init__(self, conv_id: int | None):
         self.conv_id, self.turns, self.formatted_chars, self.reply_chars = conv_id, 0, 0, 0
         self.said, self.trained = hashlib.sha256(), hashlib.sha256()
 
-    def add(self, formatted: str, begins: int, reply_begins: int | None, reply_ends: int | None) -> None:
-        role, text = formatted[len(BEGIN) : -len(END) - 1].split("\n", 1)
-        role = unescaped(role).replace("%0A", "\n").replace("%25", "%")
-        self.said.update(f"{role}\n{unescaped(text)}\n".encode())
-        self.turns += 1
-        self.formatted_chars += len(formatted)
-        if reply_begins is not None:
-            reply = unescaped(formatted[reply_begins - begins : reply_ends - begins])
-            self.trained.update(reply.encode())
-            self.reply_chars += len(reply)
+    def add(self, context: str, reply: str | None) -> None:
+        turns = context if reply is None else f"{context}{reply}{END}\n"
+        self.formatted_chars += len(turns)
+        # Texts hold no control string, so each of these begins a turn.
+        for turn in turns.split(BEGIN)[1:]:
+            role, text = turn[: -len(END) - 1].split("\n", 1)
+            role = unescaped(role).replace("%0A", "\n").replace("%25", "%")
+            self.said.update(f"{role}\n{unescaped(text)}\n".encode())
+            self.turns += 1
+        trained = unescaped(reply or "")
+        self.trained.update(trained.encode())
+        self.reply_chars += len(trained)
 
     def row(self) -> tuple:
         return self.conv_id, self.turns, self.said.hexdigest(), self.reply_chars, self.trained.hexdigest(), self.formatted_chars
@@ -142,36 +175,34 @@ class _Digest:
 DIGESTS = "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 
 
-def read_digests(formatted: DataFrame) -> DataFrame:
-    """Per conversation, what its formatted turns say and what is trained, as checksums.
+def read_digests(examples: DataFrame) -> DataFrame:
+    """Per conversation, what its examples say and what is trained, as checksums.
 
     Texts are read back from their formatted form.  ``turns_sha256`` covers the role and the
-    text of every turn, each followed by a line feed, and ``loss_sha256`` all replies.  A
-    checksum needs its conversation in order, so a task streams through it without holding it.
+    text of every turn, each followed by a line feed, and ``loss_sha256`` all replies.  Of each
+    context only the turns that are new in it are moved, and a task streams through them.
     """
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         current: _Digest | None = None
         for batch in batches:
-            done = []
-            for conv_id, position, *turn in zip(*(column.to_pylist() for column in batch.columns)):
-                if position == 1:
-                    done += [current.row()] if current else []
+            for conv_id, _, is_first, context, reply in zip(*(column.to_pylist() for column in batch.columns)):
+                if is_first:
+                    if current:
+                        yield current.row()
                     current = _Digest(conv_id)
-                current.add(*turn)
-            yield from as_batch(done)
-        yield from as_batch([current.row()] if current else [])
-
-    def as_batch(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
-        if rows:
-            names, kinds = zip(*(field.split() for field in DIGESTS.split(", ")))
-            types = [pa.string() if kind == "string" else pa.int64() for kind in kinds]
-            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), types)], list(names))
+                current.add(context, reply)
+        if current:
+            yield current.row()
 
-    return _in_order(formatted).mapInArrow(read, DIGESTS)
+    new = F.substr("context", (F.col("known_chars") + 1).cast("int"))
+    parts = examples.select("conv_id", "position", F.col("known_chars") == 0, new, "reply")
+    return _in_order(parts).mapInArrow(lambda batches: _batches(read(batches), DIGESTS), DIGESTS)
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Formats all conversations, writes them, and returns the checksums of what was written."""
-    folder = new_run_dir(turns.sparkSession, "chat-format")
-    return read_digests(write_table(format_conversations(turns), folder))
+    """Writes an example for every reply, and returns the checksums of what was written."""
+    folder = new_run_dir(turns.sparkSession, "chat-examples")
+    # Contexts repeat the turns of those before, which this codec finds at any distance in a page.
+    training_examples(format_conversations(turns)).write.option("compression", "zstd").parquet(folder)
+    return read_digests(turns.sparkSession.read.parquet(folder))

@@ -7,6 +7,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.llm import chat_format
 from eventide.llm.chat_format import conversation_digests, escaped, example_texts, format_conversations, reply_examples, unescaped
 
 SCHEMA = "conv_id long, turn long, role string, text string, position string"
@@ -62,6 +63,19 @@ def test_every_reply_is_an_example_with_all_turns_before_it(turns):
         assert (example.reply_begins, example.reply_ends) == (len(text.context), len(text.context) + len(text.reply))
 
 
+def test_checksums_are_read_from_one_written_example_per_reply(spark, turns, scratch_dir, monkeypatch):
+    monkeypatch.setattr(chat_format, "new_run_dir", lambda *_: f"{scratch_dir}/examples")
+    conversation_digests(turns)
+    written = spark.read.parquet(f"{scratch_dir}/examples").collect()
+    for conv_id, said in conversations().items():
+        own = sorted((row for row in written if row.conv_id == conv_id), key=lambda row: row.position)
+        replies = [place + 1 for place, (role, _) in enumerate(said) if role == "assistant"]
+        rest = [] if said[-1][0] == "assistant" else [len(said)]
+        assert [row.position for row in own] == replies + rest
+        assert [row.reply is None for row in own] == [False] * len(replies) + [True] * len(rest)
+        assert [row.context.count("<|im_start|>") for row in own] == replies + rest
+
+
 def test_escapes_can_be_undone(spark):
     texts = ["", "<|", "<\\|", "<\\\\|x<|", "< |", "|<\\", "<<||>"]
     rows = spark.createDataFrame([(text,) for text in texts], "text string").select("text", escaped(F.col("text")).alias("escaped")).collect()
