@@ -6,11 +6,17 @@ same windows as the live stream did.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.text import WORD_SEPARATORS, java_trim
 from eventide.operators.layout import spread
 from eventide.operators.parse import normalize_text, tokenize_delimited, tokenize_words
+from eventide.operators.scan import default_ranges
 from eventide.operators.windows import window_count, with_hms_bounds
 from eventide.session import new_run_dir, write_table
 from eventide.sources.tables import read_table
@@ -101,6 +107,45 @@ def sliding_word_counts(
     return window_count(words, time_col, ["word"], size, slide)
 
 
+def steady_word_counts(
+    lines: DataFrame, time_col: str = "arrival_ts", line_col: str = "line", size: str = "10 seconds", slide: str = "5 seconds",
+    windows_together: int = 12,
+) -> DataFrame:
+    """The result of :func:`sliding_word_counts`, for long texts that arrive at a steady pace.
+
+    A window then holds few texts and most of its words once, so counting before the shuffle
+    saves nothing and every word would be moved.  Here whole texts are moved, once, to where
+    ``windows_together`` windows in a row are counted.  All texts of these windows must fit in
+    memory, so where many lines can arrive at once, use :func:`sliding_word_counts`.
+    """
+    size_us, slide_us = (pd.Timedelta(length) // pd.Timedelta(microseconds=1) for length in (size, slide))
+    overlap = size_us // slide_us
+
+    def count(texts: pa.Table) -> pa.Table:
+        tokens = pc.split_pattern_regex(texts["text"].combine_chunks(), WORD_SEPARATORS)
+        words = tokens.flatten().dictionary_encode()
+        last_window = np.repeat(texts["last_window"].to_numpy(), pc.list_value_length(tokens).to_numpy())
+        first = texts["windows"][0].as_py() * windows_together
+        place = np.concatenate([last_window - first - back for back in range(overlap)])
+        code = np.tile(words.indices.to_numpy().astype(np.int64), overlap)
+        is_here = (place >= 0) & (place < windows_together)
+        found, counts = np.unique(place[is_here] * len(words.dictionary) + code[is_here], return_counts=True)
+        place, code = np.divmod(found, len(words.dictionary))
+        return pa.table({"start": (first + place) * slide_us, "word": words.dictionary.take(pa.array(code)), "cnt": counts})
+
+    # Windows are numbered by their start.
+    time = F.unix_micros(time_col)
+    last_window = ((time - F.pmod(time, F.lit(slide_us))) / slide_us).cast("bigint")
+    texts = lines.where(F.col(time_col).isNotNull() & F.col(line_col).isNotNull()).select(
+        last_window.alias("last_window"), F.lower(java_trim(F.col(line_col))).alias("text")
+    )
+    first_group, last_group = (F.floor((F.col("last_window") - back) / windows_together) for back in (overlap - 1, 0))
+    grouped = texts.withColumn("windows", F.explode(F.sequence(first_group, last_group)))
+    counts = grouped.repartition(default_ranges(lines), "windows").groupBy("windows").applyInArrow(count, "start bigint, word string, cnt bigint")
+    bounds = [F.timestamp_micros(F.col("start") + us).alias(name) for name, us in (("window_start", 0), ("window_end", size_us))]
+    return counts.select(*bounds, "word", "cnt")
+
+
 def tokenize_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word of every text line with its place in the line."""
     lines = text_lines(spark, data_dir).select("line_id", "line")
@@ -152,7 +197,7 @@ def documents_with_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding 10 s / 5 s word counts over documents replayed at one per 500 ms."""
-    return sliding_word_counts(documents_with_cadence(spark, data_dir))
+    return steady_word_counts(documents_with_cadence(spark, data_dir))
 
 
 def result_sink(spark: SparkSession, data_dir: str, preview_rows: int = 5) -> DataFrame:

@@ -164,3 +164,18 @@ def test_a_hot_window_is_listed_in_order_from_slices(spark):
     found = list_records(df.withColumn("arrival_ts", F.timestamp_millis("arrival_ms")), ["key"]).first()
     listed = [int(item.split(",")[1].split(")")[0]) for item in found.listing.strip("[]").split(", ")]
     assert found.n_records == 600 and listed == [event_ms for _, _, event_ms, _ in rows]
+
+
+def test_steady_word_counts_equal_those_counted_word_by_word(spark):
+    from eventide.plans.words import sliding_word_counts, steady_word_counts
+
+    texts = ["a B b  a\x0bA\tc\x1f", "", " \n", None, "İx ΣΣ Σ", "one,two a", "a a \U0001f600 a"]
+    # Before and after 1970, on and beside the borders of windows and minutes.
+    times = [-65_000_001, -60_000_000, -5_000_000, -1, 0, 4_999_999, 5_000_000, 55_000_000, 59_999_999, 60_000_000, 3_600_000_000]
+    rows = [(time + 7 * i % 3, texts[(i + j) % len(texts)]) for i, time in enumerate(times) for j in range(5)] + [(None, "a")]
+    lines = spark.createDataFrame(rows, "us long, line string").selectExpr("timestamp_micros(us) AS arrival_ts", "line")
+    found, expected = steady_word_counts(lines), sliding_word_counts(lines)
+    # Texts are moved, and no word is after that.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert found.columns == expected.columns
+    assert sorted(found.collect()) == sorted(expected.collect())
