@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from eventide.functions.text import comma_fields, java_trim, parse_long_strict, word_tokens
 from eventide.functions.timefmt import millis_to_timestamp
+from eventide.operators.layout import spread
+from eventide.session import write_table
 
 MODES = ("normalized", "filtered", "raw")
 REJECT_REASONS = ("null_line", "too_few_fields", "bad_number")
@@ -39,10 +41,7 @@ def _prepared_line(line: Column, mode: str) -> Column:
 
 def classify_event_lines(df: DataFrame, mode: str = "normalized", line_col: str = "raw") -> DataFrame:
     """Add ``key``, ``event_ms``, ``event_ts`` and ``parse_status`` to every line."""
-    line = F.col(line_col)
-    fields = comma_fields(_prepared_line(line, mode))
-    n_fields = F.size(fields)
-    number = parse_long_strict(F.get(fields, 1))
+    line, n_fields, number = F.col(line_col), F.size("_fields"), F.col("_number")
     if mode == "filtered":
         status = (
             F.when(line.isNull() | (n_fields != 2), F.lit("dropped"))
@@ -56,13 +55,17 @@ def classify_event_lines(df: DataFrame, mode: str = "normalized", line_col: str
             .when(number.isNull(), F.lit("bad_number"))
             .otherwise(F.lit("ok"))
         )
+    # Each step is a column of its own, so that Spark does it once and not wherever it is used.
     return (
-        df.withColumn("_fields", fields)
+        df.withColumn("_line", _prepared_line(line, mode))
+        .withColumn("_fields", comma_fields(F.col("_line")))
+        .withColumn("_second", F.get(F.col("_fields"), 1))
+        .withColumn("_number", parse_long_strict(F.col("_second")))
         .withColumn("parse_status", status)
         .withColumn("key", F.get(F.col("_fields"), 0))
-        .withColumn("event_ms", parse_long_strict(F.get(F.col("_fields"), 1)))
-        .withColumn("event_ts", millis_to_timestamp(F.col("event_ms")))
-        .drop("_fields")
+        .withColumn("event_ms", number)
+        .withColumn("event_ts", millis_to_timestamp(number))
+        .drop("_line", "_fields", "_second", "_number")
     )
 
 
@@ -86,6 +89,18 @@ def parse_event_lines(df: DataFrame, mode: str = "normalized", line_col: str = "
     return accepted(classified, line_col), rejected(classified)
 
 
+def parse_event_lines_once(lines: DataFrame, folder: str, mode: str = "normalized") -> tuple[DataFrame, DataFrame]:
+    """Like :func:`parse_event_lines`, for results that are read several times or filtered.
+
+    Every line (with a ``line_id``) is parsed once, on all cores, and the outcome is kept in
+    ``folder``.  Otherwise Spark copies the parse into each filter and repeats it in every pass.
+    """
+    classified = classify_event_lines(spread(lines, "line_id"), mode)
+    only_rejected = F.when(F.col("parse_status") != "ok", F.col("raw"))
+    written = write_table(classified.withColumn("raw", only_rejected), folder)
+    return accepted(written), rejected(written)
+
+
 def tokenize_words(df: DataFrame, line_col: str = "line", with_position: bool = False) -> DataFrame:
     """One row per word of ``line_col`` (trimmed, lower-cased, split on ASCII white space).
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventide.operators.keyed import expiring_groups
-from eventide.operators.parse import parse_event_lines
+from eventide.operators.parse import parse_event_lines_once
 from eventide.operators.scan import ordered_scan
 from eventide.operators.watermarks import bounded_disorder_watermark
 from eventide.operators.windows import list_records, with_tumbling_window
@@ -221,7 +221,7 @@ def window_listing_step(folder: str, delay_ms: int = 10_000) -> Step:
 
     def step(rows: DataFrame, batch_id: int, lows: tuple | None) -> None:
         spark = rows.sparkSession
-        records, bad = parse_event_lines(rows, "raw")
+        records, bad = parse_event_lines_once(rows, f"{folder}/parsed/batch_id={batch_id}", "raw")
         bad.write.mode("overwrite").parquet(f"{folder}/quarantine/batch_id={batch_id}")
         judge(records, batch_id, lows)
         known = last_batch_of(rows.sparkSession, f"{folder}/open", batch_id, RECORDS)

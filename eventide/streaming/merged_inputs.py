@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.parse import parse_event_lines
+from eventide.operators.parse import parse_event_lines_once
 from eventide.operators.scan import default_ranges
 from eventide.operators.windows import with_tumbling_window
 from eventide.session import write_table
@@ -79,7 +79,7 @@ def merged_inputs_step(folder: str, delay_ms: int = 10_000, idle_ms: int = 60_00
 
     def step(rows: DataFrame, batch_id: int, lows: tuple | None) -> None:
         spark = rows.sparkSession
-        records, bad = parse_event_lines(rows, "normalized")
+        records, bad = parse_event_lines_once(rows, f"{folder}/parsed/batch_id={batch_id}", "normalized")
         bad.write.mode("overwrite").parquet(f"{folder}/quarantine/batch_id={batch_id}")
         in_range = F.col("event_ts").between("0001-01-01", "9999-12-31 23:59:59.999")
         timed = records.where(in_range).select("line_id", "channel_id", "key", "event_ms", F.unix_micros("arrival_ts").alias("arrived_us"))

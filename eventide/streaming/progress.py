@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.parse import parse_event_lines
+from eventide.operators.parse import parse_event_lines_once
 from eventide.operators.windows import with_tumbling_window
 from eventide.session import write_table
 from eventide.streaming.in_order import Step, last_batch_of, late_records_step
@@ -37,7 +37,7 @@ def window_progress_step(folder: str, delay_ms: int = 10_000, size: str = "3 sec
 
     def step(rows: DataFrame, batch_id: int, lows: tuple | None) -> None:
         spark = rows.sparkSession
-        records, bad = parse_event_lines(rows, "raw")
+        records, bad = parse_event_lines_once(rows, f"{folder}/parsed/batch_id={batch_id}", "raw")
         bad.write.mode("overwrite").parquet(f"{folder}/quarantine/batch_id={batch_id}")
         judge(records, batch_id, lows)
         judged = with_tumbling_window(spark.read.parquet(f"{folder}/judged/batch_id={batch_id}"), size)

@@ -122,3 +122,14 @@ def test_every_64_bit_event_time_is_parsed(spark):
     for mode in ("normalized", "filtered", "raw"):
         got = {r.line_id: (r.event_ms, r.event_ts is None) for r in accepted(classify_event_lines(lines, mode)).collect()}
         assert got == {0: (times[0], True), 1: (times[1], True), 2: (times[2], False)}
+
+
+def test_lines_are_parsed_once_however_often_they_are_read(spark, scratch_dir):
+    from eventide.operators.parse import parse_event_lines, parse_event_lines_once
+
+    raws = [" A,5 ", "b,-7,x", "bad", None, "c,1x", f"d,{2**62}", ",,"]
+    lines = spark.createDataFrame([(i, raw) for i, raw in enumerate(raws)], "line_id long, raw string")
+    for kept, expected in zip(parse_event_lines_once(lines, scratch_dir), parse_event_lines(lines)):
+        assert sorted(kept.collect()) == sorted(expected.select(kept.columns).collect())
+        plan = kept.where("line_id > 1")._jdf.queryExecution().optimizedPlan().toString()
+        assert "trim" not in plan and "split" not in plan
