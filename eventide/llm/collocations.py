Collocations: count pairs in shared counters before any words are moved

Symptom: The data moved between tasks grew faster than the documents: 104 MB over 0.10 GB, but 911 MB over 0.51 GB.
Evidence: 550 of the 911 MB were pairs of words, nearly all of them too rare to count. Each row also listed its words as an array, and more data mean more rows that repeat the same words.
Fix: Pairs are first counted in counters that several pairs share, which takes a few bytes for each. Only phrases whose pairs all have high counters are then moved and counted exactly, in one pass instead of two, and a row holds its words as one text.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 927 -> 720 s, shuffle 1.15 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.91 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 180 -> 180 MB; at 6 GB of input CPU 8758 -> 6060 s, shuffle 18.25 -> 8.59 GB, spill 0.00 -> 0.00 GB, read 18.43 -> 18.43 GB, longest task 79 -> 58 s, peak JVM execution memory of a task 370 -> 168 MB; with hot keys, at 0.6 GB of input CPU 428 -> 348 s, shuffle 0.25 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -6,13 +6,14 @@ together, and the number of suffixes that share their first words is the phrase'
 
 1. Words are counted.  A phrase is at most as frequent as its rarest word, so a suffix ends
    before the first word that is too rare.
-2. Every suffix goes to the group that its leading words name.  Normally that is one word; as
+2. Pairs of the remaining words are counted too, but only in counters that several pairs share,
+   so their words needn't travel.  A suffix also ends before the first pair whose counter stays
+   too low, and most suffixes then have fewer than two words and needn't travel either.
+3. Every suffix goes to the group that its leading words name.  Normally that is one word; as
    long as the words are so frequent that they would overload a group, one more is taken.
-3. Each group sorts pointers to its suffixes with a three-way quicksort, word by word.  The
+4. Each group sorts pointers to its suffixes with a three-way quicksort, word by word.  The
    middle part of each step holds one phrase and its size is the count.  A part that holds
    too few suffixes is left unsorted.
-4. This is done for pairs first.  Longer phrases hold frequent pairs only, so for them a suffix
-   ends before the first pair that is too rare, and most suffixes needn't travel again.
 5. Phrases are scored against the counts of their parts.
 """
 
@@ -42,7 +43,10 @@ SHARES = 64
 #: Counters that tell whether a word can be frequent.  Words that share one only let more
 #: suffixes through; the counts stay exact.
 SKETCH_SIZE = 1 << 20
-#: Bits that tell whether a pair can be frequent: so many for each frequent pair, and at most.
+#: There are so many counters of pairs that the average one stays below this part of the least
+#: count (1/8), and so many of them travel in one row.
+PART_OF_COUNT, COUNTERS_PER_ROW = 8, 1 << 15
+#: Bits that tell whether a pair can be frequent: so many for each high counter, and at most.
 #: Here, too, pairs that share a bit only let more suffixes through.
 BITS_PER_PAIR, MAX_PAIR_BITS = 16, 1 << 28
 #: Words cut into suffixes at once, and suffixes sorted at once.
@@ -109,8 +113,26 @@ class _Lexicon(dict):
         return number
 
 
-def _suffixes(numbers: np.ndarray, follows: np.ndarray, min_words: int, max_words: int) -> np.ndarray:
-    """One column per suffix of ``min_words`` or more; the places after its end are 0.
+def _numbered(batches: Iterator[pa.RecordBatch], words: _Words) -> Iterator[dict[str, list[np.ndarray]]]:
+    """The numbers of the words in each text by language, for so many texts at once; each ends with 0."""
+    held: dict[str, list[np.ndarray]] = {}
+    waiting = 0
+    for batch in batches:
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            found = words_and_breaks(text.as_py())
+            numbers = np.fromiter(map(words.of(lang).__getitem__, found), np.int32, len(found))
+            held.setdefault(lang, []).append(np.append(numbers[numbers >= 0], np.int32(0)))
+            waiting += len(found)
+            if waiting > WORDS_AT_ONCE:
+                yield held
+                held.clear()
+                waiting = 0
+    if held:
+        yield held
+
+
+def _suffixes(numbers: np.ndarray, follows: np.ndarray, max_words: int) -> np.ndarray:
+    """One column per suffix of two words or more; the places after its end are 0.
 
     A suffix goes on from a word to the next where ``follows`` says so.
     """
@@ -119,7 +141,7 @@ def _suffixes(numbers: np.ndarray, follows: np.ndarray, min_words: int, max_word
     for ahead in range(1, max_words):
         before, after = slice(ahead - 1, ahead - 1 + len(numbers)), slice(ahead, ahead + len(numbers))
         rows.append(np.where((rows[-1] > 0) & follows[before], padded[after], 0))
-    return np.stack(rows)[:, rows[min_words - 1] > 0]
+    return np.stack(rows)[:, rows[1] > 0]
 
 
 def _counted(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +169,7 @@ def _route(suffixes: np.ndarray, hashes: np.ndarray, is_hot: np.ndarray) -> tupl
 
 
 def _frequent_prefixes(
-    columns: np.ndarray, weights: np.ndarray, hot_words: np.ndarray, min_count: int, min_words: int
+    columns: np.ndarray, weights: np.ndarray, hot_words: np.ndarray, min_count: int
 ) -> Iterator[tuple[np.ndarray, int]]:
     """Sorts pointers to suffixes by a three-way quicksort and yields each frequent phrase.
 
@@ -158,7 +180,7 @@ def _frequent_prefixes(
     while parts:
         rows, depth = parts.pop()
         # Neither the phrases in this part nor what follows them can be frequent.
-        if not len(rows) or (weights[rows].sum() < min_count and hot_words[rows].max() < max(depth, min_words)):
+        if not len(rows) or (weights[rows].sum() < min_count and hot_words[rows].max() < max(depth, 2)):
             continue
         values = columns[depth, rows]
         pivot = values[len(values) // 2]
@@ -167,19 +189,20 @@ def _frequent_prefixes(
             continue
         same = rows[values == pivot]
         count = int(weights[same].sum())
-        if depth >= min_words and (count >= min_count or hot_words[same[0]] >= depth):
+        if depth >= 2 and (count >= min_count or hot_words[same[0]] >= depth):
             yield columns[: depth + 1, same[0]], count
         if depth + 1 < len(columns):
             parts.append((same, depth + 1))
 
 
-def _packed(target: int, lang: str, texts: pa.Array, suffixes: np.ndarray, extra: np.ndarray) -> tuple:
+def _packed(target: int, lang: str, texts: list[bytes], suffixes: np.ndarray, extra: np.ndarray) -> tuple:
     """Suffixes of one group in a compact form: their words once, and small numbers for each."""
     used, numbers = np.unique(suffixes, return_inverse=True)
     table = np.concatenate([numbers.reshape(suffixes.shape), extra]).astype("<i4")
     # Bytes of equal rank lie together, so the many zeros vanish.
     planes = table.reshape(-1).view(np.uint8).reshape(-1, 4).T.tobytes()
-    return target, lang, texts.take(pa.array(used)), suffixes.shape[1], pa.compress(planes, codec="zstd", asbytes=True)
+    words = b" ".join(map(texts.__getitem__, used.tolist())).decode()
+    return target, lang, words, suffixes.shape[1], pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, n_rows: int, n_suffixes: int) -> np.ndarray:
@@ -187,13 +210,13 @@ def _unpacked(data: bytes, n_rows: int, n_suffixes: int) -> np.ndarray:
     return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<i4").reshape(n_rows, n_suffixes)
 
 
-PACKED = pa.schema([("target", pa.int64()), ("lang", pa.string()), ("words", pa.list_(pa.string())), ("n_suffixes", pa.int64()), ("suffixes", pa.binary())])
+PACKED = pa.schema([("target", pa.int64()), ("lang", pa.string()), ("words", pa.string()), ("n_suffixes", pa.int64()), ("suffixes", pa.binary())])
 
 
-def _sorted_counts(rows: pa.Table, min_count: int, min_words: int, max_words: int) -> Iterator[pa.RecordBatch]:
+def _sorted_counts(rows: pa.Table, min_count: int, max_words: int) -> Iterator[pa.RecordBatch]:
     """``lang, phrase, count`` of the phrases in all packed suffixes of one group."""
     langs = rows["lang"].combine_chunks().dictionary_encode()
-    lists = rows["words"].combine_chunks()
+    lists = pc.split_pattern(rows["words"].combine_chunks(), " ")
     words = lists.flatten().dictionary_encode()
     numbers, ends = words.indices.to_numpy(), np.cumsum(pc.list_value_length(lists).to_numpy())
     columns = np.zeros((max_words + 3, pc.sum(rows["n_suffixes"]).as_py()), np.int32)
@@ -207,28 +230,61 @@ def _sorted_counts(rows: pa.Table, min_count: int, min_words: int, max_words: in
         start += size
     # The first word of every list is the empty one, which stands for the end of a suffix.
     found: list[tuple[str, str, int]] = []
-    for phrase, count in _frequent_prefixes(columns[: max_words + 1], columns[-1].astype(np.int64), columns[-2], min_count, min_words):
+    for phrase, count in _frequent_prefixes(columns[: max_words + 1], columns[-1].astype(np.int64), columns[-2], min_count):
         text = " ".join(words.dictionary[int(number)].as_py() for number in phrase[1:])
         found.append((langs.dictionary[int(phrase[0]) - 1].as_py(), text, count))
     if found:
         yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*found)], ["lang", "phrase", "count"])
 
 
-def _pair_place(first: np.ndarray | Column, second: np.ndarray | Column, n_bits: int) -> np.ndarray | Column:
-    """The bit of a pair, from the checksums of its words."""
-    return (first * 1_000_003 + second) % n_bits
-
-
 def _word_code(word: Column) -> Column:
     return F.crc32(F.concat("lang", F.lit("\t"), word).cast("binary"))
 
 
-def _pair_bits(pairs: DataFrame) -> np.ndarray:
-    """A set of bits, 8 in each byte, in which those of all ``pairs`` are set."""
-    n_bits = 1 << min(max(pairs.count() * BITS_PER_PAIR, 1 << 15).bit_length(), MAX_PAIR_BITS.bit_length() - 1)
-    words = F.split("phrase", " ")
-    place = _pair_place(_word_code(words[0]), _word_code(words[1]), n_bits) + 1
-    parts = pairs.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+def _pair_places(firsts: np.ndarray, seconds: np.ndarray, n_places: int) -> np.ndarray:
+    """The counters or bits of pairs, from the checksums of their words."""
+    return (firsts * 1_000_003 + seconds) % n_places
+
+
+def _high_counters(docs: DataFrame, sketch: np.ndarray, n_counters: int, min_count: int) -> DataFrame:
+    """``place`` of each counter whose pairs together are frequent enough."""
+    shared = docs.sparkSession.sparkContext.broadcast(sketch)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = _Words(shared.value)
+        for held in _numbered(batches, words):
+            numbers = np.concatenate([text for texts in held.values() for text in texts])
+            firsts = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
+            codes = np.array(words.hashes)[numbers]
+            places, times = np.unique(_pair_places(codes[firsts], codes[firsts + 1], n_counters), return_counts=True)
+            rows = places // COUNTERS_PER_ROW
+            starts = np.flatnonzero(np.diff(rows, prepend=-1))
+            ends = pa.array(np.append(starts, len(rows)), pa.int32())
+            lists = [
+                pa.ListArray.from_arrays(ends, pa.array(values))
+                for values in ((places % COUNTERS_PER_ROW).astype(np.int16), times.astype(np.int32))
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(rows[starts]), *lists], ["row", "places", "times"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for row, places, times in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                if row not in counters:
+                    counters[row] = np.zeros(COUNTERS_PER_ROW, np.int64)
+                counters[row][places.values.to_numpy()] += times.values.to_numpy()
+        for row, counts in counters.items():
+            yield pa.RecordBatch.from_arrays([pa.array(row * COUNTERS_PER_ROW + np.flatnonzero(counts >= min_count))], ["place"])
+
+    counted = docs.mapInArrow(count, "row bigint, places array<smallint>, times array<int>")
+    return counted.repartition("row").mapInArrow(add, "place bigint")
+
+
+def _pair_bits(high: DataFrame, n_counters: int) -> np.ndarray:
+    """A set of bits, 8 in each byte, in which those of all ``high`` counters are set."""
+    n_bits = min(1 << max(high.count() * BITS_PER_PAIR, 1 << 14).bit_length(), MAX_PAIR_BITS, n_counters)
+    place = F.col("place") % n_bits + 1
+    parts = high.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     bits = np.zeros((n_bits >> 15, 1 << 12), np.uint8)
     for part, held in parts.toLocalIterator():
         bits[part - 1] = np.frombuffer(held, np.uint8)
@@ -236,9 +292,9 @@ def _pair_bits(pairs: DataFrame) -> np.ndarray:
 
 
 def _count_phrases(
-    docs: DataFrame, sketch: np.ndarray, pair_bits: np.ndarray | None, n_words: int, min_count: int, min_words: int, max_words: int
+    docs: DataFrame, sketch: np.ndarray, pair_bits: np.ndarray, n_words: int, min_count: int, max_words: int
 ) -> DataFrame:
-    """``lang, phrase, count`` of all phrases that have so many words and are frequent enough."""
+    """``lang, phrase, count`` of all phrases of two words or more that are frequent enough."""
     spark = docs.sparkSession
     groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_words // SUFFIXES_PER_GROUP))
     hot_count = n_words // groups
@@ -247,18 +303,13 @@ def _count_phrases(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch, pair_bits = shared.value
         words = _Words(sketch)
-        held: dict[str, list[np.ndarray]] = {}
-
-        def taken() -> Iterator[pa.RecordBatch]:
-            texts = pa.array(words.texts, pa.binary()).cast(pa.string())
+        for held in _numbered(batches, words):
             is_hot, hashes = np.array(words.counts) > hot_count, np.array(words.hashes)
             for lang, numbers in held.items():
                 joined = np.concatenate(numbers)
-                follows = np.ones(len(joined) - 1, bool)
-                if pair_bits is not None:
-                    place = _pair_place(hashes[joined[:-1]], hashes[joined[1:]], 8 * len(pair_bits))
-                    follows = (pair_bits[place >> 3] >> (place & 7) & 1).astype(bool)
-                suffixes = _suffixes(joined, np.append(follows, False), min_words, max_words)
+                place = _pair_places(hashes[joined[:-1]], hashes[joined[1:]], 8 * len(pair_bits))
+                follows = (pair_bits[place >> 3] >> (place & 7) & 1).astype(bool)
+                suffixes = _suffixes(joined, np.append(follows, False), max_words)
                 if not suffixes.shape[1]:
                     continue
                 suffixes, times = _counted(suffixes)
@@ -270,28 +321,15 @@ def _count_phrases(
                 for start, end in zip(borders[:-1], borders[1:]):
                     # An empty suffix comes first, so that number 0 is always the empty word.
                     padded = [np.pad(part[:, start:end], ((0, 0), (1, 0))) for part in (suffixes, extra)]
-                    row = _packed(int(target[start]), lang, texts, *padded)
+                    row = _packed(int(target[start]), lang, words.texts, *padded)
                     yield pa.RecordBatch.from_arrays([pa.array([value], field.type) for value, field in zip(row, PACKED)], schema=PACKED)
-            held.clear()
-
-        waiting = 0
-        for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = words_and_breaks(text.as_py())
-                numbers = np.fromiter(map(words.of(lang).__getitem__, found), np.int32, len(found))
-                held.setdefault(lang, []).append(np.append(numbers[numbers >= 0], np.int32(0)))
-                waiting += len(found)
-                if waiting > WORDS_AT_ONCE:
-                    yield from taken()
-                    waiting = 0
-        yield from taken()
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (batch.slice(i, 1) for batch in batches for i in range(len(batch)))
         for _, group in itertools.groupby(rows, key=lambda row: row.column(0)[0].as_py()):
-            yield from _sorted_counts(pa.Table.from_batches(group), min_count, min_words, max_words)
+            yield from _sorted_counts(pa.Table.from_batches(group), min_count, max_words)
 
-    packed = docs.mapInArrow(cut, "target bigint, lang string, words array<string>, n_suffixes bigint, suffixes binary")
+    packed = docs.mapInArrow(cut, "target bigint, lang string, words string, n_suffixes bigint, suffixes binary")
     grouped = packed.repartition(groups, "target").sortWithinPartitions("target")
     counted = grouped.mapInArrow(sort, "lang string, phrase string, count bigint")
     return counted.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
@@ -352,10 +390,10 @@ def find_collocations(
     sketch[counters["counter"].to_numpy()] = counters["count"].to_numpy()
     n_words = words.agg(F.sum("count")).first()[0] or 0
 
-    phrases = write_table(_count_phrases(texts, sketch, None, n_words, min_count, 2, 2), f"{folder}/pairs")
-    if max_words > 2:
-        longer = _count_phrases(texts, sketch, _pair_bits(phrases), n_words, min_count, 3, max_words)
-        phrases = phrases.unionByName(write_table(longer, f"{folder}/longer"))
+    n_counters = 1 << max(n_words * PART_OF_COUNT // max(min_count, 1), COUNTERS_PER_ROW - 1).bit_length()
+    high = write_table(_high_counters(texts, sketch, n_counters, min_count), f"{folder}/high-counters")
+    counted = _count_phrases(texts, sketch, _pair_bits(high, n_counters), n_words, min_count, max_words)
+    phrases = write_table(counted, f"{folder}/phrases")
     scored = _score(phrases, frequent.unionByName(phrases), totals)
 
     # Where a longer phrase is as frequent, so is the one with a single word more.

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import re
 import string
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from eventide.llm import collocations
 from eventide.llm.collocations import find_collocations
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -66,3 +70,25 @@ def test_breaks_blanks_and_repeats(spark):
 
 def test_no_documents(no_docs):
     assert find_collocations(no_docs).collect() == []
+
+
+def test_only_the_counter_of_a_frequent_pair_is_high(spark):
+    """All words are frequent, but only one pair is, so the words of the others needn't travel."""
+    rows = [(i, f"w{i % 50} w{i // 50 + 50}, new york", "en") for i in range(2500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    texts = docs.select("lang", F.col("text").cast("binary").alias("text"))
+    every_word = np.ones(collocations.SKETCH_SIZE, np.int64)
+    high = collocations._high_counters(texts, every_word, n_counters=1 << 20, min_count=40)
+    codes = [np.array([zlib.crc32(b"en\t" + word)]) for word in (b"new", b"york")]
+    assert [row.place for row in high.collect()] == collocations._pair_places(*codes, 1 << 20).tolist()
+    assert [tuple(row)[2:4] for row in find_collocations(docs, min_count=40).collect()] == [("new york", 2500)]
+
+
+@pytest.mark.parametrize("min_count", [1, 3])
+def test_pairs_that_share_counters_are_counted_apart(spark, monkeypatch, min_count):
+    monkeypatch.setattr(collocations, "BITS_PER_PAIR", 0)
+    monkeypatch.setattr(collocations, "_pair_places", lambda firsts, seconds, n_places: (firsts + seconds) % 7)
+    rows = [(i, f"a b{i % 4} c{i % 3}. {i % 5} é", None if i % 2 else "xx") for i in range(60)] + [(0, "", "xx"), (0, " \t", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = find_collocations(docs, min_count=min_count).collect()
+    assert sorted(map(tuple, found)) == counted_plainly(rows, min_count, 5, 2000)
